@@ -1,0 +1,39 @@
+"""Retention: which rows a store keeps at a given time.
+
+Expressed as filters on the event-time column so that Parquet row groups (and
+date partitions) older than the cutoff are skipped at the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratesmith.functions.time import micros_of
+
+QUERY_RESULT_DAYS = 1
+RUN_LOG_DAYS = 30
+AUDIT_LOG_DAYS = 90
+
+_DAY_MICROS = 86_400 * 1_000_000
+
+
+def cutoff(as_of: str, days: int):
+    """The first kept instant: ``as_of`` minus ``days`` days."""
+    return F.timestamp_micros(F.lit(micros_of(as_of) - days * _DAY_MICROS))
+
+
+def keep_recent(df: DataFrame, ts: str, as_of: str, days: int) -> DataFrame:
+    """Rows whose ``ts`` is at or after ``as_of`` minus ``days``; rows unchanged, repeats kept."""
+    return df.filter(F.col(ts) >= cutoff(as_of, days))
+
+
+def expire_query_results(results: DataFrame, runs: DataFrame, as_of: str, days: int = QUERY_RESULT_DAYS) -> DataFrame:
+    """Result rows of runs completed within the retention; others, unknown ids and unfinished runs go.
+
+    A left-semi join keeps result rows as they are, exact repeats included.
+    """
+    recent = keep_recent(runs.filter(F.col("completed_at").isNotNull()), "completed_at", as_of, days)
+    return results.join(recent.select("query_execution_id"), "query_execution_id", "left_semi").select(
+        "query_execution_id", "row_index", "cells"
+    )
