@@ -16,6 +16,104 @@ from ratesmith.sources.lake import read_table
 AS_OF = "2026-03-01T00:00:00Z"
 AUDIT_AS_OF = "2026-04-15T00:00:00Z"
 
+# Reference SQL: unauthorized-call datapoints.
+UNAUTHORIZED_CALL_METRICS_SQL = """
+SELECT DISTINCT event_id, event_time AS ts, 'audit' AS namespace, 'UnauthorizedCalls' AS metric_name, CAST(1.0 AS DOUBLE) AS value
+FROM audit_events
+WHERE json_valid(message) AND json_type(message) = 'OBJECT'
+  AND json_type(message, '$.errorCode') = 'VARCHAR'
+  AND (starts_with(json_extract_string(message, '$.errorCode'), 'AccessDenied')
+       OR json_extract_string(message, '$.errorCode') = 'UnauthorizedOperation')
+"""
+
+# Reference SQL: the five failure counters from the stage-run log.
+STAGE_FAILURE_METRICS_SQL = """
+SELECT DISTINCT event_id, ts, 'etl' AS namespace,
+       CASE WHEN stage = 'ingest' THEN 'IngestErrors'
+            WHEN stage = 'transform' THEN 'TransformFailures'
+            WHEN stage = 'query' THEN 'QueryFailed'
+            WHEN outcome = 'THROTTLED' THEN 'ExecutionThrottled'
+            ELSE 'ExecutionsFailed' END AS metric_name,
+       resource AS dim_resource, pipeline AS dim_pipeline, CAST(1.0 AS DOUBLE) AS value, 'Count' AS unit
+FROM stage_runs
+WHERE (stage IN ('ingest', 'transform', 'query') AND outcome IN ('FAILED', 'TIMED_OUT'))
+   OR (stage = 'execution' AND outcome IN ('FAILED', 'TIMED_OUT', 'ABORTED', 'THROTTLED'))
+"""
+
+# Reference SQL (shared part): datapoints each rule selects, per period.
+_RULE_POINTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (point_id) * FROM metric_points),
+m AS (
+  SELECT r.rule, r.period_s, r.n, r.m, r.threshold, r.missing,
+         CAST(floor(epoch_us(p.ts) / (r.period_s * 1000000)) AS BIGINT) AS k, p.value
+  FROM p JOIN alarm_rules r ON p.namespace = r.namespace AND p.metric_name = r.metric_name
+  WHERE list_has_all(p.dimensions, r.dimensions)),
+s AS (SELECT rule, k, sum(value) AS total, CAST(count(*) AS BIGINT) AS points FROM m GROUP BY rule, k)
+"""
+
+# Reference SQL: per-rule period sums.
+PERIOD_SUMS_SQL = _RULE_POINTS_SQL + """
+SELECT s.rule, to_timestamp(s.k * r.period_s) AS period_start, s.total, s.points
+FROM s JOIN alarm_rules r USING (rule)
+"""
+
+# Reference SQL (shared part): the state of every period, on a dense grid from each
+# rule's first data to n periods after its last, with window counts from running sums.
+_DENSE_STATES_SQL = _RULE_POINTS_SQL + """,
+b AS (SELECT rule, min(k) AS k0, max(k) AS k1 FROM s GROUP BY rule),
+grid AS (SELECT r.rule, r.period_s, r.n, r.m, r.threshold, r.missing, unnest(generate_series(b.k0, b.k1 + r.n)) AS k
+         FROM alarm_rules r JOIN b USING (rule)),
+d AS (SELECT g.*, coalesce(s.total, 0.0) AS total,
+             CAST(s.total IS NOT NULL AND s.total > g.threshold AS INT) AS breach,
+             CAST(s.total IS NOT NULL AS INT) AS has
+      FROM grid g LEFT JOIN s USING (rule, k)),
+c AS (SELECT *, sum(breach) OVER (PARTITION BY rule ORDER BY k) AS cb,
+                sum(has) OVER (PARTITION BY rule ORDER BY k) AS cd FROM d),
+w AS (SELECT a.*, a.cb - coalesce(o.cb, 0) AS nb, a.cd - coalesce(o.cd, 0) AS nd
+      FROM c a LEFT JOIN c o ON o.rule = a.rule AND o.k = a.k - a.n),
+st AS (SELECT *, CASE WHEN nb >= m THEN 'ALARM'
+                      WHEN nd = 0 AND missing IS NULL THEN 'INSUFFICIENT_DATA' ELSE 'OK' END AS state FROM w),
+ch AS (SELECT *, lag(state, 1, CASE WHEN missing IS NULL THEN 'INSUFFICIENT_DATA' ELSE 'OK' END)
+                   OVER (PARTITION BY rule ORDER BY k) AS prev_state FROM st)
+"""
+
+# Reference SQL: ALARM periods of every rule.
+M_OF_N_ALARMS_SQL = _DENSE_STATES_SQL + """
+SELECT rule, to_timestamp(k * period_s) AS period_start FROM ch WHERE state = 'ALARM'
+"""
+
+# Reference SQL: ALARM periods of rules with m = n.
+CONSECUTIVE_ALARMS_SQL = _DENSE_STATES_SQL + """
+SELECT rule, to_timestamp(k * period_s) AS period_start FROM ch WHERE state = 'ALARM' AND m = n
+"""
+
+# Reference SQL: state changes of every rule.
+ALARM_STATES_SQL = _DENSE_STATES_SQL + """
+SELECT rule, to_timestamp(k * period_s) AS period_start, state FROM ch WHERE state <> prev_state
+"""
+
+# Reference SQL: entries into ALARM with the period's sum.
+ALERT_EVENTS_SQL = _DENSE_STATES_SQL + """
+SELECT rule, to_timestamp(k * period_s) AS period_start, total FROM ch WHERE state = 'ALARM' AND prev_state <> 'ALARM'
+"""
+
+# Reference SQL: the thirty-day run-log retention.
+EXPIRE_RUN_LOGS_SQL = """
+SELECT * FROM stage_runs WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+
+# Reference SQL: the ninety-day audit-log retention.
+EXPIRE_AUDIT_LOGS_SQL = """
+SELECT * FROM audit_events WHERE event_time >= TIMESTAMPTZ '2026-04-15 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+# Reference SQL: the one-day query-result retention.
+EXPIRE_QUERY_RESULTS_SQL = """
+SELECT * FROM query_results
+WHERE query_execution_id IN (SELECT query_execution_id FROM query_runs
+                             WHERE completed_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 1 DAY)
+"""
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
