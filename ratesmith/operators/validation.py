@@ -53,9 +53,11 @@ def count_result_rows(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def verdict(rows: Column) -> tuple[Column, Column]:
-    """(is_empty, status) for a row count: ``FAILED`` when empty, else ``SUCCEEDED``."""
+    """(is_empty, status) for a row count: ``FAILED`` when empty, else ``SUCCEEDED``; null without a count."""
     is_empty = rows == 0
-    return is_empty, F.when(is_empty, F.lit(FAILED)).otherwise(F.lit(SUCCEEDED))
+    return is_empty, F.when(rows.isNull(), F.lit(None).cast("string")).when(is_empty, F.lit(FAILED)).otherwise(
+        F.lit(SUCCEEDED)
+    )
 
 
 def validate_not_empty(runs: DataFrame, results: DataFrame) -> DataFrame:

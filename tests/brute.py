@@ -242,3 +242,49 @@ def state_changes(states: dict, missing) -> list[tuple]:
 
 def is_nan(x) -> bool:
     return isinstance(x, float) and math.isnan(x)
+
+
+# ---------------------------------------------------------------- derived datapoints
+
+def stage_failure_points(stage_runs: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for r in stage_runs.drop_duplicates("event_id").itertuples():
+        metric = None
+        if r.stage in ("ingest", "transform", "query") and r.outcome in ("FAILED", "TIMED_OUT"):
+            metric = {"ingest": "IngestErrors", "transform": "TransformFailures", "query": "QueryFailed"}[r.stage]
+        elif r.stage == "execution" and r.outcome in ("FAILED", "TIMED_OUT", "ABORTED"):
+            metric = "ExecutionsFailed"
+        elif r.stage == "execution" and r.outcome == "THROTTLED":
+            metric = "ExecutionThrottled"
+        if metric:
+            rows.append(dict(point_id=f"s{r.event_id}", ts=r.ts, namespace="etl", metric_name=metric,
+                             dimensions=[{"name": "Resource", "value": r.resource},
+                                         {"name": "Pipeline", "value": r.pipeline}], value=1.0))
+    return pd.DataFrame(rows, columns=["point_id", "ts", "namespace", "metric_name", "dimensions", "value"])
+
+
+def unauthorized(message) -> bool:
+    try:
+        obj = json.loads(message)
+    except (ValueError, TypeError):
+        return False
+    if not isinstance(obj, dict):
+        return False
+    code = obj.get("errorCode")
+    return isinstance(code, str) and (code.startswith("AccessDenied") or code == "UnauthorizedOperation")
+
+
+def unauthorized_points(audit: pd.DataFrame) -> pd.DataFrame:
+    rows = [dict(point_id=f"a{r.event_id}", ts=r.event_time, namespace="audit", metric_name="UnauthorizedCalls",
+                 dimensions=[], value=1.0)
+            for r in audit.drop_duplicates("event_id").itertuples() if unauthorized(r.message)]
+    return pd.DataFrame(rows, columns=["point_id", "ts", "namespace", "metric_name", "dimensions", "value"])
+
+
+def count_per_period(times, period_s: int) -> dict:
+    out = defaultdict(lambda: [0.0, 0])
+    for t in times:
+        k = micros(t) // (period_s * 1_000_000)
+        out[k][0] += 1
+        out[k][1] += 1
+    return dict(out)
