@@ -48,6 +48,17 @@ def is_one_json_value(text: Column) -> Column:
     return F.coalesce(values.isNotNull() & (F.size(values) == 1) & syntax_ok(text), F.lit(False))
 
 
+def object_entries_array(text: Column) -> Column:
+    """``[`` + text + ``]`` parsed as ``array<map<string,string>>``: one element per
+    top-level object, null when the text is not a sequence of JSON objects."""
+    return _array_wrapped(text, "map<string,string>")
+
+
+def single_element(objects: Column) -> Column:
+    """The only element of an array, or null when it does not have exactly one."""
+    return F.when(F.size(objects) == 1, objects[0])
+
+
 def object_entries_raw(text: Column) -> Column:
     """Top-level entries of a text that is one JSON object, else null.
 
@@ -71,22 +82,29 @@ def has_key(entries_map: Column, key: str) -> Column:
     return F.array_contains(F.map_keys(entries_map), F.lit(key))
 
 
-def keep_last_entries(m: Column) -> Column:
-    """Entries of a map whose keys may repeat, keeping each key's last occurrence.
-
-    JSON objects with a repeated key mean the last value; Spark's parsed maps
-    keep all of them in document order. Maps without repeats take the linear
-    path; only maps that do repeat a key pay the quadratic filter.
-    """
-    entries = F.map_entries(m)
-    deduped = F.filter(
-        entries,
+def _last_occurrences(m: Column) -> Column:
+    """Entries of ``m`` whose key does not occur again later (quadratic; for maps with repeats)."""
+    return F.filter(
+        F.map_entries(m),
         lambda e, i: ~F.exists(
             F.slice(F.map_keys(m), i + 2, F.greatest(F.size(m) - i - 1, F.lit(0))),
             lambda k: k == e["key"],
         ),
     )
-    return F.when(F.size(F.array_distinct(F.map_keys(m))) == F.size(m), entries).otherwise(deduped)
+
+
+def has_repeated_keys(m: Column) -> Column:
+    """True when a parsed map repeats a key."""
+    return F.size(F.array_distinct(F.map_keys(m))) < F.size(m)
+
+
+def dedupe_map(m: Column) -> Column:
+    """The map with each repeated key resolved to its last value.
+
+    Maps without repeats pass through untouched; only maps that repeat a key
+    pay for the quadratic filter and the rebuild.
+    """
+    return F.when(has_repeated_keys(m), F.map_from_entries(_last_occurrences(m))).otherwise(m)
 
 
 def distinct_key_count(m: Column) -> Column:

@@ -8,13 +8,15 @@ reason: ``not_one_object``, ``rates_not_object``, ``day_not_object``,
 ``rate_not_number``. A key repeated inside one object keeps its last value.
 
 Each document is one row, so parsing, checking and flattening run inside the
-task that read it: the plan has no shuffle and both ``inline`` generators fuse
-into the scan's stage. Extra parses that only explain a rejection are evaluated
+task that read it: the plan has no shuffle and both ``explode`` generators run
+in the scan's stage. Extra parses that only explain a rejection are evaluated
 lazily, for rejected documents only.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,87 +32,98 @@ DAY_NOT_OBJECT = "day_not_object"
 RATE_NOT_NUMBER = "rate_not_number"
 
 
-def _has_null_day(days) -> "F.Column":
-    return F.exists(days, lambda d: d["value"].isNull())
+EMPTY_RATES = "map<string, map<string, double>>"
+
+
+def _has_null_day(rates_map) -> "F.Column":
+    return F.exists(F.map_values(rates_map), lambda d: d.isNull())
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``accepted``, ``reason``, ``base`` and ``_days`` to a frame of documents.
+    """Add ``accepted``, ``reason``, ``base`` and ``_rates`` to a frame of documents.
 
-    ``_days`` is ``array<struct<key: string, value: map<string,double>>>``: the
-    document's days with repeated day keys resolved (last wins), null when the
-    document is rejected. Other input columns pass through.
+    ``_rates`` is ``map<string, map<string,double>>``: day to currency to rate,
+    repeated day keys resolved (last wins; repeated currencies are resolved
+    when flattening). It is null when the document is rejected and empty when
+    the document has no rates. Other input columns pass through.
     """
     text = F.col(body)
-    stage1 = docs.select(
-        "*",
-        J.object_entries_raw(text).alias("_top"),
-        J.syntax_ok(text).alias("_syntax_ok"),
-    )
+    stage0 = docs.select("*", J.object_entries_array(text).alias("_objects"), J.syntax_ok(text).alias("_syntax_ok"))
+    stage1 = stage0.select("*", J.single_element(F.col("_objects")).alias("_top"))
     one_object = F.col("_top").isNotNull() & F.coalesce(F.col("_syntax_ok"), F.lit(False))
     has_rates = F.coalesce(J.has_key(F.col("_top"), "rates"), F.lit(False))
     stage2 = stage1.select(
         "*",
         one_object.alias("_one_object"),
         (one_object & has_rates).alias("_has_rates"),
-        F.when(one_object & has_rates, J.parse_typed(text, RATES_TYPED)["rates"]).alias("_rates"),
+        F.when(one_object & has_rates, J.parse_typed(text, RATES_TYPED)["rates"]).alias("_typed"),
     )
-    rates = F.col("_rates")
+    typed = F.col("_typed")
     has = F.col("_has_rates")
-    typed_days = J.keep_last_entries(rates)
-    # Only evaluated for documents whose typed parse failed.
-    as_object = J.parse_typed(text, RATES_AS_OBJECT)["rates"]
-    days_as_objects = J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"]
+    failed = has & typed.isNull()
+    # Parses that only explain a rejection run for documents whose typed parse failed.
+    stage3 = stage2.select(
+        "*",
+        J.dedupe_map(typed).alias("_deduped"),
+        F.when(failed, J.parse_typed(text, RATES_AS_OBJECT)["rates"]).alias("_as_object"),
+        F.when(failed, J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"]).alias("_days_as_objects"),
+    )
+    days_as_objects = F.col("_days_as_objects")
     reason = (
         F.when(~F.col("_one_object"), F.lit(NOT_ONE_OBJECT))
-        .when(has & rates.isNull() & as_object.isNull(), F.lit(RATES_NOT_OBJECT))
-        .when(has & rates.isNotNull() & _has_null_day(typed_days), F.lit(DAY_NOT_OBJECT))
-        .when(
-            has & rates.isNull()
-            & (days_as_objects.isNull() | _has_null_day(J.keep_last_entries(days_as_objects))),
-            F.lit(DAY_NOT_OBJECT),
-        )
-        .when(has & rates.isNull(), F.lit(RATE_NOT_NUMBER))
+        .when(failed & F.col("_as_object").isNull(), F.lit(RATES_NOT_OBJECT))
+        .when(has & typed.isNotNull() & _has_null_day(F.col("_deduped")), F.lit(DAY_NOT_OBJECT))
+        .when(failed & (days_as_objects.isNull() | _has_null_day(J.dedupe_map(days_as_objects))), F.lit(DAY_NOT_OBJECT))
+        .when(failed, F.lit(RATE_NOT_NUMBER))
     )
-    stage3 = stage2.select("*", reason.alias("reason"))
+    stage4 = stage3.select("*", reason.alias("reason"))
     accepted = F.col("reason").isNull()
-    empty_days = F.array().cast("array<struct<key: string, value: map<string, double>>>")
-    result = stage3.select(
+    result = stage4.select(
         "*",
         accepted.alias("accepted"),
         F.when(accepted, J.last_value(F.col("_top"), "base")).alias("base"),
-        F.when(accepted, F.when(rates.isNull(), empty_days).otherwise(typed_days)).alias("_days"),
+        F.when(accepted, F.coalesce(F.col("_deduped"), F.create_map().cast(EMPTY_RATES))).alias("_rates"),
     )
-    return result.drop("_top", "_syntax_ok", "_one_object", "_has_rates", "_rates")
+    parsed = result.drop(
+        "_objects", "_top", "_syntax_ok", "_one_object", "_has_rates", "_typed", "_deduped", "_as_object",
+        "_days_as_objects",
+    )
+    # Parse counts as observed metrics. The observation point also keeps Catalyst
+    # from copying the parse expressions into filters on ``accepted`` further up,
+    # which would evaluate every parse again for each reference.
+    return parsed.observe(
+        f"rate_documents_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.col("accepted")).alias("accepted"),
+    )
+
+
+def entry_count(rates) -> "F.Column":
+    """Distinct (day, currency) entries of a parsed rates map."""
+    return F.aggregate(F.map_values(rates), F.lit(0).cast("bigint"), lambda acc, d: acc + J.distinct_key_count(d))
 
 
 def document_report(parsed: DataFrame) -> DataFrame:
     """Per document: accepted, reason, base, distinct day count and distinct (day, currency) count."""
-    days = F.col("_days")
-    n_entries = F.aggregate(days, F.lit(0).cast("bigint"), lambda acc, d: acc + J.distinct_key_count(d["value"]))
+    rates = F.col("_rates")
     return parsed.select(
         "*",
-        F.when(F.col("accepted"), F.size(days)).cast("int").alias("n_days"),
-        F.when(F.col("accepted"), n_entries).alias("n_entries"),
+        F.when(F.col("accepted"), F.size(rates)).cast("int").alias("n_days"),
+        F.when(F.col("accepted"), entry_count(rates)).alias("n_entries"),
     )
 
 
-def rate_entries(parsed: DataFrame):
-    """Column: every (day, currency) entry of a parsed document as
-    ``array<struct<base_currency, target_currency, rate, date>>``, repeats resolved."""
-    return F.flatten(
-        F.transform(
-            F.col("_days"),
-            lambda d: F.transform(
-                J.keep_last_entries(d["value"]),
-                lambda e: F.struct(
-                    F.col("base").alias("base_currency"),
-                    e["key"].alias("target_currency"),
-                    e["value"].cast("double").alias("rate"),
-                    d["key"].alias("date"),
-                ),
-            ),
-        )
+def _explode_entries(days: DataFrame, keep: tuple[str, ...], outer: bool) -> DataFrame:
+    explode = F.explode_outer if outer else F.explode
+    by_day = days.select(*keep, "base", explode("_rates").alias("date", "_day"))
+    return by_day.select(
+        *keep, "base", "date", explode(J.dedupe_map(F.col("_day"))).alias("target_currency", "rate")
+    ).select(
+        *keep,
+        F.col("base").alias("base_currency"),
+        "target_currency",
+        F.col("rate").cast("double").alias("rate"),
+        "date",
     )
 
 
@@ -120,11 +133,21 @@ def flatten_rates(parsed: DataFrame, keep: tuple[str, ...] = ("source_key",)) ->
     ``base_currency`` is the document's base, ``target_currency`` the currency,
     ``rate`` the number (null and NaN kept), ``date`` the day text. Empty maps
     give no rows; nothing is trimmed, re-cased or deduplicated across documents.
+    Two map ``explode``s run inside the scan's stage.
     """
+    return _explode_entries(parsed.filter(F.col("accepted")), keep, outer=False)
+
+
+def flatten_with_tombstones(parsed: DataFrame, keep: tuple[str, ...] = ("source_key",)) -> DataFrame:
+    """Like :func:`flatten_rates`, plus one all-null row (date null) for each
+    accepted document without any entry, so that loading it clears its unit."""
     accepted = parsed.filter(F.col("accepted"))
-    return accepted.select(*keep, F.inline(rate_entries(accepted))).select(
-        *keep, "base_currency", "target_currency", "rate", "date"
+    no_entries = entry_count(F.col("_rates")) == 0
+    emptied = accepted.withColumn(
+        "_rates", F.when(no_entries, F.create_map().cast(EMPTY_RATES)).otherwise(F.col("_rates"))
     )
+    rows = _explode_entries(emptied, keep, outer=True)
+    return rows.filter(F.col("target_currency").isNotNull() | F.col("date").isNull())
 
 
 RATE_TABLE_COLUMNS = ("base_currency", "target_currency", "rate", "date")

@@ -9,6 +9,8 @@ below 400 and a body that is exactly one JSON value. There is no retry.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,11 @@ def fetch_rates(requests: DataFrame, replies: DataFrame) -> DataFrame:
         .when(F.col("status_code") >= 400, F.lit("http_status"))
         .when(~is_one_json_value(F.col("body")), F.lit("not_json"))
     )
-    decided = joined.select("request_id", "status_code", "body", reason.alias("reason"))
+    # The observation point keeps filters on the outcome from re-parsing bodies.
+    decided = joined.select("request_id", "status_code", "body", reason.alias("reason")).observe(
+        f"rate_fetches_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("reason").isNull()).alias("fetched"),
+    )
     ok = F.col("reason").isNull()
     return decided.select(
         "request_id",

@@ -36,10 +36,7 @@ def parsed_current_documents(raw: DataFrame) -> DataFrame:
 
 def unit_rows(parsed: DataFrame) -> DataFrame:
     """Rows to write for accepted documents: their entries, or one tombstone if none."""
-    accepted = parsed.filter(F.col("accepted"))
-    return accepted.select("source_key", F.inline_outer(D.rate_entries(accepted))).select(
-        "source_key", "base_currency", "target_currency", "rate", "date"
-    )
+    return D.flatten_with_tombstones(parsed)
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:

@@ -136,8 +136,12 @@ def save_query_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every known run's result rows by run date and run id, and read them back."""
     runs, results = _tables(spark, tables_dir, "query_runs", "query_results")
     out = fresh_dir(spark, "results")
-    locations = S.save_query_results(S.stored_results(results, runs), f"{out}/results")
-    locations.write.mode("overwrite").parquet(f"{out}/result_locations")
+    rows = S.stored_results(results, runs).persist()
+    try:
+        locations = S.save_query_results(rows, f"{out}/results")
+        locations.write.mode("overwrite").parquet(f"{out}/result_locations")
+    finally:
+        rows.unpersist()
     return S.read_query_results(spark, f"{out}/results")
 
 

@@ -29,9 +29,24 @@ def stored_results(results: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def save_query_results(rows: DataFrame, results_dir: str) -> DataFrame:
-    """Write rows partitioned by run date and run id; return each run's result location."""
-    rows.select("row_index", "cells", "run_date", "query_execution_id").write.mode("overwrite").option(
+ROWS_PER_FILE = 1_000_000
+
+
+def save_query_results(rows: DataFrame, results_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write rows partitioned by run date and run id; return each run's result location.
+
+    Rows are hash-partitioned on (run id, row_index chunk of ``rows_per_file``):
+    a run's rows meet in one task, so a run folder gets one file per chunk
+    rather than one per task, and a run with a huge result is still split
+    across tasks chunk by chunk. The partition count is the session's shuffle
+    partition setting, so the folders are written in parallel.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunk = F.floor(F.col("row_index") / F.lit(rows_per_file))
+    rows.select("row_index", "cells", "run_date", "query_execution_id").repartition(
+        parts, "query_execution_id", chunk
+    ).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("run_date", "query_execution_id").parquet(results_dir)
     return rows.select("query_execution_id", "run_date").distinct().select(
