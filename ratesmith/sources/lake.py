@@ -1,7 +1,8 @@
 """Readers for the lake's landed tables.
 
-Each table is read with its declared columns only, so a query that needs two
-columns of a wide table prunes the rest at the Parquet scan.
+Every table is read with its declared schema: nothing is inferred, so a
+reader never opens file footers to plan, and a query that needs two columns of
+a wide table prunes the rest at the Parquet scan.
 """
 
 from __future__ import annotations
@@ -10,24 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratesmith.session import table_path
 
-COLUMNS = {
-    "rate_requests": ["request_id", "base_currency", "start_date", "end_date", "api_root", "requested_at"],
-    "api_replies": ["reply_id", "request_id", "fetched_at", "status_code", "elapsed_ms", "body"],
-    "raw_objects": ["delivery_id", "key", "body", "start_date", "end_date", "base_currency", "source", "landed_at"],
-    "query_runs": [
-        "query_execution_id", "workgroup", "state", "submitted_at", "completed_at",
-        "query_text", "output_location", "scanned_bytes", "reused",
-    ],
-    "query_results": ["query_execution_id", "row_index", "cells"],
-    "validation_calls": ["call_id", "called_at", "payload"],
-    "stage_runs": ["event_id", "execution_id", "pipeline", "stage", "resource", "ts", "outcome", "error", "ingested_at"],
-    "metric_points": ["point_id", "ts", "received_at", "namespace", "metric_name", "dimensions", "value", "unit"],
-    "audit_events": ["event_id", "event_time", "ingested_at", "log_stream", "message"],
-    "alarm_rules": ["rule", "namespace", "metric_name", "dimensions", "period_s", "n", "m", "threshold", "missing"],
-}
+DIMENSIONS = "array<struct<name: string, value: string>>"
 
+SCHEMAS = {
+    "rate_requests": (
+        "request_id bigint, base_currency string, start_date string, end_date string, api_root string, "
+        "requested_at timestamp"
+    ),
+    "api_replies": (
+        "reply_id bigint, request_id bigint, fetched_at timestamp, status_code int, elapsed_ms int, body string"
+    ),
+    "raw_objects": (
+        "delivery_id bigint, key string, body string, start_date string, end_date string, base_currency string, "
+        "source string, landed_at timestamp"
+    ),
+    "query_runs": (
+        "query_execution_id string, workgroup string, state string, submitted_at timestamp, "
+        "completed_at timestamp, query_text string, output_location string, scanned_bytes bigint, reused boolean"
+    ),
+    "query_results": "query_execution_id string, row_index int, cells array<string>",
+    "validation_calls": "call_id bigint, called_at timestamp, payload string",
+    "stage_runs": (
+        "event_id bigint, execution_id string, pipeline string, stage string, resource string, ts timestamp, "
+        "outcome string, error string, ingested_at timestamp"
+    ),
+    "metric_points": (
+        f"point_id bigint, ts timestamp, received_at timestamp, namespace string, metric_name string, "
+        f"dimensions {DIMENSIONS}, value double, unit string"
+    ),
+    "audit_events": "event_id string, event_time timestamp, ingested_at timestamp, log_stream string, message string",
+    "alarm_rules": (
+        f"rule string, namespace string, metric_name string, dimensions {DIMENSIONS}, period_s int, n int, m int, "
+        f"threshold double, missing string"
+    ),
+}
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read lake table ``name`` from ``tables_dir`` with its declared columns."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*COLUMNS[name])
+    """Read lake table ``name`` from ``tables_dir`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

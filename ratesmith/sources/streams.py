@@ -4,30 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratesmith.sources.lake import COLUMNS
-
-# Declared schemas of the tables that arrive as streams (file streams never infer).
-STREAM_SCHEMAS = {
-    "metric_points": (
-        "point_id bigint, ts timestamp, received_at timestamp, namespace string, metric_name string, "
-        "dimensions array<struct<name: string, value: string>>, value double, unit string"
-    ),
-    "audit_events": "event_id string, event_time timestamp, ingested_at timestamp, log_stream string, message string",
-    "stage_runs": (
-        "event_id bigint, execution_id string, pipeline string, stage string, resource string, ts timestamp, "
-        "outcome string, error string, ingested_at timestamp"
-    ),
-    "validation_calls": "call_id bigint, called_at timestamp, payload string",
-    "raw_objects": (
-        "delivery_id bigint, key string, body string, start_date string, end_date string, base_currency string, "
-        "source string, landed_at timestamp"
-    ),
-}
+from ratesmith.sources.lake import SCHEMAS
 
 
 def read_stream(spark: SparkSession, name: str, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of table ``name`` as they land under ``landing_dir``, oldest first."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    """Files of table ``name`` as they land under ``landing_dir``, oldest first (file streams never infer)."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir).select(*COLUMNS[name])
+    return reader.parquet(landing_dir)
