@@ -97,6 +97,59 @@ ALERT_EVENTS_SQL = _DENSE_STATES_SQL + """
 SELECT rule, to_timestamp(k * period_s) AS period_start, total FROM ch WHERE state = 'ALARM' AND prev_state <> 'ALARM'
 """
 
+def _fixed_alarm_sql(events: str, period_s: int, n: int, m: int, threshold: float, value: str, value_name: str) -> str:
+    """Reference SQL for one fixed rule over ``events`` (columns ``ts`` and ``v``): dense grid,
+    constant window frame, ALARM periods with their value and whether they alert."""
+    return f"""
+WITH e AS ({events}),
+s AS (SELECT CAST(floor(epoch_us(ts) / {period_s * 1_000_000}) AS BIGINT) AS k, sum(v) AS total FROM e GROUP BY 1),
+b AS (SELECT min(k) AS k0, max(k) AS k1 FROM s),
+g AS (SELECT unnest(generate_series(k0, k1 + {n})) AS k FROM b WHERE k0 IS NOT NULL),
+d AS (SELECT g.k, s.total, CAST(s.total IS NOT NULL AND s.total > {threshold} AS INT) AS breach
+      FROM g LEFT JOIN s USING (k)),
+w AS (SELECT *, sum(breach) OVER (ORDER BY k ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) >= {m} AS alarm FROM d),
+c AS (SELECT *, coalesce(lag(alarm) OVER (ORDER BY k), false) AS prev FROM w)
+SELECT to_timestamp(k * {period_s}) AS period_start, {value} AS {value_name}, NOT prev AS alert FROM c WHERE alarm
+"""
+
+
+def _stage_events(stage: str, outcomes: tuple[str, ...], resource: str, pipeline: str | None = None) -> str:
+    wanted = ", ".join(f"'{o}'" for o in outcomes)
+    extra = f" AND pipeline = '{pipeline}'" if pipeline else ""
+    return (
+        "SELECT DISTINCT event_id, ts, 1 AS v FROM stage_runs "
+        f"WHERE stage = '{stage}' AND outcome IN ({wanted}) AND resource = '{resource}'{extra}"
+    )
+
+
+_COUNT = "CAST(coalesce(total, 0) AS BIGINT)"
+
+# Reference SQL: ALARM minutes of ingestion failures.
+INGEST_ERROR_ALARM_SQL = _fixed_alarm_sql(
+    _stage_events("ingest", ("FAILED", "TIMED_OUT"), "fx-ingest"), 60, 2, 2, 0, _COUNT, "failures")
+# Reference SQL: ALARM minutes of transform failures.
+TRANSFORM_FAILURE_ALARM_SQL = _fixed_alarm_sql(
+    _stage_events("transform", ("FAILED", "TIMED_OUT"), "fx-transform"), 60, 2, 2, 0, _COUNT, "failures")
+# Reference SQL: ALARM minutes of daily sample-query failures in the main workgroup.
+QUERY_FAILURE_ALARM_SQL = _fixed_alarm_sql(
+    _stage_events("query", ("FAILED", "TIMED_OUT"), "fx-wg", "fx-daily"), 60, 2, 2, 0, _COUNT, "failures")
+# Reference SQL: ALARM minutes of failed executions.
+EXECUTION_FAILURE_ALARM_SQL = _fixed_alarm_sql(
+    _stage_events("execution", ("FAILED", "TIMED_OUT", "ABORTED"), "fx-etl"), 60, 2, 2, 0, _COUNT, "failures")
+# Reference SQL: ALARM five-minute periods with a throttled execution.
+EXECUTION_THROTTLE_ALARM_SQL = _fixed_alarm_sql(
+    _stage_events("execution", ("THROTTLED",), "fx-etl"), 300, 1, 1, 0, _COUNT, "throttles")
+# Reference SQL: ALARM minutes of the daily run's empty-result datapoints.
+EMPTY_RESULT_ALARM_SQL = _fixed_alarm_sql(
+    "SELECT DISTINCT ON (point_id) ts, value AS v FROM metric_points "
+    "WHERE namespace = 'etl/queries' AND metric_name = 'EmptyQueryResults' "
+    "AND list_has(dimensions, {'name': 'Pipeline', 'value': 'fx-daily'})",
+    60, 2, 2, 0, "coalesce(total, 0.0)", "total")
+# Reference SQL: ALARM five-minute periods of unauthorized calls (more than one in 2 of 3).
+UNAUTHORIZED_CALL_ALARM_SQL = _fixed_alarm_sql(
+    "SELECT ts, 1 AS v FROM (" + UNAUTHORIZED_CALL_METRICS_SQL + ")", 300, 3, 2, 1, _COUNT, "calls")
+
+
 # Reference SQL: the thirty-day run-log retention.
 EXPIRE_RUN_LOGS_SQL = """
 SELECT * FROM stage_runs WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 30 DAY

@@ -52,6 +52,60 @@ SELECT i.call_id, i.qid AS query_execution_id,
 FROM ids i LEFT JOIN query_runs r ON r.query_execution_id = i.qid
 """
 
+# Reference SQL (shared part): every call screened and, when accepted, counted.
+_VALIDATED_SQL = """
+WITH ids AS (
+  SELECT call_id, called_at,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                   AND json_type(payload, '$.QueryExecutionId') = 'VARCHAR'
+                   AND length(json_extract_string(payload, '$.QueryExecutionId')) > 0
+              THEN json_extract_string(payload, '$.QueryExecutionId') END AS qid
+  FROM validation_calls),
+counts AS (SELECT query_execution_id, greatest(count(DISTINCT row_index) - 1, 0) AS n
+           FROM query_results GROUP BY query_execution_id),
+v AS (
+  SELECT i.call_id, i.called_at, i.qid AS query_execution_id,
+         i.qid IS NOT NULL AND r.query_execution_id IS NOT NULL AND r.state = 'SUCCEEDED' AS accepted,
+         CASE WHEN i.qid IS NULL THEN 'missing_id'
+              WHEN r.query_execution_id IS NULL THEN 'unknown_run'
+              WHEN r.state <> 'SUCCEEDED' THEN 'not_succeeded' END AS reason,
+         CASE WHEN r.query_execution_id IS NOT NULL THEN coalesce(r.workgroup, 'default') END AS workgroup,
+         coalesce(c.n, 0) AS n
+  FROM ids i LEFT JOIN query_runs r ON r.query_execution_id = i.qid
+             LEFT JOIN counts c ON c.query_execution_id = i.qid)
+"""
+
+# Reference SQL: the validator over every call.
+VALIDATE_QUERY_RUNS_SQL = _VALIDATED_SQL + """
+SELECT call_id, query_execution_id, accepted, reason, workgroup,
+       CASE WHEN accepted THEN CAST(n AS BIGINT) END AS rows,
+       CASE WHEN accepted THEN n = 0 END AS is_empty,
+       CASE WHEN accepted THEN CASE WHEN n = 0 THEN 'FAILED' ELSE 'SUCCEEDED' END END AS status
+FROM v
+"""
+
+# Reference SQL: one EmptyQueryResults datapoint per accepted call.
+EMPTY_RESULT_METRICS_SQL = _VALIDATED_SQL + """
+SELECT call_id, called_at AS ts, 'etl/queries' AS namespace, 'EmptyQueryResults' AS metric_name,
+       workgroup AS dim_workgroup, 'fx-daily' AS dim_pipeline,
+       CASE WHEN n = 0 THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END AS value, 'Count' AS unit
+FROM v WHERE accepted
+"""
+
+# Reference SQL: one log record per accepted call.
+VALIDATION_LOG_SQL = _VALIDATED_SQL + """
+SELECT call_id, CAST(json_object('query_execution_id', query_execution_id, 'rows_returned', CAST(n AS BIGINT),
+                                 'namespace', 'etl/queries', 'workgroup', workgroup) AS VARCHAR) AS record
+FROM v WHERE accepted
+"""
+
+# Reference SQL: stored result rows of known runs with their run date.
+SAVE_QUERY_RESULT_SQL = """
+SELECT DISTINCT ON (q.query_execution_id, q.row_index)
+       q.query_execution_id, CAST(coalesce(r.completed_at, r.submitted_at) AS DATE) AS run_date, q.row_index, q.cells
+FROM query_results q JOIN query_runs r ON r.query_execution_id = q.query_execution_id
+"""
+
 # Reference SQL: query-engine counts per workgroup and minute.
 WORKGROUP_QUERY_METRICS_SQL = """
 SELECT coalesce(workgroup, 'default') AS workgroup,
