@@ -15,6 +15,49 @@ LANDING_SCHEMA = (
 )
 
 
+# Reference SQL: URL and landing key per request (form encoding: space as '+').
+PLAN_REQUESTS_SQL = """
+SELECT request_id,
+       api_root || '/' || start_date || '..' || end_date || '?base=' || replace(url_encode(base_currency), '%20', '+') AS url,
+       'exchange_rates_' || base_currency || '_' || start_date || '_to_' || end_date || '.json' AS key
+FROM rate_requests
+"""
+
+# Reference SQL (shared part): each request's counted reply and fetch verdict.
+_FETCHED_SQL = """
+WITH c AS (SELECT DISTINCT ON (request_id) * FROM api_replies ORDER BY request_id, fetched_at DESC, reply_id DESC),
+d AS (SELECT q.*, c.reply_id, c.status_code, c.body,
+             CASE WHEN c.reply_id IS NULL THEN 'no_reply'
+                  WHEN c.elapsed_ms > 30000 THEN 'timeout'
+                  WHEN c.status_code >= 400 THEN 'http_status'
+                  WHEN NOT json_valid(c.body) THEN 'not_json' END AS reason
+      FROM rate_requests q LEFT JOIN c USING (request_id))
+"""
+
+# Reference SQL: the outcome of every request's fetch.
+FETCH_RATES_SQL = _FETCHED_SQL + """
+SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'error' END AS outcome, reason, status_code,
+       CASE WHEN reason IS NULL THEN body END AS body
+FROM d
+"""
+
+# Reference SQL: a receipt per fetched request.
+INGESTION_RECEIPTS_SQL = _FETCHED_SQL + """
+SELECT request_id, 'ok' AS status,
+       'exchange_rates_' || base_currency || '_' || start_date || '_to_' || end_date || '.json' AS key,
+       start_date, end_date, base_currency AS base
+FROM d WHERE reason IS NULL
+"""
+
+# Reference SQL: the object landed under each key (latest request wins).
+LAND_RAW_SQL = _FETCHED_SQL + """
+SELECT DISTINCT ON (key) key, body, start_date, end_date, base_currency, 'rates-api' AS source, request_id
+FROM (SELECT *, 'exchange_rates_' || base_currency || '_' || start_date || '_to_' || end_date || '.json' AS key
+      FROM d WHERE reason IS NULL)
+ORDER BY key, requested_at DESC, request_id DESC
+"""
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "rate_requests"), read_table(spark, tables_dir, "api_replies")
 
