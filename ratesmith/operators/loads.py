@@ -50,23 +50,33 @@ def transform_units(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unit_rows(parsed), rejected_documents(parsed)
 
 
-def newest_accepted_units(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to write, rejected deliveries) when ``deliveries`` are loaded in landing order.
-
-    Every ``.json`` delivery is checked; only the acceptance flag travels to the
-    per-key choice, which ``max_by`` aggregates partially before the shuffle.
-    The winners are parsed again to flatten them, so the shuffle carries raw
-    bodies, not parsed structures.
-    """
+def check_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every ``.json`` delivery with the strict parse applied, keyed by ``source_key``."""
     docs = deliveries.filter(is_json_key(F.col("key"))).select(
         F.col("key").alias("source_key"), "delivery_id", "landed_at", "body"
     )
-    checked = D.parse_documents(docs).select("source_key", "delivery_id", "landed_at", "body", "accepted", "reason")
+    return D.parse_documents(docs)
+
+
+def newest_accepted(checked: DataFrame) -> DataFrame:
+    """Rows to write when checked deliveries are loaded in landing order.
+
+    Per key, ``max_by`` picks the newest accepted delivery and carries its parsed
+    rates (not its raw text) through the shuffle, aggregating partially on the
+    map side, so a key delivered many times sends one row per input partition.
+    """
     winners = (
         checked.filter(F.col("accepted"))
         .groupBy("source_key")
-        .agg(F.max_by(F.struct("delivery_id", "landed_at", "body"), F.struct("landed_at", "delivery_id")).alias("w"))
-        .select("source_key", "w.delivery_id", "w.landed_at", "w.body")
+        .agg(
+            F.max_by(F.struct("delivery_id", "base", "_rates"), F.struct("landed_at", "delivery_id")).alias("w")
+        )
+        .select("source_key", F.lit(True).alias("accepted"), "w.base", "w._rates")
     )
-    rejected = checked.filter(~F.col("accepted")).select("source_key", "delivery_id", "landed_at", "reason", "body")
-    return unit_rows(D.parse_documents(winners)), rejected
+    return unit_rows(winners)
+
+
+def newest_accepted_units(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows to write, rejected deliveries) when ``deliveries`` are loaded in landing order."""
+    checked = check_deliveries(deliveries)
+    return newest_accepted(checked), rejected_documents(checked)

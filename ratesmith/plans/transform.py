@@ -130,9 +130,20 @@ def replace_by_source(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     """Idempotent load of the whole delivery history: per key the newest accepted delivery's rows."""
     run = fresh_dir(spark, "replace_by_source")
     table_dir = f"{run}/exchange_rates"
-    units, rejected = L.newest_accepted_units(_raw(spark, tables_dir))
-    T.write_quarantine(rejected, f"{run}/quarantine")
-    T.write_rate_units(units, table_dir, fmt)
+    return load_deliveries(spark, _raw(spark, tables_dir), table_dir, fmt, f"{run}/quarantine")
+
+
+def load_deliveries(spark: SparkSession, deliveries: DataFrame, table_dir: str, fmt: str, quarantine_dir: str) -> DataFrame:
+    """Apply a set of raw deliveries as one load: per key the newest accepted delivery
+    replaces its unit; rejected deliveries are quarantined and change nothing.
+    Loading the same deliveries again leaves the table unchanged."""
+    fmt = check_format(fmt)
+    checked = L.check_deliveries(deliveries).persist()
+    try:
+        T.write_quarantine(L.rejected_documents(checked), quarantine_dir)
+        T.write_rate_units(L.newest_accepted(checked), table_dir, fmt)
+    finally:
+        checked.unpersist()
     return T.read_rate_units(spark, table_dir, fmt)
 
 

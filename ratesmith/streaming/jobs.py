@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratesmith.functions.time import period_index
 from ratesmith.operators import alarms as A
 from ratesmith.operators import validation as V
-from ratesmith.operators.loads import newest_accepted_units
+from ratesmith.operators.loads import check_deliveries, newest_accepted, rejected_documents
 from ratesmith.operators.raw_zone import check_format
 from ratesmith.sinks import rate_table as T
 from ratesmith.streaming.aggregations import period_sums_stream, stage_failures_stream, unauthorized_calls_stream
@@ -120,13 +120,12 @@ def run_incremental_load(
     fmt = check_format(fmt)
 
     def load(batch: DataFrame, _epoch_id: int) -> None:
-        batch = batch.persist()
+        checked = check_deliveries(batch).persist()
         try:
-            units, rejected = newest_accepted_units(batch)
-            T.write_quarantine(rejected, quarantine_dir)
-            T.write_rate_units(units, table_dir, fmt)
+            T.write_quarantine(rejected_documents(checked), quarantine_dir)
+            T.write_rate_units(newest_accepted(checked), table_dir, fmt)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return start_append(load, deliveries, checkpoint_dir)
 
