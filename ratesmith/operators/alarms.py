@@ -33,17 +33,19 @@ NOT_BREACHING = "notBreaching"
 RULE_PARAMS = ("rule", "period_s", "n", "m", "threshold", "missing")
 
 
-def dedupe_points(points: DataFrame) -> DataFrame:
-    """Metric datapoints with repeated ``point_id`` rows counted once."""
-    return points.dropDuplicates(["point_id"])
+def with_point_key(points: DataFrame) -> DataFrame:
+    """Metric-store datapoints keyed for de-duplication: rows repeating a ``point_id`` are copies."""
+    return points.withColumn("point_key", F.concat(F.lit("m:"), F.col("point_id").cast("string")))
 
 
 def match_rules(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """(rule params, ts, value) for every datapoint a rule selects; a point may match several rules.
+    """(rule params, point_key, ts, value) for every datapoint a rule selects.
 
     Equi-join on (namespace, metric_name) plus a dimension-subset test. The rule
     table is tiny and fixed, so Spark broadcasts it by its size estimate; the
-    point side is never shuffled for the match, however skewed its metrics are.
+    point side is never shuffled for the match, however skewed its metrics are,
+    and points of metrics no rule watches are dropped before any shuffle.
+    Repeated points are removed later, per rule and period.
     """
     r = rules.select(
         *RULE_PARAMS,
@@ -51,18 +53,28 @@ def match_rules(points: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("metric_name").alias("_r_name"),
         F.col("dimensions").alias("_r_dims"),
     )
-    p = points.select("ts", "value", "namespace", "metric_name", "dimensions")
+    p = points.select("point_key", "ts", "value", "namespace", "metric_name", "dimensions")
     cond = (p["namespace"] == r["_r_ns"]) & (p["metric_name"] == r["_r_name"])
     joined = p.join(r, cond, "inner").filter(
         F.forall(F.col("_r_dims"), lambda d: F.array_contains(F.col("dimensions"), d))
     )
-    return joined.select(*RULE_PARAMS, "ts", "value")
+    return joined.select(*RULE_PARAMS, "point_key", "ts", "value")
+
+
+def distinct_points(matched: DataFrame, period_s) -> DataFrame:
+    """Matched points once each, with their period index ``k``.
+
+    Copies of a point are equal rows, so they share their period; grouping by
+    (rule, period, point) aggregates on the map side and spreads even a hot
+    rule's points over many tasks.
+    """
+    keyed = matched.select(*RULE_PARAMS, period_index(F.col("ts"), period_s).alias("k"), "point_key", "value")
+    return keyed.groupBy(*RULE_PARAMS, "k", "point_key").agg(F.first("value").alias("value"))
 
 
 def period_sums(matched: DataFrame) -> DataFrame:
     """Per rule and period with data: ``k``, ``total`` and ``points``; rule params kept."""
-    keyed = matched.select(*RULE_PARAMS, period_index(F.col("ts"), F.col("period_s")).alias("k"), "value")
-    return keyed.groupBy(*RULE_PARAMS, "k").agg(
+    return distinct_points(matched, F.col("period_s")).groupBy(*RULE_PARAMS, "k").agg(
         F.sum("value").alias("total"), F.count("*").cast("bigint").alias("points")
     )
 
@@ -127,8 +139,8 @@ def alert_events(states: DataFrame) -> DataFrame:
 
 
 def rule_states(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Deduplicate, match, sum and evaluate in one plan."""
-    return evaluate(period_sums(match_rules(dedupe_points(points), rules)))
+    """Match, de-duplicate, sum and evaluate metric-store datapoints in one plan."""
+    return evaluate(period_sums(match_rules(with_point_key(points), rules)))
 
 
 def fixed_rule(
@@ -197,8 +209,8 @@ def health_summary(matched: DataFrame, alerts: DataFrame, rules: DataFrame, as_o
     cutoff = F.lit(as_of_micros)
     minute_end = (F.col("m1") + 1) * F.lit(60_000_000)
     per_minute = (
-        matched.select("rule", period_index(F.col("ts"), 60).alias("m1"), "value")
-        .groupBy("rule", "m1")
+        distinct_points(matched, 60)
+        .groupBy("rule", F.col("k").alias("m1"))
         .agg(F.sum("value").alias("v"))
         .filter(minute_end <= cutoff)
     )

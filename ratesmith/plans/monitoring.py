@@ -189,7 +189,7 @@ def _rule_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alarm rule, the sum and count of its series in each period with data."""
     points, rules = _t(spark, tables_dir, "metric_points"), _t(spark, tables_dir, "alarm_rules")
-    sums = A.period_sums(A.match_rules(A.dedupe_points(points), rules))
+    sums = A.period_sums(A.match_rules(A.with_point_key(points), rules))
     return sums.select("rule", period_start(F.col("k"), F.col("period_s")).alias("period_start"), "total", "points")
 
 
@@ -218,18 +218,18 @@ def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_summary(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Dashboard tiles: latest one-minute sum per rule series and of alerts sent, before ``as_of``."""
     points, rules = _t(spark, tables_dir, "metric_points"), _t(spark, tables_dir, "alarm_rules")
-    matched = A.match_rules(A.dedupe_points(points), rules).persist()
+    matched = A.match_rules(A.with_point_key(points), rules).persist()
     alerts = A.alert_events(A.evaluate(A.period_sums(matched))).select("rule", "period_s", "k")
     return A.health_summary(matched, alerts, rules, micros_of(as_of))
 
 
 def all_datapoints(metric_points: DataFrame, stage_runs: DataFrame, audit: DataFrame) -> DataFrame:
     """The metric store plus the datapoints derived from the run and audit logs."""
-    stored = A.dedupe_points(metric_points).select("ts", "namespace", "metric_name", "dimensions", "value")
+    stored = A.with_point_key(metric_points).select("point_key", "ts", "namespace", "metric_name", "dimensions", "value")
     stages = M.as_metric_points(
-        M.stage_failure_metrics(stage_runs), {"Resource": "dim_resource", "Pipeline": "dim_pipeline"}
+        M.stage_failure_metrics(stage_runs), {"Resource": "dim_resource", "Pipeline": "dim_pipeline"}, "s:"
     )
-    denied = M.as_metric_points(M.unauthorized_call_metrics(audit), {})
+    denied = M.as_metric_points(M.unauthorized_call_metrics(audit), {}, "a:")
     return stored.unionByName(stages).unionByName(denied)
 
 
@@ -330,12 +330,12 @@ def execution_throttle_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_result_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ALARM minutes of the daily run's empty-result datapoints (2 of 2, total > 0)."""
-    points = A.dedupe_points(_t(spark, tables_dir, "metric_points"))
+    points = _t(spark, tables_dir, "metric_points")
     selected = points.filter(
         (F.col("namespace") == "etl/queries")
         & (F.col("metric_name") == "EmptyQueryResults")
         & F.exists(F.col("dimensions"), lambda d: (d["name"] == "Pipeline") & (d["value"] == "fx-daily"))
-    )
+    ).dropDuplicates(["point_id"])
     series = selected.groupBy(period_index(F.col("ts"), 60).alias("k")).agg(F.sum("value").alias("total"))
     states = A.fixed_rule(series, period_s=60, n=2, m=2, threshold=0)
     return A.fixed_alarm_report(states, "total", as_count=False)

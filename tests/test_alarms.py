@@ -172,4 +172,19 @@ def test_rule_match_needs_every_rule_dimension(spark):
         "point_id bigint, namespace string, metric_name string, dimensions array<struct<name:string,value:string>>, "
         "value double",
     ).withColumn("ts", F.timestamp_seconds(F.lit(0)))
-    assert sorted(r.value for r in A.match_rules(points, rules).collect()) == [1.0, 2.0]
+    assert sorted(r.value for r in A.match_rules(A.with_point_key(points), rules).collect()) == [1.0, 2.0]
+
+
+def test_repeated_points_count_once(spark):
+    rules = spark.createDataFrame(
+        [("r", "ns", "M", [], 60, 1, 1, 0.0, "notBreaching")],
+        "rule string, namespace string, metric_name string, dimensions array<struct<name:string,value:string>>, "
+        "period_s int, n int, m int, threshold double, missing string",
+    )
+    points = spark.createDataFrame(
+        [(1, "ns", "M", [], 1.0), (1, "ns", "M", [], 1.0), (2, "ns", "M", [], 2.0)],
+        "point_id bigint, namespace string, metric_name string, dimensions array<struct<name:string,value:string>>, "
+        "value double",
+    ).withColumn("ts", F.timestamp_seconds(F.lit(120)))
+    sums = A.period_sums(A.match_rules(A.with_point_key(points), rules)).collect()
+    assert [(r.k, r.total, r.points) for r in sums] == [(2, 3.0, 2)]
