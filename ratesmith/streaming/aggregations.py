@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratesmith.functions.time import period_index, period_start
 from ratesmith.operators.metrics import is_unauthorized, stage_metric_name
+from ratesmith.session import broadcast_if_small
 
 
 def _delay(lateness_s: int, period_s: int) -> str:
@@ -29,7 +30,7 @@ def _on_time(arrived: str, event: str, lateness_s: int):
 def period_sums_stream(points: DataFrame, rules: DataFrame, lateness_s: int, max_period_s: int) -> DataFrame:
     """(rule, period_start, total, points) kept up to date as datapoints arrive.
 
-    ``rules`` is static and tiny; the stream-static join broadcasts it.
+    ``rules`` is static; the stream-static join broadcasts it once its size is checked.
     """
     r = rules.select(
         "rule", "period_s", F.col("namespace").alias("_r_ns"), F.col("metric_name").alias("_r_name"),
@@ -37,7 +38,7 @@ def period_sums_stream(points: DataFrame, rules: DataFrame, lateness_s: int, max
     )
     on_time = points.filter(_on_time("received_at", "ts", lateness_s))
     cond = (on_time["namespace"] == r["_r_ns"]) & (on_time["metric_name"] == r["_r_name"])
-    matched = on_time.join(F.broadcast(r), cond).filter(
+    matched = on_time.join(broadcast_if_small(r), cond).filter(
         F.forall(F.col("_r_dims"), lambda d: F.array_contains(F.col("dimensions"), d))
     )
     keyed = matched.select(

@@ -17,6 +17,7 @@ from ratesmith.operators import alarms as A
 from ratesmith.operators import validation as V
 from ratesmith.operators.loads import check_deliveries, newest_accepted, rejected_documents
 from ratesmith.operators.raw_zone import check_format
+from ratesmith.session import broadcast_if_small
 from ratesmith.sinks import rate_table as T
 from ratesmith.streaming.aggregations import period_sums_stream, stage_failures_stream, unauthorized_calls_stream
 from ratesmith.streaming.sinks import EPOCH, read_latest, start_append, start_upsert, write_epoch
@@ -54,7 +55,7 @@ def current_period_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
 def alarm_periods_from_sums(sums: DataFrame, rules: DataFrame) -> DataFrame:
     """(rule, period_start, total) of periods in ALARM, from stored period sums."""
     params = rules.select(*A.RULE_PARAMS)
-    keyed = sums.join(F.broadcast(params), "rule").select(
+    keyed = sums.join(broadcast_if_small(params), "rule").select(
         *A.RULE_PARAMS, period_index(F.col("period_start"), F.col("period_s")).alias("k"), "total"
     )
     return A.alarm_periods(A.evaluate(keyed)).select("rule", "period_start", "total")
