@@ -32,6 +32,29 @@ NOT_BREACHING = "notBreaching"
 
 RULE_PARAMS = ("rule", "period_s", "n", "m", "threshold", "missing")
 
+RULE_SCHEMA = (
+    "rule string, namespace string, metric_name string, dimensions array<struct<name: string, value: string>>, "
+    "period_s int, n int, m int, threshold double, missing string"
+)
+
+# The pipeline's seven alarm rules as default data: (rule, namespace, metric, dimensions,
+# period seconds, n periods evaluated, m breaching needed, threshold, missing-data policy).
+DEFAULT_RULES = [
+    ("ingest-errors", "etl", "IngestErrors", [("Resource", "fx-ingest")], 60, 2, 2, 0.0, NOT_BREACHING),
+    ("transform-failures", "etl", "TransformFailures", [("Resource", "fx-transform")], 60, 2, 2, 0.0, NOT_BREACHING),
+    ("query-failures", "etl", "QueryFailed", [("Resource", "fx-wg"), ("Pipeline", "fx-daily")], 60, 2, 2, 0.0,
+     NOT_BREACHING),
+    ("empty-results", "etl/queries", "EmptyQueryResults", [("Pipeline", "fx-daily")], 60, 2, 2, 0.0, NOT_BREACHING),
+    ("executions-failed", "etl", "ExecutionsFailed", [("Resource", "fx-etl")], 60, 2, 2, 0.0, NOT_BREACHING),
+    ("executions-throttled", "etl", "ExecutionThrottled", [("Resource", "fx-etl")], 300, 1, 1, 0.0, NOT_BREACHING),
+    ("unauthorized-calls", "audit", "UnauthorizedCalls", [], 300, 3, 2, 1.0, None),
+]
+
+
+def default_rules(spark) -> DataFrame:
+    """The default alarm rules as a DataFrame; rules are data, so deployments edit or extend them."""
+    return spark.createDataFrame(DEFAULT_RULES, RULE_SCHEMA)
+
 
 def with_point_key(points: DataFrame) -> DataFrame:
     """Metric-store datapoints keyed for de-duplication: rows repeating a ``point_id`` are copies."""

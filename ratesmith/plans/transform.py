@@ -147,9 +147,16 @@ def load_deliveries(spark: SparkSession, deliveries: DataFrame, table_dir: str,
     return T.read_rate_units(spark, table_dir, fmt)
 
 
-def sample_rates_of(table: DataFrame, n: int = 100) -> DataFrame:
-    """Any ``n`` rows of a rate table, all four columns, in no order."""
-    return table.select(*D.RATE_TABLE_COLUMNS).limit(n)
+def sample_rates_of(table: DataFrame, n: int = 100, order_by: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows of a rate table, all four columns, in no order.
+
+    With ``order_by`` the sample is the first ``n`` rows in that order (a top-n
+    sort, so fixed rows can be compared between runs).
+    """
+    rows = table.select(*D.RATE_TABLE_COLUMNS)
+    if order_by:
+        rows = rows.orderBy(*order_by)
+    return rows.limit(n)
 
 
 def sample_rates(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

@@ -18,11 +18,17 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one if unset."""
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session without one gets a fresh folder under the system temp folder.
+    """
     value = spark.conf.get(_CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         value = tempfile.mkdtemp(prefix="ratesmith-")
         spark.conf.set(_CHECKPOINT_KEY, value)
         spark.sparkContext.setCheckpointDir(value)

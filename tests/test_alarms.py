@@ -188,3 +188,9 @@ def test_repeated_points_count_once(spark):
     ).withColumn("ts", F.timestamp_seconds(F.lit(120)))
     sums = A.period_sums(A.match_rules(A.with_point_key(points), rules)).collect()
     assert [(r.k, r.total, r.points) for r in sums] == [(2, 3.0, 2)]
+
+
+def test_default_rules_are_the_table_rules(spark):
+    table = {r.rule: tuple(r) for r in spark.read.parquet(f"{data_dir('sf0.01')}/alarm_rules.parquet").collect()}
+    for rule in A.default_rules(spark).collect():
+        assert tuple(rule) == table[rule.rule]
