@@ -87,16 +87,27 @@ def transform_all(
     return T.read_rate_units(spark, table_dir, fmt)
 
 
-def transform_all_parquet(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The transform job with Parquet output, into a fresh table folder."""
+def transform_and_register(
+    spark: SparkSession, tables_dir: str, fmt: str, database: str = "fx", table: str = "rates"
+) -> DataFrame:
+    """The transform job into a fresh table folder, leaving the table registered in the catalog
+    in the format written. Returns the table read back with ``source_key``."""
+    fmt = check_format(fmt)
     run = fresh_dir(spark, "transform")
-    return transform_all(spark, _raw(spark, tables_dir), f"{run}/exchange_rates", fmt, f"{run}/quarantine")
+    table_dir = f"{run}/exchange_rates"
+    loaded = transform_all(spark, _raw(spark, tables_dir), table_dir, fmt, f"{run}/quarantine")
+    T.register_rate_table(spark, table_dir, fmt, database, table)
+    return loaded
+
+
+def transform_all_parquet(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The transform job with Parquet output."""
+    return transform_and_register(spark, tables_dir, fmt)
 
 
 def transform_all_csv(spark: SparkSession, tables_dir: str, fmt: str = "CSV") -> DataFrame:
-    """The transform job with CSV output, into a fresh table folder."""
-    run = fresh_dir(spark, "transform")
-    return transform_all(spark, _raw(spark, tables_dir), f"{run}/exchange_rates", fmt, f"{run}/quarantine")
+    """The transform job with CSV output, the same rows as the Parquet run."""
+    return transform_and_register(spark, tables_dir, fmt)
 
 
 def register_rate_table(

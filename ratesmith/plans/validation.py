@@ -147,9 +147,21 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.validate_calls(calls, runs, results)
 
 
+def publish_datapoints(datapoints: DataFrame, metric_store: str) -> None:
+    """Append EmptyQueryResults datapoints to the metric store; a failed publish is logged, not raised."""
+    import logging
+
+    try:
+        V.as_metric_points(datapoints).write.mode("append").parquet(metric_store)
+    except Exception as exc:  # publishing must not fail the validation
+        logging.getLogger("ratesmith.validation").error("failed to publish EmptyQueryResults datapoints: %s", exc)
+
+
 def empty_result_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One EmptyQueryResults datapoint per accepted validator call."""
-    return V.empty_result_metrics(_validated(spark, tables_dir))
+    """One EmptyQueryResults datapoint per accepted validator call, published to a metric store."""
+    datapoints = V.empty_result_metrics(_validated(spark, tables_dir))
+    publish_datapoints(datapoints, f"{fresh_dir(spark, 'metrics')}/metric_points")
+    return datapoints
 
 
 def validation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,15 +176,7 @@ def validator_job(validated: DataFrame, out_dir: str, namespace: str = V.DEFAULT
     Publishing appends to the metric store; a failed publish is logged and the
     verdicts still stand.
     """
-    import logging
-
-    log = logging.getLogger("ratesmith.validation")
-    try:
-        V.as_metric_points(V.empty_result_metrics(validated, namespace, pipeline)).write.mode("append").parquet(
-            f"{out_dir}/metric_points"
-        )
-    except Exception as exc:  # publishing must not fail the validation
-        log.error("failed to publish EmptyQueryResults datapoints: %s", exc)
+    publish_datapoints(V.empty_result_metrics(validated, namespace, pipeline), f"{out_dir}/metric_points")
     V.validation_log(validated, namespace).write.mode("append").parquet(f"{out_dir}/validation_log")
     validated.filter(~F.col("accepted")).select("call_id", "query_execution_id", "reason").write.mode(
         "append"

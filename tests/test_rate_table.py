@@ -111,3 +111,11 @@ def test_sample_is_bounded_sub_multiset(spark):
     sample = TP.sample_rates(spark, tables).collect()
     table = {_key(r) for r in TP.conform_rates(spark, tables).collect()}
     assert len(sample) == 100 and all(_key(r) in table for r in sample)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_transform_job_leaves_table_in_catalog(spark, fmt):
+    tables = data_dir("odd")
+    loaded = TP.transform_and_register(spark, tables, fmt, "fx_job", f"rates_{fmt}")
+    through_catalog = spark.table(f"fx_job.rates_{fmt}")
+    assert sorted(map(_key, through_catalog.collect())) == sorted(map(_key, loaded.drop("source_key").collect()))
