@@ -223,14 +223,19 @@ def health_summary(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     return A.health_summary(matched, alerts, rules, micros_of(as_of))
 
 
-def all_datapoints(metric_points: DataFrame, stage_runs: DataFrame, audit: DataFrame) -> DataFrame:
-    """The metric store plus the datapoints derived from the run and audit logs."""
-    stored = A.with_point_key(metric_points).select("point_key", "ts", "namespace", "metric_name", "dimensions", "value")
+def derived_datapoints(stage_runs: DataFrame, audit: DataFrame) -> DataFrame:
+    """Datapoints derived from the run log (dimensions Resource, Pipeline) and the audit log (none)."""
     stages = M.as_metric_points(
         M.stage_failure_metrics(stage_runs), {"Resource": "dim_resource", "Pipeline": "dim_pipeline"}, "s:"
     )
     denied = M.as_metric_points(M.unauthorized_call_metrics(audit), {}, "a:")
-    return stored.unionByName(stages).unionByName(denied)
+    return stages.unionByName(denied)
+
+
+def all_datapoints(metric_points: DataFrame, derived: DataFrame) -> DataFrame:
+    """The metric store plus derived datapoints, each keyed for de-duplication."""
+    stored = A.with_point_key(metric_points).select("point_key", "ts", "namespace", "metric_name", "dimensions", "value")
+    return stored.unionByName(derived)
 
 
 def monitoring_job(
@@ -246,13 +251,15 @@ def monitoring_job(
     Appends the derived datapoints to the metric store, stores period sums and
     state changes, and writes one notification row per alert, all under
     ``out_dir``. Returns alarm periods, alerts and the final state per rule.
+    The derived datapoints (few: failures and denied calls) are cached so the
+    logs are scanned once.
     """
-    points = all_datapoints(metric_points, stage_runs, audit)
-    derived = points.filter(F.col("namespace").isin(M.ETL_NAMESPACE, M.AUDIT_NAMESPACE))
-    derived.write.mode("append").parquet(f"{out_dir}/derived_points")
-    sums = A.period_sums(A.match_rules(points, rules)).persist()
-    states = A.evaluate(sums).persist()
+    derived = derived_datapoints(stage_runs, audit).persist()
+    sums = states = None
     try:
+        derived.write.mode("append").parquet(f"{out_dir}/derived_points")
+        sums = A.period_sums(A.match_rules(all_datapoints(metric_points, derived), rules)).persist()
+        states = A.evaluate(sums).persist()
         sums.select("rule", period_start(F.col("k"), F.col("period_s")).alias("period_start"), "total", "points") \
             .write.mode("overwrite").parquet(f"{out_dir}/period_sums")
         A.state_changes(states).select("rule", "period_start", "state").write.mode("overwrite").parquet(
@@ -261,12 +268,12 @@ def monitoring_job(
         A.alert_events(states).select("rule", "period_start", "total").write.mode("overwrite").parquet(
             f"{out_dir}/notifications"
         )
-        report = A.evaluate_up_to(states, rules, micros_of(as_of))
-        report.write.mode("overwrite").parquet(f"{out_dir}/rule_report")
+        A.evaluate_up_to(states, rules, micros_of(as_of)).write.mode("overwrite").parquet(f"{out_dir}/rule_report")
     finally:
-        sums.unpersist()
-        states.unpersist()
-    return report.sparkSession.read.parquet(f"{out_dir}/rule_report")
+        for cached in (derived, sums, states):
+            if cached is not None:
+                cached.unpersist()
+    return rules.sparkSession.read.parquet(f"{out_dir}/rule_report")
 
 
 def evaluate_all_alarms(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
