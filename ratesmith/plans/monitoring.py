@@ -218,7 +218,7 @@ def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_summary(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Dashboard tiles: latest one-minute sum per rule series and of alerts sent, before ``as_of``."""
     points, rules = _t(spark, tables_dir, "metric_points"), _t(spark, tables_dir, "alarm_rules")
-    matched = A.match_rules(A.with_point_key(points), rules).persist()
+    matched = A.match_rules(A.with_point_key(points), rules)
     alerts = A.alert_events(A.evaluate(A.period_sums(matched))).select("rule", "period_s", "k")
     return A.health_summary(matched, alerts, rules, micros_of(as_of))
 

@@ -183,10 +183,22 @@ def validator_job(validated: DataFrame, out_dir: str, namespace: str = V.DEFAULT
     ).parquet(f"{out_dir}/rejected_calls")
 
 
+VERDICT_SCHEMA = (
+    "call_id bigint, called_at timestamp, query_execution_id string, accepted boolean, reason string, "
+    "workgroup string, rows bigint, is_empty boolean, status string"
+)
+
+
 def validate_query_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validator job over all calls: screen, count, verdict, publish and log."""
-    validated = _validated(spark, tables_dir).persist()
-    validator_job(validated, fresh_dir(spark, "validation"))
+    """The validator job over all calls: screen, count, verdict, publish and log.
+
+    The verdicts are written once; datapoints, log records and the rejected-call
+    list are derived from that written table.
+    """
+    out = fresh_dir(spark, "validation")
+    _validated(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/verdicts")
+    validated = spark.read.schema(VERDICT_SCHEMA).parquet(f"{out}/verdicts")
+    validator_job(validated, out)
     return validated.drop("called_at")
 
 
