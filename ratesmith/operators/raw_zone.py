@@ -72,8 +72,9 @@ def derive_output_key(files: DataFrame, fmt: str = "parquet") -> DataFrame:
 def output_key_collisions(files: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Listed keys whose processed outputs would overwrite one another.
 
-    A window over ``output_key`` counts the keys sharing it; only listed
-    (current, ``.json``) keys take part, one row each.
+    Keys are counted per ``output_key`` (aggregated on the map side) and the
+    shared output keys joined back; only listed (current, ``.json``) keys take
+    part, one row each.
     """
     keyed = derive_output_key(files, fmt)
     counts = keyed.groupBy("output_key").agg(F.count("*").alias("n_keys")).filter(F.col("n_keys") >= 2)
