@@ -25,7 +25,6 @@ from ratesmith.streaming.sinks import EPOCH, read_latest, start_append, start_up
 PERIOD_SUMS_SCHEMA = "rule string, period_start timestamp, total double, points bigint"
 CALLS_SCHEMA = "period_start timestamp, calls bigint"
 FAILURES_SCHEMA = "metric_name string, resource string, pipeline string, period_start timestamp, failures bigint"
-ALARMS_SCHEMA = "rule string, period_start timestamp, total double"
 VERDICTS_SCHEMA = (
     "call_id bigint, called_at timestamp, query_execution_id string, accepted boolean, reason string, "
     "workgroup string, rows bigint, is_empty boolean, status string"
@@ -61,33 +60,61 @@ def alarm_periods_from_sums(sums: DataFrame, rules: DataFrame) -> DataFrame:
     return A.alarm_periods(A.evaluate(keyed)).select("rule", "period_start", "total")
 
 
+STATES_SCHEMA = "rule string, period_start timestamp, total double, alarm boolean"
+
+
+def affected_states(updated: DataFrame, sums: DataFrame, rules: DataFrame) -> DataFrame:
+    """States of the periods whose look-back window holds an updated period sum.
+
+    For a rule with ``n`` periods, an update at period ``k`` can change the
+    states of ``k .. k + n - 1``; those are evaluated from the stored sums of
+    ``k - n + 1 .. k + n - 1`` only, so each batch's work follows its updates,
+    not the whole history.
+    """
+    params = broadcast_if_small(rules.select(*A.RULE_PARAMS))
+    touched = (
+        updated.join(params, "rule")
+        .select("rule", "n", period_index(F.col("period_start"), F.col("period_s")).alias("k"))
+        .groupBy("rule", "n")
+        .agg(F.min("k").alias("_lo"), F.max("k").alias("_hi"))
+    )
+    keyed = sums.join(params, "rule").select(
+        *A.RULE_PARAMS, period_index(F.col("period_start"), F.col("period_s")).alias("k"), "total"
+    )
+    # ``touched`` has at most one row per rule, so it is as small as the checked rule table.
+    near = keyed.join(F.broadcast(touched.drop("n")), "rule").filter(
+        (F.col("k") >= F.col("_lo") - F.col("n") + 1) & (F.col("k") <= F.col("_hi") + F.col("n") - 1)
+    )
+    states = A.evaluate(near.select(*A.RULE_PARAMS, "k", "total"))
+    in_range = states.join(F.broadcast(touched.drop("n")), "rule").filter(
+        (F.col("k") >= F.col("_lo")) & (F.col("k") <= F.col("_hi") + F.col("n") - 1)
+    )
+    return in_range.select("rule", "period_start", "total", (F.col("state") == A.ALARM).alias("alarm"))
+
+
 def run_alarms(
     spark: SparkSession, points: DataFrame, rules: DataFrame, sums_dir: str, alarms_dir: str, checkpoint_dir: str,
     lateness_s: int = 600,
 ) -> StreamingQuery:
-    """Evaluate alarm rules continuously: after each batch of sums, re-evaluate the states.
+    """Evaluate alarm rules continuously: after each batch of sums, re-evaluate the affected periods.
 
-    Each evaluation is stored under its batch's epoch together with a marker
-    row, so the latest epoch is the current answer even when it has no alarm.
+    The period states go to an upsert sink keyed by (rule, period); a period's
+    latest state says whether it is in ALARM.
     """
-    static_rules = rules.persist()
+    static_rules = rules.select(*A.RULE_PARAMS).persist()
 
-    def evaluate(_batch: DataFrame, epoch_id: int) -> None:
-        alarms = alarm_periods_from_sums(current_period_sums(spark, sums_dir), static_rules)
-        marker = spark.createDataFrame([(None, None, None)], ALARMS_SCHEMA)
-        write_epoch(alarms.unionByName(marker), epoch_id, alarms_dir)
+    def evaluate(batch: DataFrame, epoch_id: int) -> None:
+        states = affected_states(batch, current_period_sums(spark, sums_dir), static_rules)
+        write_epoch(states, epoch_id, alarms_dir)
 
     updates = period_sums_stream(points, rules, lateness_s, _max_period(rules))
     return start_upsert(updates, sums_dir, checkpoint_dir, after_batch=evaluate)
 
 
 def current_alarms(spark: SparkSession, alarms_dir: str) -> DataFrame:
-    """Periods in ALARM according to the latest evaluation."""
-    stored = spark.read.schema(f"{ALARMS_SCHEMA}, {EPOCH} bigint").parquet(alarms_dir)
-    latest = stored.agg(F.max(EPOCH).alias("_latest"))
-    return stored.join(latest, stored[EPOCH] == latest["_latest"]).filter(F.col("rule").isNotNull()).select(
-        "rule", "period_start", "total"
-    )
+    """Periods in ALARM according to each period's latest evaluation."""
+    latest = read_latest(spark, alarms_dir, STATES_SCHEMA, ["rule", "period_start"])
+    return latest.filter(F.col("alarm")).select("rule", "period_start", "total")
 
 
 def run_unauthorized_calls(
