@@ -40,9 +40,12 @@ WHERE (stage IN ('ingest', 'transform', 'query') AND outcome IN ('FAILED', 'TIME
    OR (stage = 'execution' AND outcome IN ('FAILED', 'TIMED_OUT', 'ABORTED', 'THROTTLED'))
 """
 
-# Reference SQL (shared part): datapoints each rule selects, per period.
-_RULE_POINTS_SQL = """
-WITH p AS (SELECT DISTINCT ON (point_id) * FROM metric_points),
+# Reference SQL (shared part): datapoints each rule selects, per period, from a source of
+# (point_key, ts, namespace, metric_name, dimensions, value) rows.
+def _rule_points_sql(source: str) -> str:
+    return f"""
+WITH src AS ({source}),
+p AS (SELECT DISTINCT ON (point_key) * FROM src),
 m AS (
   SELECT r.rule, r.period_s, r.n, r.m, r.threshold, r.missing,
          CAST(floor(epoch_us(p.ts) / (r.period_s * 1000000)) AS BIGINT) AS k, p.value
@@ -51,15 +54,22 @@ m AS (
 s AS (SELECT rule, k, sum(value) AS total, CAST(count(*) AS BIGINT) AS points FROM m GROUP BY rule, k)
 """
 
+
+_METRIC_STORE_SQL = (
+    "SELECT CAST(point_id AS VARCHAR) AS point_key, ts, namespace, metric_name, dimensions, value FROM metric_points"
+)
+
 # Reference SQL: per-rule period sums.
-PERIOD_SUMS_SQL = _RULE_POINTS_SQL + """
+PERIOD_SUMS_SQL = _rule_points_sql(_METRIC_STORE_SQL) + """
 SELECT s.rule, to_timestamp(s.k * r.period_s) AS period_start, s.total, s.points
 FROM s JOIN alarm_rules r USING (rule)
 """
 
+
 # Reference SQL (shared part): the state of every period, on a dense grid from each
 # rule's first data to n periods after its last, with window counts from running sums.
-_DENSE_STATES_SQL = _RULE_POINTS_SQL + """,
+def _dense_states_sql(source: str) -> str:
+    return _rule_points_sql(source) + """,
 b AS (SELECT rule, min(k) AS k0, max(k) AS k1 FROM s GROUP BY rule),
 grid AS (SELECT r.rule, r.period_s, r.n, r.m, r.threshold, r.missing, unnest(generate_series(b.k0, b.k1 + r.n)) AS k
          FROM alarm_rules r JOIN b USING (rule)),
@@ -77,6 +87,9 @@ ch AS (SELECT *, lag(state, 1, CASE WHEN missing IS NULL THEN 'INSUFFICIENT_DATA
                    OVER (PARTITION BY rule ORDER BY k) AS prev_state FROM st)
 """
 
+
+_DENSE_STATES_SQL = _dense_states_sql(_METRIC_STORE_SQL)
+
 # Reference SQL: ALARM periods of every rule.
 M_OF_N_ALARMS_SQL = _DENSE_STATES_SQL + """
 SELECT rule, to_timestamp(k * period_s) AS period_start FROM ch WHERE state = 'ALARM'
@@ -150,6 +163,48 @@ UNAUTHORIZED_CALL_ALARM_SQL = _fixed_alarm_sql(
     "SELECT ts, 1 AS v FROM (" + UNAUTHORIZED_CALL_METRICS_SQL + ")", 300, 3, 2, 1, _COUNT, "calls")
 
 
+# Reference SQL: the monitoring job's report per rule, the log-derived datapoints included.
+EVALUATE_ALL_ALARMS_SQL = _dense_states_sql(
+    _METRIC_STORE_SQL
+    + " UNION ALL SELECT 's:' || CAST(event_id AS VARCHAR), ts, namespace, metric_name,"
+    " [{'name': 'Resource', 'value': dim_resource}, {'name': 'Pipeline', 'value': dim_pipeline}], value FROM ("
+    + STAGE_FAILURE_METRICS_SQL
+    + ") UNION ALL SELECT 'a:' || event_id, ts, namespace, metric_name,"
+    " CAST([] AS STRUCT(name VARCHAR, value VARCHAR)[]), value FROM ("
+    + UNAUTHORIZED_CALL_METRICS_SQL
+    + ")"
+) + """,
+closed AS (SELECT * FROM ch WHERE (k + 1) * period_s <= epoch(TIMESTAMPTZ '2026-03-01 00:00:00+00')),
+agg AS (SELECT rule, count(*) FILTER (WHERE state = 'ALARM') AS alarm_periods,
+               count(*) FILTER (WHERE state = 'ALARM' AND prev_state <> 'ALARM') AS alerts
+        FROM closed GROUP BY rule),
+fin AS (SELECT rule, state FROM ch
+        WHERE k = CAST(floor(epoch(TIMESTAMPTZ '2026-03-01 00:00:00+00') / period_s) AS BIGINT) - 1)
+SELECT r.rule, CAST(coalesce(agg.alarm_periods, 0) AS BIGINT) AS alarm_periods,
+       CAST(coalesce(agg.alerts, 0) AS BIGINT) AS alerts,
+       coalesce(fin.state, CASE WHEN r.missing IS NULL THEN 'INSUFFICIENT_DATA' ELSE 'OK' END) AS final_state
+FROM alarm_rules r LEFT JOIN agg USING (rule) LEFT JOIN fin USING (rule)
+"""
+
+# Reference SQL: dashboard tiles before 2026-03-01.
+HEALTH_SUMMARY_SQL = _DENSE_STATES_SQL + """,
+m60 AS (SELECT r.rule, CAST(floor(epoch_us(p.ts) / 60000000) AS BIGINT) AS k, p.value
+        FROM p JOIN alarm_rules r ON p.namespace = r.namespace AND p.metric_name = r.metric_name
+        WHERE list_has_all(p.dimensions, r.dimensions)),
+s60 AS (SELECT rule, k, sum(value) AS v FROM m60
+        WHERE (k + 1) * 60 <= epoch(TIMESTAMPTZ '2026-03-01 00:00:00+00') GROUP BY rule, k),
+t AS (SELECT rule, max(k) AS k, arg_max(v, k) AS v FROM s60 GROUP BY rule),
+al AS (SELECT CAST(floor((k + 1) * period_s / 60) AS BIGINT) AS m1 FROM ch
+       WHERE state = 'ALARM' AND prev_state <> 'ALARM'),
+nc AS (SELECT m1, count(*) AS c FROM al WHERE (m1 + 1) * 60 <= epoch(TIMESTAMPTZ '2026-03-01 00:00:00+00')
+       GROUP BY m1),
+last_nc AS (SELECT max(m1) AS m1 FROM nc)
+SELECT r.rule AS tile, to_timestamp(t.k * 60) AS period_start, t.v AS value
+FROM alarm_rules r LEFT JOIN t USING (rule)
+UNION ALL
+SELECT 'notifications', to_timestamp(l.m1 * 60), CAST(nc.c AS DOUBLE) FROM last_nc l LEFT JOIN nc USING (m1)
+"""
+
 # Reference SQL: the thirty-day run-log retention.
 EXPIRE_RUN_LOGS_SQL = """
 SELECT * FROM stage_runs WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 30 DAY
