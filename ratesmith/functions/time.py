@@ -35,8 +35,3 @@ def micros_of(ts_text: str) -> int:
         parsed = parsed.replace(tzinfo=timezone.utc)
     delta = parsed - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def utc_timestamp(ts_text: str) -> Column:
-    """A timestamp literal for an ISO-8601 UTC time, independent of the session time zone."""
-    return F.timestamp_micros(F.lit(micros_of(ts_text)))

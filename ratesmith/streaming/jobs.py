@@ -51,15 +51,6 @@ def current_period_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_latest(spark, sink_dir, PERIOD_SUMS_SCHEMA, ["rule", "period_start"])
 
 
-def alarm_periods_from_sums(sums: DataFrame, rules: DataFrame) -> DataFrame:
-    """(rule, period_start, total) of periods in ALARM, from stored period sums."""
-    params = rules.select(*A.RULE_PARAMS)
-    keyed = sums.join(broadcast_if_small(params), "rule").select(
-        *A.RULE_PARAMS, period_index(F.col("period_start"), F.col("period_s")).alias("k"), "total"
-    )
-    return A.alarm_periods(A.evaluate(keyed)).select("rule", "period_start", "total")
-
-
 STATES_SCHEMA = "rule string, period_start timestamp, total double, alarm boolean"
 
 
