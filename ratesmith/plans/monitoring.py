@@ -42,7 +42,7 @@ WHERE (stage IN ('ingest', 'transform', 'query') AND outcome IN ('FAILED', 'TIME
 
 # Reference SQL (shared part): datapoints each rule selects, per period, from a source of
 # (point_key, ts, namespace, metric_name, dimensions, value) rows.
-def _rule_points_sql(source: str) -> str:
+def rule_points_sql(source: str) -> str:
     return f"""
 WITH src AS ({source}),
 p AS (SELECT DISTINCT ON (point_key) * FROM src),
@@ -60,7 +60,7 @@ _METRIC_STORE_SQL = (
 )
 
 # Reference SQL: per-rule period sums.
-PERIOD_SUMS_SQL = _rule_points_sql(_METRIC_STORE_SQL) + """
+PERIOD_SUMS_SQL = rule_points_sql(_METRIC_STORE_SQL) + """
 SELECT s.rule, to_timestamp(s.k * r.period_s) AS period_start, s.total, s.points
 FROM s JOIN alarm_rules r USING (rule)
 """
@@ -68,8 +68,8 @@ FROM s JOIN alarm_rules r USING (rule)
 
 # Reference SQL (shared part): the state of every period, on a dense grid from each
 # rule's first data to n periods after its last, with window counts from running sums.
-def _dense_states_sql(source: str) -> str:
-    return _rule_points_sql(source) + """,
+def dense_states_sql(source: str) -> str:
+    return rule_points_sql(source) + """,
 b AS (SELECT rule, min(k) AS k0, max(k) AS k1 FROM s GROUP BY rule),
 grid AS (SELECT r.rule, r.period_s, r.n, r.m, r.threshold, r.missing, unnest(generate_series(b.k0, b.k1 + r.n)) AS k
          FROM alarm_rules r JOIN b USING (rule)),
@@ -88,7 +88,7 @@ ch AS (SELECT *, lag(state, 1, CASE WHEN missing IS NULL THEN 'INSUFFICIENT_DATA
 """
 
 
-_DENSE_STATES_SQL = _dense_states_sql(_METRIC_STORE_SQL)
+_DENSE_STATES_SQL = dense_states_sql(_METRIC_STORE_SQL)
 
 # Reference SQL: ALARM periods of every rule.
 M_OF_N_ALARMS_SQL = _DENSE_STATES_SQL + """
@@ -164,7 +164,7 @@ UNAUTHORIZED_CALL_ALARM_SQL = _fixed_alarm_sql(
 
 
 # Reference SQL: the monitoring job's report per rule, the log-derived datapoints included.
-EVALUATE_ALL_ALARMS_SQL = _dense_states_sql(
+EVALUATE_ALL_ALARMS_SQL = dense_states_sql(
     _METRIC_STORE_SQL
     + " UNION ALL SELECT 's:' || CAST(event_id AS VARCHAR), ts, namespace, metric_name,"
     " [{'name': 'Resource', 'value': dim_resource}, {'name': 'Pipeline', 'value': dim_pipeline}], value FROM ("

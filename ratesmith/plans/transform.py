@@ -18,6 +18,104 @@ from ratesmith.sinks import rate_table as T
 from ratesmith.sources.lake import read_table
 
 
+# Reference SQL (shared part): a set of .json documents checked strictly, repeated keys
+# resolved to their last occurrence through json_each ids. ``documents`` yields
+# (doc_id, source_key, delivery_id, landed_at, body).
+def _checked_documents_sql(documents: str) -> str:
+    return f"""
+WITH cur AS ({documents}),
+obj AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS one_obj FROM cur),
+top AS (SELECT o.doc_id, e.key, e.value, e.type, e.id
+        FROM obj o, json_each(CASE WHEN o.one_obj THEN o.body ELSE '{{}}' END) e
+        WHERE o.one_obj AND e.key IN ('base', 'rates')),
+toplast AS (SELECT doc_id, key, arg_max(value, id) AS value, arg_max(type, id) AS type FROM top GROUP BY ALL),
+days AS (SELECT t.doc_id, e.key AS date, e.value, e.type, e.id
+         FROM toplast t, json_each(CASE WHEN t.key = 'rates' AND t.type = 'OBJECT' THEN t.value ELSE '{{}}' END) e
+         WHERE t.key = 'rates' AND t.type = 'OBJECT'),
+dayslast AS (SELECT doc_id, date, arg_max(value, id) AS value, arg_max(type, id) AS type FROM days GROUP BY ALL),
+ents AS (SELECT d.doc_id, d.date, e.key AS target_currency, e.value, e.type, e.id
+         FROM dayslast d, json_each(CASE WHEN d.type = 'OBJECT' THEN d.value ELSE '{{}}' END) e
+         WHERE d.type = 'OBJECT'),
+entslast AS (SELECT doc_id, date, target_currency, arg_max(value, id) AS value, arg_max(type, id) AS type
+             FROM ents GROUP BY ALL),
+bad_day AS (SELECT DISTINCT doc_id FROM dayslast WHERE type <> 'OBJECT'),
+bad_rate AS (SELECT DISTINCT doc_id FROM entslast WHERE type NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'NULL')),
+checked AS (
+  SELECT o.doc_id, o.source_key, o.delivery_id, o.landed_at,
+         CASE WHEN NOT o.one_obj THEN 'not_one_object'
+              WHEN r.type IS NOT NULL AND r.type <> 'OBJECT' THEN 'rates_not_object'
+              WHEN bd.doc_id IS NOT NULL THEN 'day_not_object'
+              WHEN br.doc_id IS NOT NULL THEN 'rate_not_number' END AS reason,
+         CASE WHEN b.type = 'VARCHAR' THEN json_extract_string(b.value, '$')
+              WHEN b.type = 'NULL' THEN NULL ELSE CAST(b.value AS VARCHAR) END AS base
+  FROM obj o
+  LEFT JOIN toplast r ON r.doc_id = o.doc_id AND r.key = 'rates'
+  LEFT JOIN toplast b ON b.doc_id = o.doc_id AND b.key = 'base'
+  LEFT JOIN bad_day bd ON bd.doc_id = o.doc_id
+  LEFT JOIN bad_rate br ON br.doc_id = o.doc_id),
+flat AS (
+  SELECT c.doc_id, c.source_key, c.delivery_id, c.landed_at, c.base AS base_currency, x.target_currency,
+         CASE WHEN x.type = 'NULL' THEN NULL ELSE CAST(CAST(x.value AS JSON) AS DOUBLE) END AS rate, x.date
+  FROM checked c JOIN entslast x ON x.doc_id = c.doc_id WHERE c.reason IS NULL)
+"""
+
+
+_CURRENT_DOCUMENTS = """
+SELECT key AS doc_id, key AS source_key, arg_max(delivery_id, (landed_at, delivery_id)) AS delivery_id,
+       max(landed_at) AS landed_at, arg_max(body, (landed_at, delivery_id)) AS body
+FROM raw_objects WHERE suffix(key, '.json') GROUP BY key
+"""
+
+_ALL_DELIVERIES = """
+SELECT CAST(delivery_id AS VARCHAR) AS doc_id, key AS source_key, delivery_id, landed_at, body
+FROM raw_objects WHERE suffix(key, '.json')
+"""
+
+_CHECKED_DOCUMENTS_SQL = _checked_documents_sql(_CURRENT_DOCUMENTS)
+
+# Reference SQL: strict-parse verdict, base and size of every current document.
+READ_DOCUMENTS_SQL = _CHECKED_DOCUMENTS_SQL + """
+SELECT c.source_key, c.delivery_id, c.reason IS NULL AS accepted, c.reason,
+       CASE WHEN c.reason IS NULL THEN c.base END AS base,
+       CASE WHEN c.reason IS NULL THEN CAST(coalesce(nd.n, 0) AS INTEGER) END AS n_days,
+       CASE WHEN c.reason IS NULL THEN CAST(coalesce(ne.n, 0) AS BIGINT) END AS n_entries
+FROM checked c
+LEFT JOIN (SELECT doc_id, count(*) AS n FROM dayslast GROUP BY 1) nd ON nd.doc_id = c.doc_id
+LEFT JOIN (SELECT doc_id, count(*) AS n FROM entslast GROUP BY 1) ne ON ne.doc_id = c.doc_id
+"""
+
+# Reference SQL: rejected current documents with their reason.
+QUARANTINE_BAD_DOCUMENTS_SQL = _CHECKED_DOCUMENTS_SQL + """
+SELECT source_key, delivery_id, landed_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+# Reference SQL: long rows of every accepted current document.
+FLATTEN_RATES_SQL = _CHECKED_DOCUMENTS_SQL + """
+SELECT source_key, base_currency, target_currency, rate, date FROM flat
+"""
+
+# Reference SQL: the four rate-table columns.
+CONFORM_RATES_SQL = _CHECKED_DOCUMENTS_SQL + """
+SELECT base_currency, target_currency, rate, date FROM flat
+"""
+
+# Reference SQL: rates given by two or more source documents for one (base, target, date).
+OVERLAPPING_RATE_KEYS_SQL = _CHECKED_DOCUMENTS_SQL + """
+SELECT base_currency, target_currency, date, CAST(count(DISTINCT source_key) AS BIGINT) AS n_sources,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT rate) AS BIGINT) AS n_rates
+FROM flat GROUP BY ALL HAVING count(DISTINCT source_key) >= 2
+"""
+
+
+# Reference SQL: per key, the rows of its newest accepted delivery.
+REPLACE_BY_SOURCE_SQL = _checked_documents_sql(_ALL_DELIVERIES) + """,
+winner AS (SELECT source_key, arg_max(doc_id, (landed_at, delivery_id)) AS doc_id
+           FROM checked WHERE reason IS NULL GROUP BY source_key)
+SELECT f.source_key, f.base_currency, f.target_currency, f.rate, f.date
+FROM flat f JOIN winner w ON w.doc_id = f.doc_id
+"""
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_objects")
 

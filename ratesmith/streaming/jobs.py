@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratesmith.functions.time import period_index
 from ratesmith.operators import alarms as A
+from ratesmith.plans.monitoring import dense_states_sql, rule_points_sql
 from ratesmith.operators import validation as V
 from ratesmith.operators.loads import check_deliveries, newest_accepted, rejected_documents
 from ratesmith.operators.raw_zone import check_format
@@ -22,6 +23,52 @@ from ratesmith.sinks import rate_table as T
 from ratesmith.streaming.aggregations import period_sums_stream, stage_failures_stream, unauthorized_calls_stream
 from ratesmith.streaming.sinks import EPOCH, read_latest, start_append, start_upsert, write_epoch
 
+# Reference SQL: the final per-rule period sums of the metric stream (10-minute lateness bound).
+STREAMING_PERIOD_SUMS_SQL = rule_points_sql(
+    "SELECT CAST(point_id AS VARCHAR) AS point_key, ts, namespace, metric_name, dimensions, value "
+    "FROM metric_points WHERE epoch_us(received_at) - epoch_us(ts) <= 600000000"
+) + """
+SELECT s.rule, to_timestamp(s.k * r.period_s) AS period_start, s.total, s.points
+FROM s JOIN alarm_rules r USING (rule)
+"""
+
+# Reference SQL: the final ALARM periods of the metric stream, with their sums.
+STREAMING_ALARMS_SQL = dense_states_sql(
+    "SELECT CAST(point_id AS VARCHAR) AS point_key, ts, namespace, metric_name, dimensions, value "
+    "FROM metric_points WHERE epoch_us(received_at) - epoch_us(ts) <= 600000000"
+) + """
+SELECT rule, to_timestamp(k * period_s) AS period_start, total FROM ch WHERE state = 'ALARM'
+"""
+
+# Reference SQL: unauthorized calls per five-minute period of the audit stream (1-hour bound).
+STREAMING_UNAUTHORIZED_CALLS_SQL = """
+SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS period_start,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS calls
+FROM audit_events
+WHERE epoch_us(ingested_at) - epoch_us(event_time) <= 3600000000
+  AND json_valid(message) AND json_type(message) = 'OBJECT'
+  AND json_type(message, '$.errorCode') = 'VARCHAR'
+  AND (starts_with(json_extract_string(message, '$.errorCode'), 'AccessDenied')
+       OR json_extract_string(message, '$.errorCode') = 'UnauthorizedOperation')
+GROUP BY 1
+"""
+
+# Reference SQL: stage failures per minute of the run-log stream (10-minute bound).
+STREAMING_STAGE_FAILURES_SQL = """
+SELECT CASE WHEN stage = 'ingest' THEN 'IngestErrors'
+            WHEN stage = 'transform' THEN 'TransformFailures'
+            WHEN stage = 'query' THEN 'QueryFailed'
+            WHEN outcome = 'THROTTLED' THEN 'ExecutionThrottled'
+            ELSE 'ExecutionsFailed' END AS metric_name,
+       resource, pipeline, to_timestamp(floor(epoch_us(ts) / 60000000) * 60) AS period_start,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS failures
+FROM stage_runs
+WHERE epoch_us(ingested_at) - epoch_us(ts) <= 600000000
+  AND ((stage IN ('ingest', 'transform', 'query') AND outcome IN ('FAILED', 'TIMED_OUT'))
+       OR (stage = 'execution' AND outcome IN ('FAILED', 'TIMED_OUT', 'ABORTED', 'THROTTLED')))
+GROUP BY ALL
+"""
+
 PERIOD_SUMS_SCHEMA = "rule string, period_start timestamp, total double, points bigint"
 CALLS_SCHEMA = "period_start timestamp, calls bigint"
 FAILURES_SCHEMA = "metric_name string, resource string, pipeline string, period_start timestamp, failures bigint"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +153,18 @@ def test_newest_accepted_units_on_tables(spark):
 def test_nan_rates_survive(spark):
     rows = D.flatten_rates(D.parse_documents(_docs(spark, ['{"base":"E","rates":{"d":{"X":NaN}}}']))).collect()
     assert len(rows) == 1 and math.isnan(rows[0].rate)
+
+
+def test_reference_sql_agrees_with_plain_json_on_edge_cases():
+    raw_objects = pd.DataFrame(
+        [dict(delivery_id=i, key=f"k{i:03d}.json", body=b, landed_at=pd.Timestamp("2026-01-01", tz="UTC"))
+         for i, (b, _) in enumerate(CASES)]
+    )
+    con = duckdb.connect()
+    con.register("raw_objects", raw_objects)
+    got = {r[0]: r for r in con.execute(TP.READ_DOCUMENTS_SQL).fetchall()}
+    for i, (body, reason) in enumerate(CASES):
+        row = got[f"k{i:03d}.json"]
+        assert row[3] == reason, body
+        if reason is None:
+            assert row[4] == brute.base_text(brute.check_document(body)[1]), body
