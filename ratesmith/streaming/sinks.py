@@ -32,6 +32,22 @@ def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], into: str) -> int:
+    """Write the current rows of the upsert sink at ``path`` as one epoch under ``into``.
+
+    Long-running jobs accumulate one folder per batch; the compacted copy holds
+    one row per key, stamped with the latest epoch, so readers (and a job
+    restarted with ``into`` as its sink) see the same current values. Nothing is
+    deleted: the owner retires the old folder. Returns the epoch written.
+    """
+    stored = spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(path)
+    latest_epoch = stored.agg(F.max(EPOCH)).first()[0]
+    if latest_epoch is None:
+        return -1
+    write_epoch(read_latest(spark, path, schema, keys), int(latest_epoch), into)
+    return int(latest_epoch)
+
+
 def start_upsert(
     updates: DataFrame,
     sink_dir: str,
