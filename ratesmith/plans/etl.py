@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ratesmith.operators import validation as V
 from ratesmith.plans import ingest as IP
-from ratesmith.plans.transform import sample_rates_of, transform_all
+from ratesmith.plans.ingest import LAND_RAW_SQL
+from ratesmith.plans.transform import checked_documents_sql, sample_rates_of, transform_all
 from ratesmith.session import fresh_dir
 from ratesmith.sinks import rate_table as T
 from ratesmith.sources.lake import read_table
@@ -29,6 +30,26 @@ STAGE_LOG_SCHEMA = (
 )
 
 
+# Reference SQL: the run's verdict. Landed documents count as newer than every delivery;
+# the sample holds min(100, N) rows of the rebuilt table of N rows.
+RUN_ETL_SQL = checked_documents_sql(
+    """
+    SELECT key AS doc_id, key AS source_key, arg_max(delivery_id, (landed_at, delivery_id)) AS delivery_id,
+           max(landed_at) AS landed_at, arg_max(body, (landed_at, delivery_id)) AS body
+    FROM (
+      SELECT key, delivery_id, landed_at, body FROM raw_objects
+      UNION ALL
+      SELECT key, request_id AS delivery_id, TIMESTAMPTZ '9999-12-31 00:00:00+00' AS landed_at, body
+      FROM (""" + LAND_RAW_SQL + """)
+    ) WHERE suffix(key, '.json') GROUP BY key
+    """
+) + """
+SELECT CAST(least(count(*), 100) AS BIGINT) AS rows, count(*) = 0 AS is_empty,
+       CASE WHEN count(*) = 0 THEN 'FAILED' ELSE 'SUCCEEDED' END AS status
+FROM flat
+"""
+
+
 def sample_result_rows(sample: DataFrame, run_id: str) -> DataFrame:
     """A sample as stored query-result rows: row 0 the header, then one row per data row.
 

@@ -21,7 +21,7 @@ from ratesmith.sources.lake import read_table
 # Reference SQL (shared part): a set of .json documents checked strictly, repeated keys
 # resolved to their last occurrence through json_each ids. ``documents`` yields
 # (doc_id, source_key, delivery_id, landed_at, body).
-def _checked_documents_sql(documents: str) -> str:
+def checked_documents_sql(documents: str) -> str:
     return f"""
 WITH cur AS ({documents}),
 obj AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS one_obj FROM cur),
@@ -71,7 +71,7 @@ SELECT CAST(delivery_id AS VARCHAR) AS doc_id, key AS source_key, delivery_id, l
 FROM raw_objects WHERE suffix(key, '.json')
 """
 
-_CHECKED_DOCUMENTS_SQL = _checked_documents_sql(_CURRENT_DOCUMENTS)
+_CHECKED_DOCUMENTS_SQL = checked_documents_sql(_CURRENT_DOCUMENTS)
 
 # Reference SQL: strict-parse verdict, base and size of every current document.
 READ_DOCUMENTS_SQL = _CHECKED_DOCUMENTS_SQL + """
@@ -108,7 +108,7 @@ FROM flat GROUP BY ALL HAVING count(DISTINCT source_key) >= 2
 
 
 # Reference SQL: per key, the rows of its newest accepted delivery.
-REPLACE_BY_SOURCE_SQL = _checked_documents_sql(_ALL_DELIVERIES) + """,
+REPLACE_BY_SOURCE_SQL = checked_documents_sql(_ALL_DELIVERIES) + """,
 winner AS (SELECT source_key, arg_max(doc_id, (landed_at, delivery_id)) AS doc_id
            FROM checked WHERE reason IS NULL GROUP BY source_key)
 SELECT f.source_key, f.base_currency, f.target_currency, f.rate, f.date
