@@ -32,13 +32,15 @@ def _array_wrapped(text: Column, element_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element_type}>", _opts())
 
 
-def syntax_ok(text: Column) -> Column:
-    """True when ``text`` does not run past the end of its first JSON value with more values."""
-    wrapped = F.from_json(
-        F.concat(F.lit('{"d":'), text, F.lit("}")),
-        f"struct<{_BAD}: string>",
-        _opts(columnNameOfCorruptRecord=_BAD),
-    )
+def syntax_ok(text: Column, non_numeric_numbers: bool = True) -> Column:
+    """True when ``text`` does not run past the end of its first JSON value with more values.
+
+    With ``non_numeric_numbers=False``, an unquoted NaN or Infinity is a syntax error too.
+    """
+    options = _opts(columnNameOfCorruptRecord=_BAD)
+    if not non_numeric_numbers:
+        options["allowNonNumericNumbers"] = "false"
+    wrapped = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"struct<{_BAD}: string>", options)
     return wrapped[_BAD].isNull()
 
 
@@ -112,9 +114,17 @@ def distinct_key_count(m: Column) -> Column:
     return F.size(F.array_distinct(F.map_keys(m)))
 
 
-def parse_typed(text: Column, schema: str) -> Column:
-    """``from_json`` with the strict options; a field whose value does not convert is null."""
-    return F.from_json(text, schema, _opts())
+def parse_typed(text: Column, schema: str, non_numeric_numbers: bool = True) -> Column:
+    """``from_json`` with the strict options; a field whose value does not convert is null.
+
+    Spark reads the strings "NaN" and "Infinity" as doubles when non-numeric
+    numbers are allowed; with ``non_numeric_numbers=False`` they fail to convert
+    (and an unquoted NaN is a syntax error).
+    """
+    options = _opts()
+    if not non_numeric_numbers:
+        options["allowNonNumericNumbers"] = "false"
+    return F.from_json(text, schema, options)
 
 
 _NON_STRING_START = r"^(-?[0-9]|true$|false$|\{|\[)"

@@ -69,12 +69,28 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         F.when(failed, J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"]).alias("_days_as_objects"),
     )
     days_as_objects = F.col("_days_as_objects")
+    # A rate written as the string "NaN" or "Infinity" converts like the number; the
+    # stricter parse tells them apart, only for documents whose final rates hold such
+    # a value and whose text has no unquoted one.
+    special = F.exists(
+        F.map_values(F.col("_deduped")),
+        lambda d: F.exists(
+            F.map_values(J.dedupe_map(d)),
+            lambda r: F.isnan(r) | (r == F.lit(float("inf"))) | (r == F.lit(float("-inf"))),
+        ),
+    )
+    quoted_special = (
+        has & typed.isNotNull() & F.coalesce(special, F.lit(False))
+        & J.syntax_ok(text, non_numeric_numbers=False)
+        & J.parse_typed(text, RATES_TYPED, non_numeric_numbers=False)["rates"].isNull()
+    )
     reason = (
         F.when(~F.col("_one_object"), F.lit(NOT_ONE_OBJECT))
         .when(failed & F.col("_as_object").isNull(), F.lit(RATES_NOT_OBJECT))
         .when(has & typed.isNotNull() & _has_null_day(F.col("_deduped")), F.lit(DAY_NOT_OBJECT))
         .when(failed & (days_as_objects.isNull() | _has_null_day(J.dedupe_map(days_as_objects))), F.lit(DAY_NOT_OBJECT))
         .when(failed, F.lit(RATE_NOT_NUMBER))
+        .when(quoted_special, F.lit(RATE_NOT_NUMBER))
     )
     stage4 = stage3.select("*", reason.alias("reason"))
     accepted = F.col("reason").isNull()

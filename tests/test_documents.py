@@ -55,6 +55,11 @@ CASES = [
     ('{"base": "E", "rates": {"d": {"USD": "1.1"}}}', "rate_not_number"),
     ('{"base": "E", "rates": {"d": {"USD": true}}}', "rate_not_number"),
     ('{"base": "E", "rates": {"d": {"USD": {"x": 1}}}}', "rate_not_number"),
+    ('{"base": "E", "rates": {"d": {"USD": "NaN"}}}', "rate_not_number"),
+    ('{"base": "E", "rates": {"d": {"USD": "-Infinity", "X": 1}}}', "rate_not_number"),
+    ('{"base": "E", "rates": {"d": {"USD": Infinity, "X": -Infinity}}}', None),
+    ('{"base": "E", "note": "NaN", "rates": {"d": {"USD": NaN}}}', None),
+    ('{"base": "E", "rates": {"d": {"USD": "NaN", "USD": 1.5}}}', None),
 ]
 
 
