@@ -86,11 +86,11 @@ def _max_period(rules: DataFrame) -> int:
 
 def run_period_sums(
     spark: SparkSession, points: DataFrame, rules: DataFrame, sink_dir: str, checkpoint_dir: str,
-    lateness_s: int = 600,
+    lateness_s: int = 600, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain per-rule period sums of the metric stream."""
     updates = period_sums_stream(points, rules, lateness_s, _max_period(rules))
-    return start_upsert(updates, sink_dir, checkpoint_dir)
+    return start_upsert(updates, sink_dir, checkpoint_dir, state_partitions=state_partitions)
 
 
 def current_period_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def affected_states(updated: DataFrame, sums: DataFrame, rules: DataFrame) -> Da
 
 def run_alarms(
     spark: SparkSession, points: DataFrame, rules: DataFrame, sums_dir: str, alarms_dir: str, checkpoint_dir: str,
-    lateness_s: int = 600,
+    lateness_s: int = 600, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Evaluate alarm rules continuously: after each batch of sums, re-evaluate the affected periods.
 
@@ -146,7 +146,7 @@ def run_alarms(
         write_epoch(states, epoch_id, alarms_dir)
 
     updates = period_sums_stream(points, rules, lateness_s, _max_period(rules))
-    return start_upsert(updates, sums_dir, checkpoint_dir, after_batch=evaluate)
+    return start_upsert(updates, sums_dir, checkpoint_dir, after_batch=evaluate, state_partitions=state_partitions)
 
 
 def current_alarms(spark: SparkSession, alarms_dir: str) -> DataFrame:
@@ -156,10 +156,13 @@ def current_alarms(spark: SparkSession, alarms_dir: str) -> DataFrame:
 
 
 def run_unauthorized_calls(
-    spark: SparkSession, audit: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_s: int = 3600
+    spark: SparkSession, audit: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_s: int = 3600,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count unauthorized API calls per five-minute period continuously."""
-    return start_upsert(unauthorized_calls_stream(audit, lateness_s), sink_dir, checkpoint_dir)
+    return start_upsert(
+        unauthorized_calls_stream(audit, lateness_s), sink_dir, checkpoint_dir, state_partitions=state_partitions
+    )
 
 
 def current_unauthorized_calls(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -167,10 +170,13 @@ def current_unauthorized_calls(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def run_stage_failures(
-    spark: SparkSession, stage_runs: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_s: int = 600
+    spark: SparkSession, stage_runs: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_s: int = 600,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count stage failures and throttles per minute continuously."""
-    return start_upsert(stage_failures_stream(stage_runs, lateness_s), sink_dir, checkpoint_dir)
+    return start_upsert(
+        stage_failures_stream(stage_runs, lateness_s), sink_dir, checkpoint_dir, state_partitions=state_partitions
+    )
 
 
 def current_stage_failures(spark: SparkSession, sink_dir: str) -> DataFrame:

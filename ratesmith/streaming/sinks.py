@@ -48,17 +48,40 @@ def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], in
     return int(latest_epoch)
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a streaming query whose state is split into ``state_partitions`` partitions.
+
+    A stateful query fixes its state partitioning from the shuffle-partition
+    setting when it first starts (a restart keeps the checkpoint's value), and
+    adaptive execution does not resize it; the setting is applied for the start
+    only and the session's own value is restored.
+    """
+    if not state_partitions:
+        return writer.start()
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
 def start_upsert(
     updates: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run an update-mode streaming aggregation into an upsert sink.
 
     ``after_batch`` runs after each batch is stored, for work that reads the
-    sink (such as re-evaluating alarms).
+    sink (such as re-evaluating alarms). ``state_partitions`` sizes the state of
+    a new query (default: the session's shuffle-partition setting).
     """
 
     def store(batch: DataFrame, epoch_id: int) -> None:
@@ -68,7 +91,7 @@ def start_upsert(
 
     writer = updates.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, updates.sparkSession, state_partitions)
 
 
 def start_append(
