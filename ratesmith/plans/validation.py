@@ -102,7 +102,8 @@ FROM v WHERE accepted
 # Reference SQL: stored result rows of known runs with their run date.
 SAVE_QUERY_RESULT_SQL = """
 SELECT DISTINCT ON (q.query_execution_id, q.row_index)
-       q.query_execution_id, CAST(coalesce(r.completed_at, r.submitted_at) AS DATE) AS run_date, q.row_index, q.cells
+       q.query_execution_id, CAST(timezone('UTC', coalesce(r.completed_at, r.submitted_at)) AS DATE) AS run_date,
+       q.row_index, q.cells
 FROM query_results q JOIN query_runs r ON r.query_execution_id = q.query_execution_id
 """
 
