@@ -11,6 +11,7 @@ import brute
 from conftest import data_dir
 from ratesmith.operators import validation as V
 from ratesmith.plans import validation as VP
+from ratesmith.sinks import results as S
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -108,3 +109,20 @@ def test_save_query_result_round_trip(spark):
         dates[r.query_execution_id] = ts.tz_convert("UTC").date()
     for row in got:
         assert row.run_date == dates[row.query_execution_id]
+
+
+def test_run_date_does_not_depend_on_session_time_zone(spark):
+    tables = data_dir("odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        dated = {}
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            runs = spark.read.parquet(f"{tables}/query_runs.parquet")
+            results = spark.read.parquet(f"{tables}/query_results.parquet")
+            dated[zone] = sorted((r.query_execution_id, str(r.run_date)) for r in
+                                 S.stored_results(results, runs).select("query_execution_id", "run_date")
+                                 .distinct().collect())
+        assert dated["UTC"] == dated["Asia/Tokyo"] == dated["America/Los_Angeles"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
