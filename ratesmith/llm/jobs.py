@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesmith.llm import fingerprints, jaccard, language, mixture, pieces, text, toxicity
-from ratesmith.session import table_path
+from ratesmith.llm import fingerprints, jaccard, language, mixture, neighbours, ordering, pieces, quality, text, token_files, toxicity
+from ratesmith.session import fresh_dir, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,31 @@ def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness."""
     return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others, by inner product."""
+    vectors = neighbours.usable(_table(spark, tables_dir, "embeddings"))
+    return neighbours.search(vectors, vectors.where("id % 20 = 0"), neighbours.fit_index(vectors))
+
+
+def write_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to compressed files, read them back and return what they hold.
+
+    Returns doc_id, start (tokens of all documents before it), n_tokens (with end id 2) and ids_crc32.
+    """
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = fresh_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), tokenizer_file, path, end_id=2)
+    found = token_files.checksums(spark.read.parquet(path))
+    found = ordering.with_total_before(found, [F.col("doc_id")], F.col("n_tokens"), "start")
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned without labels from agreeing rules.
+
+    Returns doc_id, score (0 to 1, higher is better) and quality (1 from one half).
+    """
+    documents = _table(spark, tables_dir, "documents")
+    return quality.score(documents, quality.fit_scorer(documents), keep=["doc_id"])
