@@ -98,7 +98,7 @@ def compare_with_edits(documents: DataFrame, id_column: str = "doc_id", text_col
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
+        for batch in text.slices(batches, 1):
             table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
             last = table.slice(table.num_rows - 1).to_batches()[0]
             contents, copies = table["text"].to_pylist(), table["copy"].to_numpy()

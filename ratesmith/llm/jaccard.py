@@ -38,9 +38,10 @@ def shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     Texts with fewer than ``width`` words have their whole sequence as one; those without words have none.
     """
     hashes, bounds = text.word_hashes(column)
-    grams = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    count = max(len(hashes) - width + 1, 0)
+    grams = np.zeros(count, np.uint64)
     for place in range(width):
-        grams = text.mixed(grams + hashes[place : len(hashes) - width + 1 + place])
+        grams = text.mixed(grams + hashes[place : place + count])
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if end - start >= width:
             yield np.unique(grams[start : end - width + 1])
@@ -59,7 +60,7 @@ def _common(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             found = [np.zeros(0, np.uint64), *shingles(batch.column(0), width)]
             known, counts = np.unique(np.concatenate(found), return_counts=True)
             columns = [pa.array(known[counts > 2].view(np.int64)), pa.array(counts[counts > 2])]
@@ -82,7 +83,7 @@ def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarr
     """Each document's set id, number of shingles, and the shingles whose lists are short for it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             ids, sizes, short = [], [], []
             for found in shingles(batch.column(0), width):
                 n = len(found)
@@ -126,6 +127,50 @@ def _side(lists: DataFrame, name: str) -> DataFrame:
     return lists.select("shingle", "band", *(F.col(c).alias(f"{name}_{c}") for c in lists.columns if c not in ("shingle", "band")))
 
 
+def _marks(frame: DataFrame, column: str) -> np.ndarray:
+    """A bit map of fixed size in which the values of a bigint column leave their marks."""
+    spot = F.pmod(column, F.lit(1 << _MAP_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod({column}, {1 << _MAP_BITS}) % 64 as int))")
+    marks = np.zeros(1 << (_MAP_BITS - 6), np.int64)
+    for word, value in frame.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(bit)).collect():
+        marks[word] = value
+    return marks
+
+
+def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values may be among those marked; none that is gets lost."""
+    spots = values & ((1 << _MAP_BITS) - 1)
+    return marks[spots >> 6] >> (spots & 63) & 1 == 1
+
+
+def _members(once: DataFrame, marks: np.ndarray) -> DataFrame:
+    """The members of all lists that are marked, with their place among the set's short lists."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.diff(batch.column(2).offsets.to_numpy())
+            shingle = batch.column(2).flatten().to_numpy()
+            place = np.arange(len(shingle)) - np.repeat(np.cumsum(counts) - counts, counts)
+            kept = np.flatnonzero(_marked(marks, shingle))
+            rows = np.repeat(np.arange(batch.num_rows), counts)[kept]
+            columns = [x.take(pa.array(rows)) for x in batch.columns[:2]]
+            columns += [pa.array(place[kept]), pa.array(shingle[kept])]
+            yield pa.RecordBatch.from_arrays(columns, names=["set", "size", "place", "shingle"])
+
+    return once.select("set", "size", "short").mapInArrow(unfold, "set bigint, size bigint, place bigint, shingle bigint")
+
+
+def _packed(found: np.ndarray) -> bytes:
+    """Ascending hashes by their five leading bytes, enough to tell the shingles of two sets apart."""
+    return np.ascontiguousarray(found.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    found = np.zeros((len(data) // 5, 8), np.uint8)
+    found[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return found.view(">u8").ravel().astype(np.uint64)
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that share enough shingles, found by probing one set for the other's.
 
@@ -133,39 +178,32 @@ def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
     fixed size turns most others away where the texts are read.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    place = F.pmod("set", F.lit(1 << _MAP_BITS))
-    bits = nodes.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(set, {1 << _MAP_BITS}) % 64 as int))")).alias("bits")
-    )
-    marked = np.zeros(1 << (_MAP_BITS - 6), np.int64)
-    for word, value in bits.collect():
-        marked[word] = value
+    marks = _marks(nodes, "set")
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             made = {}
             for found in shingles(batch.column(0), width):
-                key = _digest(found)
-                spot = key % (1 << _MAP_BITS)
-                if len(found) and int(marked[spot >> 6]) >> (spot & 63) & 1:
-                    made[key] = found.view(np.int64)
-            columns = [pa.array(list(made), pa.int64()), pa.array(list(made.values()), pa.list_(pa.int64()))]
+                if len(found):
+                    key = _digest(found)
+                    if key not in made and _marked(marks, np.int64(key)):
+                        made[key] = _packed(found)
+            columns = [pa.array(list(made), pa.int64()), pa.array(list(made.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["set", "shingles"])
 
-    sets = documents.mapInArrow(remake, "set bigint, shingles array<bigint>").join(nodes, "set", "left_semi")
-    sets = text.stored(sets.groupBy("set").agg(F.first("shingles").alias("shingles")), "compared-sets")
+    sets = documents.mapInArrow(remake, "set bigint, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for k, (one, other) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                one, other = (x.values.to_numpy().view(np.uint64) for x in (one, other))
+                one, other = _unpacked(one.as_py()), _unpacked(other.as_py())
                 needed = -(-percent * (len(one) + len(other)) // (100 + percent))
                 keep[k] = min(len(one), len(other)) >= needed and len(_lookup(other, one)[0]) >= needed
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    both = pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("one")), "a")
-    both = both.join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("other")), "b")
+    both = pairs.join(sets.withColumnsRenamed({"set": "a", "shingles": "one"}), "a")
+    both = both.join(sets.withColumnsRenamed({"set": "b", "shingles": "other"}), "b")
     return text.stored(both.select("a", "b", "one", "other").mapInArrow(probe, "a bigint, b bigint"), "similar-sets")
 
 
@@ -185,8 +223,9 @@ def similar_groups(
     # One row for each different set and short list, kept only where a list has several sets.
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 * 0.999))
     once = sets.where("size > 0").groupBy("set").agg(F.first("size").alias("size"), F.first("short").alias("short"))
-    lists = once.select("set", "size", band.alias("band"), F.posexplode("short").alias("place", "shingle"))
-    shared = text.stored(lists.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "lists")
+    counted = once.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    shared = text.stored(counted.where("n > 1").select("shingle"), "lists")
+    lists = _members(once, _marks(shared, "shingle")).withColumn("band", band)
     lists = text.stored(lists.join(shared, "shingle"), "list-members")
 
     # First each member of a list with the smallest one of about its size.

@@ -95,7 +95,7 @@ def fit_profiles(
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             vectors = text_vectors(batch.column(0))
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             langs, which = np.unique(batch.column(1).to_pylist(), return_inverse=True)

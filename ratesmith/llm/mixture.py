@@ -65,7 +65,7 @@ def mixture_plan(measured: DataFrame, share: float, max_epochs: float, pattern:
     sources = stored(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     total = (sources.agg(F.sum("source_size")).first()[0] or 0) * share
     planned = targets(stored(repeating_weights(sources), "weights"), total, max_epochs)
-    whole = F.floor(F.col("target") / F.col("source_size") + 1e-9)
+    whole = F.floor(F.try_divide("target", "source_size") + 1e-9)
     planned = planned.withColumn("whole", F.coalesce(whole, F.lit(0)))
     planned = stored(planned.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
 

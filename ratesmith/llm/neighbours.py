@@ -67,11 +67,13 @@ def fit_index(vectors: DataFrame, neighbours: int = 20, recall: float = 0.96, ma
     """Learn centroids and the visited share from at most ``max_vectors`` vectors, chosen by hash.
 
     ``vectors`` comes from ``usable``. The share is the smallest that would find
-    ``recall`` of the sample's true neighbours. Without vectors there is no index.
+    ``recall`` of the sample's true neighbours. Only vectors of the commonest length
+    are indexed. Without vectors there is no index.
     """
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(max_vectors).select("vector").toArrow()
-    if not rows.num_rows:
+    length = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if not length:
         return None
+    rows = vectors.where(F.size("vector") == length[0]).orderBy(F.xxhash64("id"), "id").limit(max_vectors).select("vector").toArrow()
     points = _matrix(rows["vector"])
     half = points.shape[1] // 2
     first, second = _centroids(points[:, :half], CENTROIDS), _centroids(points[:, half:], CENTROIDS)

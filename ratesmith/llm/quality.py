@@ -1,7 +1,8 @@
 """Document quality without labels: rules vote, their accuracies are estimated, a linear scorer learns.
 
 Each rule looks at one trait of a text and votes for good or bad, or abstains.
-Expectation-maximisation finds how accurate each rule is from where they agree.
+Expectation-maximisation finds how accurate each rule is from where they agree,
+starting from the expectation that most texts are good.
 The resulting probability of being good is the label from which a linear scorer
 over hashed character patterns and repeated words learns, so that it also judges
 texts on which the rules abstain or disagree.
@@ -78,17 +79,24 @@ def votes(values: np.ndarray) -> np.ndarray:
     return np.where(values >= high, 0, np.where(values < low, 1, -1))
 
 
+#: How a rule is expected to abstain, vote bad and vote good on bad and on good texts, before any are seen.
+_EXPECTED = np.array([[0.05, 0.2, 0.75], [0.098, 0.002, 0.9]]).T[:, :, None]
+
+
 def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Estimate, from how often each pattern of votes occurs, how the rules vote on good and bad texts.
 
     Returns each vote's probability by rule and class, the classes' shares and each
-    pattern's probability of being good. Class 1 starts out as the texts without a bad vote.
+    pattern's probability of being good. Class 1 starts out as the texts without a
+    bad vote. Expectations count as much as half of the texts; without them, traits
+    that never occur together would not be recognised as the same thing.
     """
     good = np.where((patterns == 0).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         belief = np.stack([1 - good, good]) * counts
         share = (belief.sum(axis=1) + 1) / (belief.sum() + 2)
-        chance = np.stack([(belief[:, :, None] * (patterns == vote)).sum(axis=1) + 0.5 for vote in (-1, 0, 1)])
+        chance = np.stack([(belief[:, :, None] * (patterns == vote)).sum(axis=1) for vote in (-1, 0, 1)])
+        chance += _EXPECTED * (1 + counts.sum() / 2)
         chance /= chance.sum(axis=0)
         chosen = np.stack([np.take_along_axis(np.log(chance[:, k]), patterns + 1, axis=0).sum(axis=1) for k in (0, 1)])
         logs = chosen + np.log(share)[:, None]
@@ -122,7 +130,7 @@ def fit_scorer(documents: DataFrame, text_column: str = "text", max_documents: i
     texts = documents.select(F.col(text_column).alias("text")).where("text is not null")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             values = traits(batch.column(0))
             found = votes(values[~np.isnan(values[:, 0])])
             known, counts = np.unique(found, axis=0, return_counts=True)
@@ -137,7 +145,7 @@ def fit_scorer(documents: DataFrame, text_column: str = "text", max_documents: i
     good = dict(zip(map(tuple, patterns.tolist()), accuracies(patterns, np.array([row[1] for row in counted]))[2], strict=True))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             values = traits(batch.column(0))
             at = np.flatnonzero(~np.isnan(values[:, 0]))
             labels = [good[tuple(x)] for x in votes(values[at]).tolist()]

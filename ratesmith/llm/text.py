@@ -90,6 +90,17 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         row, at = (row + 1, stop) if stop == end else (row, stop)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that a text column has at most ``limit`` bytes in each, or one row."""
+    for batch in batches:
+        offsets = buffers(batch.column(column))[1]
+        row, n = 0, batch.num_rows
+        while row < n:
+            last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 @functools.lru_cache(maxsize=1)
 def _power_table(size: int) -> np.ndarray:
     steps = np.full(size, _BASE)
@@ -175,12 +186,13 @@ def with_columns(
     kept = [f for f in frame.schema if f.name.lower() not in new and (keep is None or f.name in keep)]
     names = [field.name for field in kept]
     source = frame.select(*names, *([] if text_column in names else [text_column]))
+    place, is_text = source.columns.index(text_column), source.schema[text_column].dataType == T.StringType()
     schema = T.StructType([*kept, *added])
     kinds = [to_arrow_type(field.dataType) for field in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column(batch.schema.get_field_index(text_column)))
+        for batch in slices(batches, place) if is_text else batches:
+            made = compute(batch.column(place))
             columns = [batch.column(batch.schema.get_field_index(name)) for name in names]
             columns += [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from ratesmith.llm import text
+
 BLOCK = 4096
 #: Ids must be smaller than this.
 IDS = 1 << 17
 _ROW_TOKENS = 64 * BLOCK
-_LANES = 2048
+_LANES = 1024
 _BITS = np.uint64(24)
 _TOTAL = 1 << 24
 _WIDEST = 0.85 * _TOTAL
@@ -280,7 +282,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = token_coder(tokenizer_file)
-        for batch in batches:
+        for batch in text.slices(batches, 1, 1 << 24):
             texts, encoded = [x or "" for x in batch.column(1).to_pylist()], []
             for k in range(0, len(texts), 256):
                 encoded += [np.append(x, np.uint32(end_id)) for x in coder.encode(texts[k : k + 256])]

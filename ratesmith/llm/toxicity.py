@@ -194,7 +194,7 @@ def _cues(sample: DataFrame, sizes: dict[int, int], most: int = 20_000) -> np.nd
     """Hashes of features in at least 2% of toxic texts and 20 times commoner there, at most ``most``."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             toxic = np.asarray(batch.column(1))
             for piece in text.pieces(batch.column(0)):
                 words, kinds = _features(piece)
@@ -224,7 +224,7 @@ def _windows(sample: DataFrame, features: np.ndarray, most: int = 8_000) -> list
     kinds_n, width = 1 + len(PREFIXES), 2 * _CONTEXT + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             toxic = np.asarray(batch.column(1))
             for piece in text.pieces(batch.column(0)):
                 words, kinds = _features(piece)
@@ -296,7 +296,7 @@ def _curve(sample: DataFrame, tagger: Tagger) -> tuple[float, float]:
     """Slope and middle of the logistic curve from a text's evidence to its label."""
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text.slices(batches):
             columns = [pa.array(_evidence(batch.column(0), tagger)), batch.column(1)]
             yield pa.RecordBatch.from_arrays(columns, names=["evidence", "toxic"])
 

@@ -1,0 +1,28 @@
+"""Small tables that the tests of the corpus operators build."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, score string, size string, `set` string"
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture
+def odd_documents(spark):
+    """Null, empty, tiny, repeated and very long texts, with columns named like the operators' own."""
+    long_text = " ".join(f"word{k % 977} and line{k % 31}" for k in range(60_000))
+    texts = [None, "", " \t\n ", "a", "a", "The cat sat on the mat.", "... !!! 123", "Été à la plage", long_text, None]
+    rows = [(k, x, "en" if k % 2 else None, "s" if k % 3 else None, "old", "old", "old") for k, x in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[5], (None, "no id", None, None, None, None, None)], SCHEMA)
+
+
+@pytest.fixture
+def no_documents(spark):
+    return spark.createDataFrame([], SCHEMA)
