@@ -25,7 +25,7 @@ from ratesmith.llm import text
 SPACE = "▁"
 #: Piece types of the model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 
 class PieceCoder:

@@ -83,6 +83,10 @@ def votes(values: np.ndarray) -> np.ndarray:
 _EXPECTED = np.array([[0.05, 0.2, 0.75], [0.098, 0.002, 0.9]]).T[:, :, None]
 
 
+#: Rules are taken to call at most this share of good texts bad.
+_MISTAKES = 0.01
+
+
 def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Estimate, from how often each pattern of votes occurs, how the rules vote on good and bad texts.
 
@@ -98,6 +102,7 @@ def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> t
         chance = np.stack([(belief[:, :, None] * (patterns == vote)).sum(axis=1) for vote in (-1, 0, 1)])
         chance += _EXPECTED * (1 + counts.sum() / 2)
         chance /= chance.sum(axis=0)
+        chance[1, 1] = np.minimum(chance[1, 1], _MISTAKES)
         chosen = np.stack([np.take_along_axis(np.log(chance[:, k]), patterns + 1, axis=0).sum(axis=1) for k in (0, 1)])
         logs = chosen + np.log(share)[:, None]
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))

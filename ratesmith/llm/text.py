@@ -90,7 +90,7 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         row, at = (row + 1, stop) if stop == end else (row, stop)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a text column has at most ``limit`` bytes in each, or one row."""
     for batch in batches:
         offsets = buffers(batch.column(column))[1]
@@ -99,6 +99,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 <<
             last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
             yield batch.slice(row, last - row)
             row = last
+        # Freed buffers go back to the system, as Spark keeps its Python processes.
+        pa.default_memory_pool().release_unused()
 
 
 @functools.lru_cache(maxsize=1)

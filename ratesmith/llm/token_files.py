@@ -37,7 +37,7 @@ _TOTAL = 1 << 24
 _WIDEST = 0.85 * _TOTAL
 _SEEN = 16
 _SLOTS = 1 << 11
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 #: White space that takes more care than single blanks and line ends.
 _UNEVEN = re.compile(r"\s\s|[^\S \n]|\0")
 _U16, _U32, _U48 = np.uint64(16), np.uint64(32), np.uint64(48)
