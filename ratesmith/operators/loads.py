@@ -36,7 +36,7 @@ def parsed_current_documents(raw: DataFrame) -> DataFrame:
 
 def unit_rows(parsed: DataFrame) -> DataFrame:
     """Rows to write for accepted documents: their entries, or one tombstone if none."""
-    return D.flatten_with_tombstones(parsed)
+    return D.flatten_with_tombstones(parsed, keep=("source_key", "landed_at", "delivery_id"))
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
@@ -69,9 +69,9 @@ def newest_accepted(checked: DataFrame) -> DataFrame:
         checked.filter(F.col("accepted"))
         .groupBy("source_key")
         .agg(
-            F.max_by(F.struct("delivery_id", "base", "_rates"), F.struct("landed_at", "delivery_id")).alias("w")
+            F.max_by(F.struct("landed_at", "delivery_id", "base", "_rates"), F.struct("landed_at", "delivery_id")).alias("w")
         )
-        .select("source_key", F.lit(True).alias("accepted"), "w.base", "w._rates")
+        .select("source_key", F.lit(True).alias("accepted"), "w.landed_at", "w.delivery_id", "w.base", "w._rates")
     )
     return unit_rows(winners)
 

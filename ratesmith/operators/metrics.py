@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.functions.json import parse_typed, syntax_ok
+from ratesmith.functions.json import is_one_json_value, parse_typed
 from ratesmith.functions.time import period_index, period_start
 
 # Error codes that count as an unauthorized call: a prefix and an exact code.
@@ -31,7 +31,7 @@ def is_unauthorized(message) -> "F.Column":
     """
     code = parse_typed(message, "struct<errorCode: string>")["errorCode"]
     matched = code.startswith(DENIED_PREFIX) | (code == UNAUTHORIZED_CODE)
-    return F.when(F.coalesce(matched, F.lit(False)), syntax_ok(message)).otherwise(F.lit(False))
+    return F.when(F.coalesce(matched, F.lit(False)), is_one_json_value(message)).otherwise(F.lit(False))
 
 
 def unauthorized_call_metrics(audit: DataFrame) -> DataFrame:

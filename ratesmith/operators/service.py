@@ -12,6 +12,7 @@ anything reads them again (:func:`record_replies`).
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import time
 from collections.abc import Callable, Iterator
 
@@ -24,9 +25,20 @@ REPLY_SCHEMA = (
     "reply_id bigint, request_id bigint, fetched_at timestamp, status_code int, elapsed_ms int, body string"
 )
 
+#: Replies held in memory at once.
+_GROUP = 64
+
 Transport = Callable[[str, float], tuple[int, str]]
 
 
+def _text(body: bytes) -> str:
+    """The reply's text; empty, and so no JSON, if it is not valid UTF-8."""
+    try:
+        return body.decode("utf-8")
+    except UnicodeDecodeError:
+        return ""
+
+
 def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
     """GET ``url`` with the standard library; an HTTP error status still returns its body."""
     import urllib.error
@@ -34,9 +46,9 @@ def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
 
     try:
         with urllib.request.urlopen(url, timeout=timeout_s) as reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
+            return reply.status, _text(reply.read())
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        return err.code, _text(err.read())
     except urllib.error.URLError as err:
         if isinstance(err.reason, TimeoutError):
             raise TimeoutError(str(err)) from err
@@ -45,7 +57,8 @@ def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
 
 def _caller(transport: Transport, timeout_s: float):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        groups = (batch[k : k + _GROUP] for batch in batches for k in range(0, len(batch), _GROUP))
+        for batch in groups:
             rows = []
             for request_id, url in zip(batch["request_id"], batch["url"]):
                 fetched_at = _dt.datetime.now(_dt.timezone.utc)
@@ -55,8 +68,8 @@ def _caller(transport: Transport, timeout_s: float):
                 except TimeoutError:
                     status, body = None, None
                     elapsed = int(timeout_s * 1000) + 1
-                except OSError:
-                    continue  # no reply at all
+                except (OSError, ValueError, http.client.HTTPException):
+                    continue  # no reply at all, or no valid URL to call
                 else:
                     elapsed = int((time.monotonic() - started) * 1000)
                 if status is None:

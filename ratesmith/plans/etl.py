@@ -132,7 +132,7 @@ def run_etl_job(
         record(stage, "SUCCEEDED")
         record("execution", "SUCCEEDED")
     except Exception as exc:
-        record(stage, "FAILED", str(exc)[:1000])
+        record(stage, "FAILED", str(exc))
         record("execution", "FAILED", f"{stage} failed")
         raise
     finally:

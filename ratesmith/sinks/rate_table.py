@@ -1,18 +1,19 @@
-"""The rate table on storage: one replaceable unit per source document.
-
-Rows are written partitioned by the full ``source_key`` with dynamic partition
-overwrite, so loading a source replaces exactly its own unit and leaves every
-other source alone, and loading the same source again changes nothing. A
-source whose new load has no rows still has to lose its old rows; it is written
-as one *tombstone* row whose ``date`` is null (real rows always carry a date,
-since JSON object keys are never null). Every reader drops tombstones.
-
-Each document is one row before flattening, so all rows of a unit come from one
-task and the write needs no shuffle: every unit is one file.
+"""The rate table on storage: loads of source documents, of which the newest counts.
+
+Each load appends its rows, so the number of files follows the amount of data and
+not the number of documents. Every row names its source document, when that
+delivery landed and which load wrote it. Readers take, for each source, the rows
+of its newest delivery, so an older one that arrives late changes nothing, and a
+delivery loaded again counts once. A source whose newest delivery has no rates is
+one row without a date, which readers leave out. ``compact_rate_table`` writes
+what counts to a new folder.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from ratesmith.operators.raw_zone import check_format
 
 UNIT_COLUMN = "source_key"
 DATA_SCHEMA = "base_currency string, target_currency string, rate double, date string"
-STORED_SCHEMA = f"{DATA_SCHEMA}, {UNIT_COLUMN} string"
+STORED_SCHEMA = f"{DATA_SCHEMA}, {UNIT_COLUMN} string, landed_us bigint, delivery_id bigint, load_id string"
+_VERSION = "struct(landed_us, delivery_id, load_id)"
 
 # CSV dialect: header, commas, '"' quoting with '"' doubled inside, spaces kept,
 # null as an empty field and the empty string as "".
@@ -35,8 +37,7 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 # On read an unquoted empty field is null and a quoted one is the empty string.
-# The null marker is a private-use character that the parser never produces
-# for an unquoted empty field any other way.
+# The null marker, written as in SQL, is half a surrogate pair, which no UTF-8 text can hold.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -46,40 +47,66 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "FAILFAST",
-    "nullValue": "\ue000",
+    "nullValue": "\\uD800",
     "emptyValue": "",
 }
 
 
 def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``units`` (source_key + the four rate columns) replacing each unit present.
+    """Append ``units``: the four rate columns with source_key, landed_at and delivery_id.
 
+    Without the last two, the latest load of a source counts.
     Parquet is Snappy-compressed. CSV follows :data:`CSV_WRITE_OPTIONS`.
     """
     fmt = check_format(fmt)
-    rows = units.select("base_currency", "target_currency", "rate", "date", UNIT_COLUMN)
-    writer = (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(UNIT_COLUMN)
+    load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    for name, kind in (("landed_at", "timestamp"), ("delivery_id", "bigint")):
+        if name not in units.columns:
+            units = units.withColumn(name, F.lit(None).cast(kind))
+    landed = F.unix_micros("landed_at").alias("landed_us")
+    rows = units.select(
+        "base_currency", "target_currency", "rate", "date", UNIT_COLUMN, landed, "delivery_id", F.lit(load_id).alias("load_id")
     )
+    writer = rows.write.mode("append")
     if fmt == "parquet":
         writer.option("compression", "snappy").parquet(path)
     else:
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
+    refresh_rate_table(units.sparkSession)
+
+
+def _current(source: str) -> str:
+    """SQL for the rows of each source's newest delivery in a table of loads."""
+    return (
+        f"SELECT r.* FROM {source} r JOIN (SELECT {UNIT_COLUMN}, max({_VERSION}) AS newest FROM {source} "
+        f"GROUP BY {UNIT_COLUMN}) n ON r.{UNIT_COLUMN} = n.{UNIT_COLUMN} "
+        "AND struct(r.landed_us, r.delivery_id, r.load_id) <=> n.newest WHERE r.date IS NOT NULL"
+    )
+
+
+def _csv_options() -> str:
+    return ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items())
 
 
 def read_rate_units(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the rate table back with ``source_key``; tombstones are dropped."""
-    fmt = check_format(fmt)
-    reader = spark.read.schema(STORED_SCHEMA)
-    if fmt == "parquet":
-        df = reader.parquet(path)
+    """The rate table with ``source_key``: the rows of each source's newest delivery."""
+    view = f"rate_loads_{uuid.uuid4().hex}"
+    if check_format(fmt) == "parquet":
+        spark.read.schema(STORED_SCHEMA).parquet(path).createTempView(view)
     else:
-        df = reader.options(**CSV_READ_OPTIONS).csv(path)
-    return df.filter(F.col("date").isNotNull()).select(
-        UNIT_COLUMN, "base_currency", "target_currency", "rate", "date"
-    )
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TEMPORARY VIEW {view} ({STORED_SCHEMA}) USING csv OPTIONS ({_csv_options()}, 'path' '{location}')")
+    current = spark.sql(_current(view)).select(UNIT_COLUMN, "base_currency", "target_currency", "rate", "date")
+    spark.catalog.dropTempView(view)
+    return current
+
+
+def compact_rate_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the rows of a Parquet table that count to ``new_path``, a new folder, as one load."""
+    rows = read_rate_units(spark, path)
+    newest = spark.read.schema(STORED_SCHEMA).parquet(path).groupBy(UNIT_COLUMN).agg(F.max(F.struct("landed_us", "delivery_id")).alias("v"))
+    newest = newest.select(UNIT_COLUMN, F.timestamp_micros("v.landed_us").alias("landed_at"), "v.delivery_id")
+    write_rate_units(newest.join(rows, UNIT_COLUMN, "left"), new_path)
 
 
 def register_rate_table(
@@ -89,8 +116,8 @@ def register_rate_table(
 
     Creates the database if absent. For Parquet the table is a view over the
     folder itself, so units written later show without registering again. For
-    CSV the view reads a catalog table carrying the CSV options; writers
-    refresh it with :func:`refresh_rate_table`.
+    CSV the view reads a catalog table carrying the CSV options. Writers refresh
+    it under its default name; for other names call :func:`refresh_rate_table`.
     """
     fmt = check_format(fmt)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -99,15 +126,14 @@ def register_rate_table(
         source = f"parquet.`{path}`"
     else:
         units = f"`{database}`.`{table}_units`"
-        options = ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items())
         spark.sql(f"DROP TABLE IF EXISTS {units}")
         spark.sql(
-            f"CREATE TABLE {units} ({STORED_SCHEMA}) USING csv OPTIONS ({options}) LOCATION '{location}'"
+            f"CREATE TABLE {units} ({STORED_SCHEMA}) USING csv OPTIONS ({_csv_options()}) LOCATION '{location}'"
         )
         source = units
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS "
-        f"SELECT base_currency, target_currency, rate, date FROM {source} WHERE date IS NOT NULL"
+        f"SELECT base_currency, target_currency, rate, date FROM ({_current(source)})"
     )
     return spark.table(f"`{database}`.`{table}`")
 
@@ -126,4 +152,4 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined deliveries, each once even if a rerun appended it again."""
-    return spark.read.parquet(path).dropDuplicates(["delivery_id"])
+    return spark.read.parquet(path).dropDuplicates(["source_key", "delivery_id", "landed_at"])

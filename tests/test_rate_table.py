@@ -119,3 +119,34 @@ def test_transform_job_leaves_table_in_catalog(spark, fmt):
     loaded = TP.transform_and_register(spark, tables, fmt, "fx_job", f"rates_{fmt}")
     through_catalog = spark.table(f"fx_job.rates_{fmt}")
     assert sorted(map(_key, through_catalog.collect())) == sorted(map(_key, loaded.drop("source_key").collect()))
+
+
+def test_only_a_newer_delivery_replaces_a_source(spark, tmp_dir):
+    schema = "source_key string, landed_at timestamp, delivery_id bigint, base_currency string, target_currency string, rate double, date string"
+    long_key = "folder/" * 40 + "rates.json"
+    at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+
+    def load(*rows):
+        T.write_rate_units(spark.createDataFrame(list(rows), schema), f"{tmp_dir}/rates")
+        found = T.read_rate_units(spark, f"{tmp_dir}/rates")
+        return sorted((r.source_key, r.rate) for r in found.collect())
+
+    new = (long_key, at[1], 7, "EUR", "USD", 1.5, "2026-01-01")
+    assert load(new, ("b", at[0], 1, "EUR", "USD", 3.0, "2026-01-01")) == [("b", 3.0), (long_key, 1.5)]
+    # Loaded again, and an older delivery that arrives late: nothing changes.
+    assert load(new) == load((long_key, at[0], 9, "EUR", "USD", 9.0, "2026-01-01")) == [("b", 3.0), (long_key, 1.5)]
+    # A newer delivery without rates clears its source.
+    assert load(("b", at[2], 2, None, None, None, None)) == [(long_key, 1.5)]
+    T.compact_rate_table(spark, f"{tmp_dir}/rates", f"{tmp_dir}/compact")
+    assert T.read_rate_units(spark, f"{tmp_dir}/compact").count() == 1
+
+
+def test_table_of_rejected_documents_is_empty_and_readable(spark, tmp_dir):
+    schema = "source_key string, base_currency string, target_currency string, rate double, date string"
+    for fmt in ("parquet", "csv"):
+        path = f"{tmp_dir}/{fmt}"
+        T.write_rate_units(spark.createDataFrame([], schema), path, fmt)
+        assert T.register_rate_table(spark, path, fmt, "fx", f"none_{fmt}").count() == 0
+        T.write_rate_units(spark.createDataFrame([("a", "EUR", "\ue000", 1.0, "d")], schema), path, fmt)
+        T.refresh_rate_table(spark, "fx", f"none_{fmt}")
+        assert [r.target_currency for r in spark.table(f"fx.none_{fmt}").collect()] == ["\ue000"]
