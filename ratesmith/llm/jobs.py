@@ -96,7 +96,7 @@ def write_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = fresh_dir(spark, "tokens")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), tokenizer_file, path, end_id=2)
-    found = token_files.checksums(spark.read.parquet(path))
+    found = text.stored(token_files.checksums(spark.read.parquet(path)), "token-sums")
     found = ordering.with_total_before(found, [F.col("doc_id")], F.col("n_tokens"), "start")
     return found.select("doc_id", "start", "n_tokens", "ids_crc32")
 
