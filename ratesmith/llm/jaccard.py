@@ -8,9 +8,12 @@ Spark's shuffle in place of a heap, and the long ones are only probed: a binary
 search tells whether the other set holds their shingles, until T is reached or out
 of reach.
 
-Members of a long list are first compared with one set that all others of the list
-share, then only across the groups that this leaves. So thousands of near copies
-cost about as many comparisons as there are copies, and no link is lost.
+Members of a long list are first compared with a few sets that are the same for the
+whole list, then only across the groups that this leaves. So thousands of near copies
+cost about as many comparisons as there are copies, and no link is lost. Before two
+sets meet, a parity sketch of each (256 bits, one flipped by every shingle) tells
+most pairs apart that differ in too many shingles: the sketches never differ in more
+bits than the sets differ in shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from ratesmith.llm.components import components
 #: Number of common shingles whose list lengths are known to all tasks; others count as rare.
 _COMMON = 100_000
 _MAP_BITS = 23
+_SKETCH_WORDS = 4
 
 
 def shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -79,12 +83,18 @@ def _digest(found: np.ndarray) -> int:
     return int(text.mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """A set's parity sketch: every shingle flips one of its bits."""
+    flips = np.bincount((found & np.uint64(64 * _SKETCH_WORDS - 1)).view(np.int64), minlength=64 * _SKETCH_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each document's set id, number of shingles, and the shingles whose lists are short for it."""
+    """Each document's set id, number of shingles, parity sketch, and the shingles whose lists are short for it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            ids, sizes, short = [], [], []
+            ids, sizes, sketches, short = [], [], [], []
             for found in shingles(batch.column(0), width):
                 n = len(found)
                 texts = np.zeros(n, np.int64)
@@ -95,11 +105,13 @@ def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarr
                 needed = -(-percent * n // 100)
                 ids.append(_digest(found) if n else None)
                 sizes.append(n)
+                sketches.append(_sketch(found))
                 short.append(found[np.argsort(texts, kind="stable")[: n - needed + 1 if n else 0]].view(np.int64))
             columns = [batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(short, pa.list_(pa.int64()))], names=schema.names)
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, short)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    made = T.StructType.fromDDL("set bigint, size bigint, short array<bigint>")
+    made = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, short array<bigint>")
     schema = T.StructType([documents.schema["id"], *made])
     return text.stored(documents.mapInArrow(describe, schema), "shingle-sets")
 
@@ -118,9 +130,11 @@ def _needed(a: str, b: str, percent: int) -> Column:
 
 
 def _possible(percent: int) -> Column:
-    """Whether sets x and y can share T shingles if those before this list's place are not shared."""
+    """Whether sets x and y can share T shingles, by their sketches and if those before this list's place are not shared."""
+    needed = _needed("x_size", "y_size", percent)
     rest = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
-    return rest >= _needed("x_size", "y_size", percent)
+    bits = [F.bit_count(F.col("x_sketch")[k].bitwiseXOR(F.col("y_sketch")[k])) for k in range(_SKETCH_WORDS)]
+    return (rest >= needed) & (sum(bits[1:], bits[0]) <= F.col("x_size") + F.col("y_size") - 2 * needed)
 
 
 def _side(lists: DataFrame, name: str) -> DataFrame:
@@ -148,16 +162,17 @@ def _members(once: DataFrame, marks: np.ndarray) -> DataFrame:
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.diff(batch.column(2).offsets.to_numpy())
-            shingle = batch.column(2).flatten().to_numpy()
+            counts = np.diff(batch.column(3).offsets.to_numpy())
+            shingle = batch.column(3).flatten().to_numpy()
             place = np.arange(len(shingle)) - np.repeat(np.cumsum(counts) - counts, counts)
             kept = np.flatnonzero(_marked(marks, shingle))
             rows = np.repeat(np.arange(batch.num_rows), counts)[kept]
-            columns = [x.take(pa.array(rows)) for x in batch.columns[:2]]
+            columns = [x.take(pa.array(rows)) for x in batch.columns[:3]]
             columns += [pa.array(place[kept]), pa.array(shingle[kept])]
-            yield pa.RecordBatch.from_arrays(columns, names=["set", "size", "place", "shingle"])
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return once.select("set", "size", "short").mapInArrow(unfold, "set bigint, size bigint, place bigint, shingle bigint")
+    schema = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, place bigint, shingle bigint")
+    return once.select("set", "size", "sketch", "short").mapInArrow(unfold, schema)
 
 
 def _packed(found: np.ndarray) -> bytes:
@@ -222,17 +237,19 @@ def similar_groups(
 
     # One row for each different set and short list, kept only where a list has several sets.
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 * 0.999))
-    once = sets.where("size > 0").groupBy("set").agg(F.first("size").alias("size"), F.first("short").alias("short"))
+    once = sets.where("size > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("size", "sketch", "short")))
     counted = once.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
     shared = text.stored(counted.where("n > 1").select("shingle"), "lists")
     lists = _members(once, _marks(shared, "shingle")).withColumn("band", band)
     lists = text.stored(lists.join(shared, "shingle"), "list-members")
 
-    # First each member of a list with the smallest one of about its size.
-    first = lists.groupBy("shingle", "band").agg(F.min(F.struct("set", "size", "place")).alias("first"))
-    first = first.select("shingle", "band", *(F.col(f"first.{c}").alias(f"x_{c}") for c in ("set", "size", "place")))
-    pairs = first.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") < F.col("y_set")) & _possible(percent))
-    pairs = text.stored(pairs.select(F.col("x_set").alias("a"), F.col("y_set").alias("b")).distinct(), "pairs")
+    # First each member of a list with the same few ones of about its size, which are the outermost in two orders.
+    member, mark = F.struct("set", "size", "place", "sketch"), F.xxhash64("set")
+    ends = F.array(F.min(member), F.max(member), F.min_by(member, mark), F.max_by(member, mark))
+    pivots = lists.groupBy("shingle", "band").agg(ends.alias("ends")).select("shingle", "band", F.explode(F.array_distinct("ends")).alias("end"))
+    pivots = _side(pivots.select("shingle", "band", "end.*"), "x")
+    pairs = pivots.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") != F.col("y_set")) & _possible(percent))
+    pairs = text.stored(pairs.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct(), "pairs")
     links = _similar(pairs, source.select("text"), width, percent)
     groups = text.stored(components(links), "groups")
 
