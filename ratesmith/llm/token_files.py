@@ -14,7 +14,6 @@ ids and numbers of tokens, and the coded blocks of their joined tokens.
 from __future__ import annotations
 
 import functools
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -37,9 +36,9 @@ _TOTAL = 1 << 24
 _WIDEST = 0.85 * _TOTAL
 _SEEN = 16
 _SLOTS = 1 << 11
-_REMEMBERED = 200_000
+_REMEMBERED = 1_500_000
 #: White space that takes more care than single blanks and line ends.
-_UNEVEN = re.compile(r"\s\s|[^\S \n]|\0")
+_UNEVEN = ["  ", " \n", "\n ", "\n\n", *(x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n")]
 _U16, _U32, _U48 = np.uint64(16), np.uint64(32), np.uint64(48)
 
 
@@ -227,38 +226,79 @@ def _decode(payloads: list[bytes], longest: int) -> np.ndarray:
 
 
 class TokenCoder:
-    """Ids of texts from a byte-level tokenizer file; each distinct word is encoded once and remembered."""
+    """Ids of texts from a byte-level tokenizer file; each distinct word is encoded once and remembered.
+
+    A word is looked up by a 64-bit hash of its bytes and of what stands before it:
+    nothing, a blank (part of the word's first token) or a line end (a token of its own).
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         [self.line_end] = self._ids("\n").tolist()
-        self.words: dict[str, bytes] = {}
+        self._forget()
 
     def _ids(self, content: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(content, add_special_tokens=False).ids, "<u4")
-
-    def _remember(self, new: list[str]) -> None:
-        """Encode words all at once, with line ends between them, and cut the ids there."""
-        ids = self._ids("\n".join(new))
-        ends = [*np.flatnonzero(ids == self.line_end).tolist(), len(ids)]
-        data = ids.tobytes()
-        self.words.update(zip(new, (data[4 * a : 4 * b] for a, b in zip([0, *(x + 1 for x in ends)], ends)), strict=True))
+        [found] = self.tokenizer.encode_batch_fast([content], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.starts = self.counts = np.zeros(0, np.int64)
+
+    def _remember(self, keys: np.ndarray, words: list[str], lines: np.ndarray) -> None:
+        """Encode words all at once, each after a line end, which counts for those marked in ``lines``."""
+        ids = self._ids("\n" + "\n".join(words))
+        ends = np.flatnonzero(ids == self.line_end)
+        starts = ends + ~lines
+        counts = np.append(ends[1:], len(ids)) - starts
+        keys = np.concatenate((self.keys, keys))
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.starts = np.concatenate((self.starts, starts + len(self.ids)))[order]
+        self.counts = np.concatenate((self.counts, counts))[order]
+        self.ids = np.concatenate((self.ids, ids))
+
+    def _missing(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.arange(len(keys))
+        return np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys)
+
+    def _apart(self, content: str) -> bool:
+        """Whether blanks and line ends come one at a time between words, so that no token reaches over a word's start."""
+        return not (
+            content[-1:] in (" ", "\n")
+            or any(x in content for x in _UNEVEN)
+            or any(x in content for x in self.special)
+        )
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
-        # Where blanks and line ends come one at a time, no token reaches over the start of a word.
-        apart = [not (_UNEVEN.search(x) or any(s in x for s in self.special)) for x in texts]
-        split = [x.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if ok else [] for x, ok in zip(texts, apart, strict=True)]
-        if len(self.words) > _REMEMBERED:
-            self.words.clear()
-        self.words |= {"": b"", "\n": np.array([self.line_end], "<u4").tobytes()}
-        new = set().union(*split).difference(self.words)
-        if new:
-            self._remember(list(new))
-        known = self.words.__getitem__
-        joined = [b"".join(map(known, x)) if x else self._ids(text).tobytes() for x, text in zip(split, texts, strict=True)]
-        return [np.frombuffer(x, "<u4") for x in joined]
+        apart = [self._apart(x) for x in texts]
+        found = [[] if ok else [self._ids(x)] for x, ok in zip(texts, apart, strict=True)]
+        for piece in text.pieces(pa.array([x if ok else "" for x, ok in zip(texts, apart, strict=True)], pa.string())):
+            words = text.words(piece, cased=True)
+            if not len(words.rows):
+                continue
+            before = np.where(np.isin(words.starts, piece.bounds), 0, piece.data[words.starts - 1])
+            keys = text.mixed(words.hashes + before.astype(np.uint64))
+            if len(self.keys) > _REMEMBERED:
+                self._forget()
+            missing = self._missing(keys)
+            if len(missing):
+                new, first = np.unique(keys[missing], return_index=True)
+                at = missing[first]
+                starts = words.starts[at] - (before[at] == 0x20)
+                contents = [piece.data[x:y].tobytes().decode() for x, y in zip(starts.tolist(), words.ends[at].tolist(), strict=True)]
+                self._remember(new, contents, before[at] == 0x0A)
+            place = np.searchsorted(self.keys, keys)
+            counts = self.counts[place]
+            ends = np.cumsum(counts)
+            ids = self.ids[np.repeat(self.starts[place] - ends + counts, counts) + np.arange(ends[-1])]
+            last = np.flatnonzero(np.diff(words.rows, append=-1))
+            for row, part in zip(words.rows[last].tolist(), np.split(ids, ends[last[:-1]]), strict=True):
+                found[row].append(part)
+        return [np.concatenate(x) if x else np.zeros(0, "<u4") for x in found]
 
 
 @functools.lru_cache(maxsize=2)
@@ -284,8 +324,8 @@ def write_token_files(
         coder = token_coder(tokenizer_file)
         for batch in text.slices(batches, 1, 1 << 24):
             texts, encoded = [x or "" for x in batch.column(1).to_pylist()], []
-            for k in range(0, len(texts), 256):
-                encoded += [np.append(x, np.uint32(end_id)) for x in coder.encode(texts[k : k + 256])]
+            for k in range(0, len(texts), 1024):
+                encoded += [np.append(x, np.uint32(end_id)) for x in coder.encode(texts[k : k + 1024])]
             sizes = np.array([len(x) for x in encoded])
             rows = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(sizes) // _ROW_TOKENS)) + 1)
             parts = [np.concatenate([encoded[k] for k in row]) for row in rows]

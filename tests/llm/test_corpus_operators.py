@@ -153,6 +153,15 @@ def test_blocks_round_trip(ids):
     assert token_files.decode_blocks(token_files.encode_blocks(blocks, sizes), sizes).tolist() == ids
 
 
+def test_token_ids_equal_the_library_on_odd_texts(tokenizer_dir):
+    coder = token_files.TokenCoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    # Texts made up for the test: white space of all kinds, special tokens, zero bytes.
+    odd = ["", " ", "\n", "a\n", "\na", " a", "a ", "a  b", "a\n\nb", "<|endoftext|>x", "é\xa0b", "x\0y z", "a\tb", "日本 語\nx", "a a\na"]
+    want = [coder.tokenizer.encode(x, add_special_tokens=False).ids for x in odd]
+    assert [x.tolist() for x in coder.encode(odd)] == want
+    assert [x.tolist() for x in coder.encode(odd)] == want
+
+
 def test_token_files_hold_every_document(spark, tokenizer_dir, odd_documents, tmp_dir):
     tokenizer_file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(tokenizer_file)
