@@ -10,7 +10,8 @@ single quotes. Two wrappings make it strict without leaving the JVM:
   that closes the array wrapper early (a stray ``]`` followed by more values).
 
 A text passes both only if it is exactly one JSON value with optional white
-space around it. NaN and Infinity are accepted as numbers.
+space around it. NaN, Infinity and -Infinity are accepted as numbers; the parser's
+other spellings (INF, +INF, -INF, +Infinity) are not.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"
 
 _BAD = "_malformed"
 
+#: How Spark writes a number without digits when a field is read as text; strings have no quotes there.
+NON_NUMERIC_AS_TEXT = ('"NaN"', '"Infinity"', '"-Infinity"')
+_STRINGS = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def _opts(**extra: str) -> dict:
     return {**STRICT_OPTIONS, **extra}
@@ -32,16 +37,17 @@ def _array_wrapped(text: Column, element_type: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element_type}>", _opts())
 
 
-def syntax_ok(text: Column, non_numeric_numbers: bool = True) -> Column:
-    """True when ``text`` does not run past the end of its first JSON value with more values.
+def _usual_numbers(text: Column) -> Column:
+    """False when INF or +Infinity stands outside a string; only texts that hold such letters are searched."""
+    outside = F.regexp_replace(text, _STRINGS, '""')
+    return F.when(text.rlike(r"INF|\+Infinity"), ~outside.rlike(r"INF|\+Infinity")).otherwise(F.lit(True))
 
-    With ``non_numeric_numbers=False``, an unquoted NaN or Infinity is a syntax error too.
-    """
+
+def syntax_ok(text: Column) -> Column:
+    """True when ``text`` does not run past the end of its first JSON value with more values."""
     options = _opts(columnNameOfCorruptRecord=_BAD)
-    if not non_numeric_numbers:
-        options["allowNonNumericNumbers"] = "false"
     wrapped = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"struct<{_BAD}: string>", options)
-    return wrapped[_BAD].isNull()
+    return wrapped[_BAD].isNull() & _usual_numbers(text)
 
 
 def is_one_json_value(text: Column) -> Column:
@@ -114,20 +120,22 @@ def distinct_key_count(m: Column) -> Column:
     return F.size(F.array_distinct(F.map_keys(m)))
 
 
-def parse_typed(text: Column, schema: str, non_numeric_numbers: bool = True) -> Column:
+def parse_typed(text: Column, schema: str) -> Column:
     """``from_json`` with the strict options; a field whose value does not convert is null.
 
-    Spark reads the strings "NaN" and "Infinity" as doubles when non-numeric
-    numbers are allowed; with ``non_numeric_numbers=False`` they fail to convert
-    (and an unquoted NaN is a syntax error).
+    Spark also reads the strings "NaN" and "Infinity" as doubles.
     """
-    options = _opts()
-    if not non_numeric_numbers:
-        options["allowNonNumericNumbers"] = "false"
-    return F.from_json(text, schema, options)
+    return F.from_json(text, schema, _opts())
+
+
+def scalar_text(text: Column, entries_map: Column, field: str) -> Column:
+    """A top-level field's value as text, with NaN and Infinity written without quotes."""
+    raw = last_value(entries_map, field)
+    is_number = raw.isin(*NON_NUMERIC_AS_TEXT) & parse_typed(text, f"struct<`{field}`: double>")[field].isNotNull()
+    return F.when(is_number, F.btrim(raw, F.lit('"'))).otherwise(raw)
 
 
-_NON_STRING_START = r"^(-?[0-9]|true$|false$|\{|\[)"
+_NON_STRING_START = r'^(-?[0-9]|true$|false$|\{|\[|"-?(NaN|Infinity)"$)'
 
 
 def string_field(text: Column, field: str) -> Column:
@@ -146,7 +154,7 @@ def string_field(text: Column, field: str) -> Column:
     as_array = parse_typed(text, f"struct<{quoted}: array<string>>")[field]
     not_string = (
         F.when(~raw.rlike(_NON_STRING_START), F.lit(False))
-        .when(raw.rlike(r"^-?[0-9]"), as_number.isNotNull())
+        .when(raw.rlike(r"^(-?[0-9]|\")"), as_number.isNotNull())
         .when(raw.isin("true", "false"), as_bool.isNotNull())
         .when(raw.startswith("{"), as_object.isNotNull())
         .otherwise(as_array.isNotNull())

@@ -39,6 +39,10 @@ def _has_null_day(rates_map) -> "F.Column":
     return F.exists(F.map_values(rates_map), lambda d: d.isNull())
 
 
+def _any_rate(rates_map, test) -> "F.Column":
+    return F.exists(F.map_values(rates_map), lambda day: F.exists(F.map_values(J.dedupe_map(day)), test))
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``accepted``, ``reason``, ``base`` and ``_rates`` to a frame of documents.
 
@@ -69,21 +73,12 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         F.when(failed, J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"]).alias("_days_as_objects"),
     )
     days_as_objects = F.col("_days_as_objects")
-    # A rate written as the string "NaN" or "Infinity" converts like the number; the
-    # stricter parse tells them apart, only for documents whose final rates hold such
-    # a value and whose text has no unquoted one.
-    special = F.exists(
-        F.map_values(F.col("_deduped")),
-        lambda d: F.exists(
-            F.map_values(J.dedupe_map(d)),
-            lambda r: F.isnan(r) | (r == F.lit(float("inf"))) | (r == F.lit(float("-inf"))),
-        ),
-    )
-    quoted_special = (
-        has & typed.isNotNull() & F.coalesce(special, F.lit(False))
-        & J.syntax_ok(text, non_numeric_numbers=False)
-        & J.parse_typed(text, RATES_TYPED, non_numeric_numbers=False)["rates"].isNull()
-    )
+    # A rate written as the string "NaN" or "Infinity" converts like the number. Read as
+    # text, only the number keeps quotes; that parse runs where such values occur.
+    special = _any_rate(F.col("_deduped"), lambda r: F.isnan(r) | (F.abs(r) == F.lit(float("inf"))))
+    as_text = J.dedupe_map(J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"])
+    quoted = _any_rate(as_text, lambda r: r.rlike(r"^[+-]?(NaN|INF|Infinity)$"))
+    quoted_special = has & typed.isNotNull() & F.coalesce(special, F.lit(False)) & F.coalesce(quoted, F.lit(False))
     reason = (
         F.when(~F.col("_one_object"), F.lit(NOT_ONE_OBJECT))
         .when(failed & F.col("_as_object").isNull(), F.lit(RATES_NOT_OBJECT))
@@ -97,7 +92,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     result = stage4.select(
         "*",
         accepted.alias("accepted"),
-        F.when(accepted, J.last_value(F.col("_top"), "base")).alias("base"),
+        F.when(accepted, J.scalar_text(text, F.col("_top"), "base")).alias("base"),
         F.when(accepted, F.coalesce(F.col("_deduped"), F.create_map().cast(EMPTY_RATES))).alias("_rates"),
     )
     parsed = result.drop(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
+from ratesmith.functions.json import string_field
 from ratesmith.operators import documents as D
 from ratesmith.operators import loads as L
 from ratesmith.plans import transform as TP
@@ -151,7 +152,7 @@ def test_newest_accepted_units_on_tables(spark):
     tables = data_dir("odd")
     raw = spark.read.parquet(f"{tables}/raw_objects.parquet")
     units, _ = L.newest_accepted_units(raw)
-    got = units.filter(F.col("date").isNotNull()).collect()
+    got = units.filter(F.col("date").isNotNull()).drop("landed_at", "delivery_id").collect()
     assert _norm(got) == _norm(brute.newest_accepted_rows(brute.table(tables, "raw_objects")))
 
 
@@ -173,3 +174,27 @@ def test_reference_sql_agrees_with_plain_json_on_edge_cases():
         assert row[3] == reason, body
         if reason is None:
             assert row[4] == brute.base_text(brute.check_document(body)[1]), body
+
+
+def test_numbers_without_digits(spark):
+    # Bodies made up for the test.
+    day = '{"base": %s, "rates": {"d": {"A": %s, "B": %s}}}'
+    cases = [
+        (day % ('"E"', "NaN", '"NaN"'), "rate_not_number", None),
+        (day % ('"E"', "-Infinity", "1"), None, "E"),
+        (day % ('"E"', "+INF", "1"), "not_one_object", None),
+        (day % ('"E"', "-INF", "1"), "not_one_object", None),
+        (day % ('"+INF \\" INF"', "1", "1"), None, '+INF " INF'),
+        (day % ("NaN", "1", "1"), None, "NaN"),
+        (day % ('"NaN"', "1", "1"), None, "NaN"),
+        (day % ('"\\"NaN\\""', "1", "1"), None, '"NaN"'),
+    ]
+    found = D.parse_documents(spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, body string"))
+    assert [(r.reason, r.base) for r in found.orderBy("k").collect()] == [c[1:] for c in cases]
+
+
+def test_string_fields_are_not_numbers(spark):
+    # Payloads made up for the test.
+    cases = [('{"id": NaN}', None), ('{"id": "NaN"}', "NaN"), ('{"id": 5}', None), ('{"id": "5"}', "5"), ('{"id": "\\"NaN\\""}', '"NaN"')]
+    found = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, body string")
+    assert [r[0] for r in found.orderBy("k").select(string_field(F.col("body"), "id")).collect()] == [c[1] for c in cases]
