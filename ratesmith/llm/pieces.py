@@ -26,6 +26,8 @@ SPACE = "▁"
 #: Piece types of the model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _REMEMBERED = 150_000
+#: Longer words hardly recur and would fill the memory.
+_LONGEST_REMEMBERED = 100
 
 
 class PieceCoder:
@@ -107,9 +109,10 @@ class PieceCoder:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word with the spaces before it, as little-endian 32-bit integers."""
-        if word[-2:] not in self._joined and len(word) > 2:
-            # No piece holds the last two characters together, so the last one stands alone.
-            return self._words[word[:-1]] + self._words[word[-1]]
+        # Where no piece holds two neighbouring characters together, the parts are encoded by themselves.
+        cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self._joined]
+        if cuts:
+            return b"".join([self._words[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
         word = word.replace(" ", SPACE)
         # Runs of spaces have equal scores, which only plain merging settles.
         found = None if word.startswith(SPACE * 2) else self.search(word)
@@ -159,13 +162,15 @@ def _decode_each(data: bytes) -> str:
 
 
 class _Memory(dict):
-    """Results of a function by argument; begins anew when it holds too many."""
+    """Results of a function by argument, long ones apart; begins anew when it holds too many."""
 
     def __init__(self, function) -> None:
         super().__init__()
         self.function = function
 
     def __missing__(self, key):
+        if len(key) > _LONGEST_REMEMBERED:
+            return self.function(key)
         if len(self) >= _REMEMBERED:
             self.clear()
         value = self[key] = self.function(key)

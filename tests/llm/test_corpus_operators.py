@@ -144,6 +144,14 @@ def test_pieces_equal_those_of_the_library(spark, tokenizer_dir, odd_documents):
     assert all(row.decoded == (row.text or "") for row in back)
 
 
+@pytest.mark.parametrize("letters", ["0123456789", "日本語中文字的一是不", "กาขคงจ", "7日a, "])
+def test_pieces_of_long_runs_equal_those_of_the_library(tokenizer_dir, letters):
+    model_file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    content = "".join(random.Random(5).choices(letters, k=100_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    assert pieces.coder(model_file).encode(content).tolist() == library.encode(content)
+
+
 @pytest.mark.parametrize("ids", [[5], [0] * 9000, [50256, 0] * 3000, list(range(0, 131072, 9))])
 def test_blocks_round_trip(ids):
     count = -(-len(ids) // token_files.BLOCK)
