@@ -3,12 +3,15 @@
 Every letter has a random vector of +1 and -1. Three letters in a row are bound
 into one vector: the product of their letter vectors, each rotated by its place.
 A text is the bundle (sum) of its three-letter vectors, a language the bundle of
-its texts. A text's language is the profile with the largest cosine.
+its texts. A text's language is the profile with the largest cosine. Limits learned
+for each length of text tell whether that cosine is more than chance.
 """
 
 from __future__ import annotations
 
 import functools
+import random
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +27,8 @@ UNKNOWN = "und"
 #: Letters up to this code point have vectors of their own; later ones share them by remainder.
 _LETTERS = 4093
 _BATCH_BYTES = 1 << 18
+#: Lengths in characters at which texts are compared with random letters.
+_LENGTHS = [12 << k for k in range(8)]
 
 
 class Profiles(NamedTuple):
@@ -51,11 +56,11 @@ def _rotated() -> list[np.ndarray]:
     return [np.roll(letters, 2 - place, axis=1) for place in range(3)]
 
 
-def text_vectors(column: pa.Array) -> np.ndarray:
-    """The bundled vector of each text; all zero for texts without letters."""
+def text_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bundled vector of each text, all zero for texts without letters, and its number of letters."""
     table, (first, second, third) = _letter_table(), _rotated()
     size = _LETTERS + 1
-    bundles = np.zeros((len(column), DIMENSIONS), np.float32)
+    bundles, sizes = np.zeros((len(column), DIMENSIONS), np.float32), np.zeros(len(column), np.int64)
     for piece in text.pieces(column, _BATCH_BYTES):
         chars = (piece.data & 0xC0) != 0x80
         ends = np.concatenate(([0], np.cumsum(chars)))[piece.bounds]
@@ -70,12 +75,13 @@ def text_vectors(column: pa.Array) -> np.ndarray:
             continue
         grams = (before[at] * size + letters[at]) * size + after[at]
         rows = np.searchsorted(ends, at, side="right") - 1
+        sizes[piece.rows] += np.bincount(rows, minlength=len(piece.rows))
         known, which = np.unique(grams, return_inverse=True)
         counts = np.bincount(rows * len(known) + which, minlength=len(piece.rows) * len(known))
         a, b, c = known // size**2, known // size % size, known % size
         bound = (first[a] * second[b] * third[c]).astype(np.float32)
         bundles[piece.rows] += counts.reshape(len(piece.rows), -1).astype(np.float32) @ bound
-    return bundles
+    return bundles, sizes
 
 
 def fit_profiles(
@@ -96,7 +102,7 @@ def fit_profiles(
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            vectors = text_vectors(batch.column(0))
+            vectors = text_vectors(batch.column(0))[0]
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             langs, which = np.unique(batch.column(1).to_pylist(), return_inverse=True)
             for k, lang in enumerate(langs):
@@ -116,24 +122,85 @@ def fit_profiles(
     return Profiles(languages, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
+def _likeness(column: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text its nearest profile, the cosine with it, and the text's number of letters."""
+    vectors, sizes = text_vectors(column)
+    cosines = vectors @ profiles.vectors.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+    return cosines.argmax(axis=1), cosines.max(axis=1), sizes
+
+
+def _length_class(sizes: np.ndarray) -> np.ndarray:
+    """The power of two at or below each number of letters."""
+    return np.log2(np.maximum(sizes, 1)).astype(np.int64)
+
+
+def _random_letters(content: str) -> str:
+    """The text with every letter replaced by a random one of its letters."""
+    letters = sorted({c for c in content.lower() if c.isalpha()}) or [""]
+    drawn = random.Random(zlib.crc32(content.encode("utf-8", "replace"))).choices(letters, k=len(content))
+    return "".join([new if old.isalpha() else old for old, new in zip(content, drawn, strict=True)])
+
+
+def fit_limits(
+    documents: DataFrame, profiles: Profiles, text_column: str = "text", language_column: str = "lang", max_documents: int = 800
+) -> np.ndarray:
+    """Learn the least cosine of a text in a known language, by the power of two of its number of letters.
+
+    About ``max_documents`` texts with a language, chosen by the hash of the text,
+    are compared at several lengths with random letters. The limit is what 99% of
+    the random texts stay below. Short texts overlap with chance, so a limit is at
+    most a fifth of the median cosine of real texts. Below 8 letters there is none.
+    """
+    known = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
+    total = known.count()
+    if not total or not profiles.languages:
+        return np.full(1, -1.0)
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1.0, max_documents / total) * (1 << 30)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.slices(batches):
+            real = [x[: _LENGTHS[-1]] for x in batch.column(0).to_pylist()]
+            pairs = [(x, _random_letters(x)) for x in real]
+            for length in _LENGTHS:
+                pairs = [pair for pair in pairs if len(pair[0]) >= length]
+                if not pairs:
+                    break
+                (_, cosines, sizes), (_, chance, _) = (_likeness(pa.array([x[:length] for x in side]), profiles) for side in zip(*pairs, strict=True))
+                columns = [pa.array(_length_class(sizes)), pa.array(cosines.astype(float)), pa.array(chance.astype(float))]
+                yield pa.RecordBatch.from_arrays(columns, names=["length", "cosine", "chance"])
+
+    compared = known.where(drawn).select("text").mapInArrow(compare, "length bigint, cosine double, chance double")
+    found = compared.where("length >= 3").groupBy("length").agg(F.expr("least(percentile(chance, 0.99), median(cosine) / 5)").alias("least"))
+    limits = {row.length: row.least for row in found.collect()}
+    out = np.full(max(limits, default=0) + 1, -1.0)
+    for length in range(3, len(out)):
+        out[length] = limits.get(length, out[length - 1])
+    return out
+
+
 def identify(
-    documents: DataFrame, profiles: Profiles, text_column: str = "text", keep: list[str] | None = None
+    documents: DataFrame,
+    profiles: Profiles,
+    text_column: str = "text",
+    keep: list[str] | None = None,
+    limits: np.ndarray | None = None,
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the cosine with that language's profile (0 to 1).
 
     A text that is null or has no letter, or any text if there are no profiles, is
-    ``und`` with score 0. Equal cosines go to the language that comes first. The
-    new columns replace columns of the same names.
+    ``und`` with score 0; so is one whose cosine is below its limit, if ``limits``
+    are given. Equal cosines go to the language that comes first. The new columns
+    replace columns of the same names.
     """
 
     def compute(column: pa.Array) -> list:
-        vectors = text_vectors(column)
-        norms = np.linalg.norm(vectors, axis=1)
         if not profiles.languages:
             return [[UNKNOWN] * len(column), np.zeros(len(column))]
-        cosines = vectors @ profiles.vectors.T / np.maximum(norms, 1e-9)[:, None]
-        best = cosines.argmax(axis=1)
-        names = np.array([*profiles.languages, UNKNOWN], object)[np.where(norms > 0, best, -1)]
-        return [names, np.where(norms > 0, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)]
+        best, cosines, sizes = _likeness(column, profiles)
+        known = sizes > 0
+        if limits is not None:
+            known &= cosines >= limits[np.minimum(_length_class(sizes), len(limits) - 1)]
+        names = np.array([*profiles.languages, UNKNOWN], object)[np.where(known, best, -1)]
+        return [names, np.where(known, np.clip(cosines, 0, 1), 0).astype(np.float64)]
 
     return text.with_columns(documents, text_column, [("lang_pred", "string"), ("score", "double")], compute, keep)

@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ratesmith.llm import (
     fingerprints,
     jaccard,
@@ -73,6 +74,19 @@ def test_languages_are_told_apart(spark, odd_documents, no_documents):
     assert language.identify(no_documents, profiles).count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    rng = random.Random(3)
+    rows = [(k, _text(rng, lang, rng.choice([4, 40, 200])), lang) for k, lang in enumerate(["en", "fr"] * 150)]
+    # Made-up texts of random letters in several scripts; some claim to be English.
+    scripts = ["abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщ", "".join(map(chr, range(0x4E00, 0x5200)))]
+    for k in range(80):
+        words = ["".join(rng.choices(scripts[k % 4], k=rng.randint(2, 9))) for _ in range(rng.choice([40, 200]))]
+        rows.append((1000 + k, " ".join(words), "en" if k % 20 == 0 else None))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.drop_unknown_languages(spark, documents, "").collect()}
+    assert kept >= set(range(300)) and len(kept) <= 302
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     rng = np.random.default_rng(3)
     emissions, transitions = rng.normal(size=7), rng.normal(size=(2, 2))
