@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratesmith.llm import text
 
-DIMENSIONS = 512
+DIMENSIONS = 2048
 UNKNOWN = "und"
 #: Letters up to this code point have vectors of their own; later ones share them by remainder.
 _LETTERS = 4093
