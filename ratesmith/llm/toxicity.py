@@ -23,6 +23,8 @@ from ratesmith.llm import text
 PREFIXES = (4, 5, 6)
 #: Words on each side of a labelled word that training sees.
 _CONTEXT = 4
+#: Least log-likelihood ratio of a cue: chance alone reaches it about once in 100,000 features.
+_EVIDENCE = 18.2
 
 
 class Tagger(NamedTuple):
@@ -191,7 +193,7 @@ def fit_tagger(
 
 
 def _cues(sample: DataFrame, sizes: dict[int, int], most: int = 20_000) -> np.ndarray:
-    """Hashes of features in at least 2% of toxic texts and 20 times commoner there, at most ``most``."""
+    """Hashes of features that are 20 times commoner in toxic texts by more than chance, at most ``most``."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
@@ -211,9 +213,12 @@ def _cues(sample: DataFrame, sizes: dict[int, int], most: int = 20_000) -> np.nd
     counted = counted.agg(
         F.sum(F.expr("if(label = 1, texts, 0)")).alias("toxic"), F.sum(F.expr("if(label = 0, texts, 0)")).alias("plain")
     )
-    least = max(3, sizes[1] // 50)
+    share = sizes[1] / (sizes[0] + sizes[1])
+    evidence = F.expr(
+        f"2 * (toxic * ln(toxic / ((toxic + plain) * {share!r}D)) + if(plain = 0, 0, plain * ln(plain / ((toxic + plain) * {1 - share!r}D))))"
+    )
     ratio = (F.col("toxic") / sizes[1]) / ((F.col("plain") + 0.5) / sizes[0])
-    best = counted.where((F.col("toxic") >= least) & (ratio >= 20)).orderBy(F.desc("toxic"), "feature").limit(most)
+    best = counted.where((F.col("toxic") > 0) & (evidence >= _EVIDENCE) & (ratio >= 20)).orderBy(F.desc("toxic"), "feature").limit(most)
     found = np.array([row.feature for row in best.select("feature").collect()], np.int64).view(np.uint64)
     return np.sort(found) if len(found) else np.ones(1, np.uint64)
 

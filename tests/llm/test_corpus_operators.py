@@ -118,6 +118,16 @@ def test_toxic_words_are_learned_and_located(spark, odd_documents, no_documents)
     assert toxicity.score(documents, idle).where("predicted = 1").count() == 0
 
 
+def test_toxic_words_of_a_small_minority_are_learned(spark):
+    rng = random.Random(12)
+    # Made-up toxic words; one toxic text in a hundred has its own.
+    texts = [(k, _text(rng, n=15) + (" " if k % 4 else " quarkel " if k % 400 == 0 else " snarkish ") + _text(rng, n=15)) for k in range(4400)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(4000)], "doc_id bigint, toxic int")
+    found = toxicity.score(documents.where("doc_id >= 4000"), toxicity.fit_tagger(documents, labels)).collect()
+    assert all(row.predicted == (row.doc_id % 4 == 0) for row in found)
+
+
 def test_mixture_reaches_capped_targets(spark):
     rng = random.Random(5)
     rows = [(k, "w " * rng.randint(0, 60), rng.choice(["a", "b", "c", None])) for k in range(900)]
