@@ -1,9 +1,9 @@
 """Linking tool calls with their results for chat training data, in Spark's own functions only.
 
-Calls and results meet by conversation and call id. Within a conversation, calls are
-put in an order in which each comes after all that it depends on. Arguments are
-checked against the tool's parameters, and each conversation becomes one canonical
-JSON text: no white space, keys in order.
+Calls and results meet by conversation and call id. Within a conversation, each call
+gets a place after all that it depends on. Arguments are checked against the tool's
+parameters, and each call becomes one canonical JSON text: no white space, keys in
+order. A call stays a row of its own, so conversations may have any length.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratesmith.functions.json import is_one_json_value
+from ratesmith.llm.text import stored
 
 
 def _quoted(value: Column) -> Column:
@@ -53,23 +54,60 @@ def _problems() -> Column:
     return F.array_compact(F.array(*(F.when(test, F.lit(said)) for test, said in checks)))
 
 
+def _place(circle: Column, turn: Column, depth: Column) -> Column:
+    return F.struct(circle.alias("circle"), turn.cast("bigint").alias("turn"), depth.cast("bigint").alias("depth"))
+
+
+def _places(calls: DataFrame) -> DataFrame:
+    """Give each call a ``place`` that is greater than those of all calls it depends on.
+
+    The place is the latest turn among the call and all it depends on, and the number
+    of steps to that one. Calls that depend on earlier turns only keep their own, so
+    the joins are repeated just for dependencies on later ones. Places in a circle
+    would grow for ever: each call's mark travels with its place, and a mark that
+    comes back shows the circle. Its calls and all that depend on them come last.
+    """
+    keys = ["conv_id", "call_id"]
+    last = _place(F.lit(True), F.lit(None), F.lit(0))
+    needs = stored(calls.select(*keys, F.explode(F.array_distinct("after")).alias("need")).dropna(), "call-needs")
+    own = _place(F.lit(False), F.col("turn"), F.lit(0))
+    places = stored(calls.select(*keys, own.alias("place"), F.col("call_id").alias("mark"), F.lit(True).alias("moved")), "call-places")
+    step = 0
+    while not places.where("moved").isEmpty():
+        step += 1
+        # Marks begin anew after 1, 2, 4, 8... steps, so that they also settle in circles entered from outside.
+        mark = F.col("call_id") if step & (step - 1) == 0 else F.col("mark")
+        places = places.withColumn("mark", mark)
+        before = F.col("place")
+        following = F.when(before["circle"], last).otherwise(_place(F.lit(False), before["turn"], before["depth"] + 1))
+        needed = places.select("conv_id", F.col("call_id").alias("need"), F.struct(following.alias("place"), "mark").alias("following"))
+        found = needs.join(needed, ["conv_id", "need"]).groupBy(*keys).agg(F.max("following").alias("following"))
+        placed = places.join(found, keys, "left").withColumn("moved", F.coalesce(F.col("following.place") > F.col("place"), F.lit(False)))
+        returned = F.col("following.mark") == F.col("call_id")
+        place = F.when(F.col("moved") & returned, last).when(F.col("moved"), F.col("following.place")).otherwise(F.col("place"))
+        mark = F.when(F.col("moved"), F.col("following.mark")).otherwise(F.col("mark"))
+        places = stored(placed.select(*keys, place.alias("place"), mark.alias("mark"), "moved"), "call-places")
+    return places.select(*keys, "place")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each conversation with its calls and results as canonical JSON.
+    """One row for each call with its result as canonical JSON.
 
     ``calls`` has conv_id, turn, call_id, name, arguments (JSON text) and after (ids
     of calls it depends on); ``results`` has conv_id, turn, call_id and content;
     ``tools`` has name and parameters (array of name, type, required). Returns
-    conv_id, calls (their number), problems (call_id and problem each) and
-    conversation. If an id has several calls or results, the earliest turn counts,
-    then the smallest text. Calls that depend on each other in a circle come last
-    and are a problem. Rows without conv_id or call_id link with nothing and are left out.
+    conv_id, place, turn, call_id, problems and call. Sorted by place, turn and
+    call_id, a conversation's calls come after all that they depend on. If an id has
+    several calls or results, the earliest turn counts, then the smallest text.
+    Calls that depend on each other in a circle come last and are a problem. Rows
+    without conv_id or call_id link with nothing and are left out.
     """
     keys = ["conv_id", "call_id"]
     calls = calls.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct("turn", "name", "arguments", "after")).alias("call"))
     calls = calls.select(*keys, "call.*")
     results = results.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("result"))
     tools = tools.dropna(subset=["name"]).groupBy("name").agg(F.min("parameters").alias("parameters"))
-    linked = calls.join(results, keys, "full").join(tools, "name", "left")
+    linked = calls.join(_places(calls), keys, "left").join(results, keys, "full").join(F.broadcast(tools), "name", "left")
     linked = linked.withColumn("answered", F.col("result").isNotNull())
     linked = linked.withColumn("is_json", is_one_json_value(F.col("arguments"))).withColumn("problems", _problems())
 
@@ -77,29 +115,6 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     parts = {"arguments": canonical, "id": _quoted(F.col("call_id")), "name": _quoted(F.col("name")), "result": _quoted(F.col("result.content"))}
     body = F.concat(F.lit("{"), F.concat_ws(",", *(F.concat(F.lit(f'"{k}":'), F.coalesce(v, F.lit("null"))) for k, v in parts.items())), F.lit("}"))
     turn = F.coalesce("turn", "result.turn")
-    step = F.struct(turn.alias("turn"), "call_id", F.coalesce("after", F.array().cast("array<string>")).alias("after"), "problems", body.alias("body"))
-    steps = linked.groupBy("conv_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-
-    # Each round puts every call one level above those it depends on; a chain needs no more rounds than calls.
-    steps = steps.withColumn("ids", F.col("steps.call_id"))
-    needs = F.transform("steps", lambda s: F.filter(F.transform(s["after"], lambda a: F.array_position(F.col("ids"), a)), lambda p: p > 0))
-    steps = steps.withColumn("needs", needs)
-    levels = F.expr(
-        "aggregate(sequence(1, size(steps) + 1), transform(steps, s -> 0), (level, round) -> transform(needs, "
-        "n -> aggregate(n, 0, (most, p) -> greatest(most, 1 + element_at(level, cast(p as int))))))"
-    )
-    steps = steps.withColumn("levels", levels)
-    placed = F.zip_with("steps", "levels", lambda s, level: F.struct(level.alias("level"), s.alias("step")))
-    steps = steps.withColumn("steps", F.array_sort(placed))
-    circle = F.lit("depends on itself")
-    problems = F.flatten(
-        F.transform(
-            "steps",
-            lambda s: F.transform(
-                F.when(s["level"] >= F.size("steps"), F.array_append(s["step"]["problems"], circle)).otherwise(s["step"]["problems"]),
-                lambda p: F.struct(s["step"]["call_id"].alias("call_id"), p.alias("problem")),
-            ),
-        )
-    )
-    text = F.concat(F.lit("["), F.array_join(F.transform("steps", lambda s: s["step"]["body"]), ","), F.lit("]"))
-    return steps.select("conv_id", F.size("steps").alias("calls"), problems.alias("problems"), text.alias("conversation"))
+    place = F.coalesce("place", _place(F.lit(False), turn, F.lit(0)))
+    problems = F.when(place["circle"], F.array_append("problems", F.lit("depends on itself"))).otherwise(F.col("problems"))
+    return linked.select("conv_id", place.alias("place"), turn.alias("turn"), "call_id", problems.alias("problems"), body.alias("call"))

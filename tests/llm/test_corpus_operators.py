@@ -330,12 +330,27 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
         spark.createDataFrame(results, "conv_id string, turn bigint, call_id string, content string"),
         spark.sql(tools),
     )
-    found = {row.conv_id: row for row in found.collect()}
-    assert found["c"].conversation == (
-        '[{"arguments":{"a":"y"},"id":"z","name":"find","result":null},'
-        '{"arguments":{"a":"x","b":1},"id":"a","name":"find","result":"say \\"hi\\""}]'
-    )
-    assert found["c"].problems == []
-    problems = {(p.call_id, p.problem) for p in found["d"].problems}
+    rows = defaultdict(list)
+    for row in found.orderBy("conv_id", "place", "turn", "call_id").collect():
+        rows[row.conv_id].append(row)
+    assert [row.call for row in rows["c"]] == [
+        '{"arguments":{"a":"y"},"id":"z","name":"find","result":null}',
+        '{"arguments":{"a":"x","b":1},"id":"a","name":"find","result":"say \\"hi\\""}',
+    ]
+    assert all(row.problems == [] for row in rows["c"])
+    problems = {(row.call_id, p) for row in rows["d"] for p in row.problems}
     assert {("a", "unknown tool"), ("b", "arguments do not fit"), ("e", "arguments are no JSON object"), ("q", "result without call")} <= problems
-    assert {p.problem for p in found["e"].problems} == {"depends on itself"}
+    assert [row.problems for row in rows["e"]] == [["depends on itself"]] * 2
+
+
+def test_a_conversation_of_any_length_is_linked(spark):
+    # Made-up calls: a long chain, and a circle that waits for a later call.
+    chain = spark.range(50_000).selectExpr("'long' AS conv_id", "id AS turn", "string(id) AS call_id", "array(string(id - 1)) AS after")
+    circle = spark.createDataFrame([("c", 1, "a", ["b", "z"]), ("c", 2, "b", ["a"]), ("c", 9, "z", [])], chain.schema)
+    calls = chain.union(circle).selectExpr("*", "'find' AS name", "'{}' AS arguments")
+    results = calls.selectExpr("conv_id", "turn", "call_id", "'x' AS content")
+    tools = spark.sql("SELECT 'find' AS name, CAST(array() AS array<struct<name: string, type: string, required: boolean>>) AS parameters")
+    found = tool_calls.link_tool_calls(calls, results, tools)
+    ordered = found.where("conv_id = 'long'").orderBy("place", "turn", "call_id").select("call_id", "problems").collect()
+    assert [(row.call_id, row.problems) for row in ordered] == [(str(k), []) for k in range(50_000)]
+    assert {row.call_id for row in found.where("conv_id = 'c'").collect() if row.problems} == {"a", "b"}
