@@ -245,6 +245,13 @@ def test_similar_groups_take_odd_tables(odd_documents, no_documents):
     assert jaccard.similar_groups(no_documents).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    first, second = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    rows = [(1, first), (1, first), (2, first), (2, second), (3, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((row.doc_id, row.text or "") for row in kept) == [(1, first), (2, second), (3, "")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {row.node: row.root for row in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
