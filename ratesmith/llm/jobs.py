@@ -11,7 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesmith.llm import fingerprints, jaccard, language, mixture, neighbours, ordering, pieces, quality, text, token_files, toxicity
+from ratesmith.llm import (
+    divergence,
+    filter_audit,
+    fingerprints,
+    jaccard,
+    language,
+    mixture,
+    neighbours,
+    ordering,
+    packing,
+    pieces,
+    quality,
+    text,
+    token_files,
+    toxicity,
+)
 from ratesmith.session import fresh_dir, table_path
 
 
@@ -108,3 +123,32 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents")
     return quality.score(documents, quality.fit_scorer(documents), keep=["doc_id"])
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms by which each stands out.
+
+    Returns lang, source, part (``pair`` or ``term``), item, value and rank.
+    """
+    return divergence.source_divergences(_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents, packed into sequences of 1,024 tokens.
+
+    Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
+    """
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file)
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each language, at each step of every order.
+
+    A stands for short texts, B for repeated words, C for capitals, D for marks and E for
+    copies. Returns part (the language), filter_order, step and the metrics of
+    :func:`ratesmith.llm.filter_audit.interactions`.
+    """
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    failed = filter_audit.failed_filters(documents, F.coalesce("lang", F.lit("")))
+    return filter_audit.interactions(filter_audit.with_labels(failed, labels), "ABCDE")

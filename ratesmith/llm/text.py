@@ -9,6 +9,7 @@ length of a text.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from ratesmith.session import fresh_dir
 
 PIECE_BYTES = 1 << 21
 _FILTER_BITS = 22
+#: About a megabyte of a text, up to the end of a word.
+_STRETCH = re.compile(rb"(?s).{1,1048576}\S*")
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -103,6 +106,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 <<
         pa.default_memory_pool().release_unused()
 
 
+def stretches(column: pa.Array) -> Iterator[Iterator[bytes]]:
+    """Each text's UTF-8 bytes, about a megabyte at a time, cut before a blank or line end; none for null."""
+    for data in column.cast(pa.large_binary()).to_pylist():
+        yield (found[0] for found in _STRETCH.finditer(data or b""))
+
+
 @functools.lru_cache(maxsize=1)
 def _power_table(size: int) -> np.ndarray:
     steps = np.full(size, _BASE)
