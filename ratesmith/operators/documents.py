@@ -25,6 +25,8 @@ from ratesmith.functions import json as J
 RATES_TYPED = "struct<rates: map<string, map<string, double>>>"
 RATES_AS_OBJECT = "struct<rates: map<string, string>>"
 RATES_DAYS_AS_OBJECTS = "struct<rates: map<string, map<string, string>>>"
+RATES_AS_VALUES = "struct<rates: map<string, map<string, variant>>>"
+DAYS_AS_VALUES = "struct<rates: map<string, variant>>"
 
 NOT_ONE_OBJECT = "not_one_object"
 RATES_NOT_OBJECT = "rates_not_object"
@@ -43,6 +45,19 @@ def _any_rate(rates_map, test) -> "F.Column":
     return F.exists(F.map_values(rates_map), lambda day: F.exists(F.map_values(J.dedupe_map(day)), test))
 
 
+def _last_values(text) -> "F.Column":
+    """The last value of each day and currency with its own JSON type; a day that is no object is null.
+
+    Unlike a parse to numbers, this one is not put off by an earlier value of a repeated key.
+    It is null where a day or a rate holds an object that itself repeats a key.
+    """
+    by_rate = J.dedupe_map(J.parse_typed(text, RATES_AS_VALUES)["rates"])
+    by_day = J.dedupe_map(J.parse_typed(text, DAYS_AS_VALUES)["rates"])
+    is_object = lambda value: F.schema_of_variant(value).startswith("OBJECT")
+    as_rates = lambda _, value: F.when(is_object(value), F.try_variant_get(value, "$", "map<string, variant>"))
+    return F.coalesce(by_rate, F.transform_values(by_day, as_rates))
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``accepted``, ``reason``, ``base`` and ``_rates`` to a frame of documents.
 
@@ -60,43 +75,44 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         "*",
         one_object.alias("_one_object"),
         (one_object & has_rates).alias("_has_rates"),
-        F.when(one_object & has_rates, J.parse_typed(text, RATES_TYPED)["rates"]).alias("_typed"),
+        J.dedupe_map(F.when(one_object & has_rates, J.parse_typed(text, RATES_TYPED)["rates"])).alias("_typed"),
     )
+    # The parse to numbers fails on any value of another type, even one that a repeated key replaces,
+    # and takes the strings "NaN" and "Infinity" for numbers. Only such documents are parsed again.
     typed = F.col("_typed")
-    has = F.col("_has_rates")
-    failed = has & typed.isNull()
-    # Parses that only explain a rejection run for documents whose typed parse failed.
+    special = _any_rate(typed, lambda r: F.isnan(r) | (F.abs(r) == F.lit(float("inf"))))
+    unsure = F.col("_has_rates") & (typed.isNull() | F.coalesce(special, F.lit(False)))
     stage3 = stage2.select(
         "*",
-        J.dedupe_map(typed).alias("_deduped"),
-        F.when(failed, J.parse_typed(text, RATES_AS_OBJECT)["rates"]).alias("_as_object"),
-        F.when(failed, J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"]).alias("_days_as_objects"),
+        unsure.alias("_unsure"),
+        F.when(unsure, _last_values(text)).alias("_exact"),
+        F.when(unsure, J.parse_typed(text, RATES_AS_OBJECT)["rates"]).alias("_as_object"),
+        F.when(unsure, J.dedupe_map(J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"])).alias("_days_as_objects"),
     )
-    days_as_objects = F.col("_days_as_objects")
-    # A rate written as the string "NaN" or "Infinity" converts like the number. Read as
-    # text, only the number keeps quotes; that parse runs where such values occur.
-    special = _any_rate(F.col("_deduped"), lambda r: F.isnan(r) | (F.abs(r) == F.lit(float("inf"))))
-    as_text = J.dedupe_map(J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"])
-    quoted = _any_rate(as_text, lambda r: r.rlike(r"^[+-]?(NaN|INF|Infinity)$"))
-    quoted_special = has & typed.isNotNull() & F.coalesce(special, F.lit(False)) & F.coalesce(quoted, F.lit(False))
+    exact, days_as_objects = F.col("_exact"), F.col("_days_as_objects")
+    not_a_number = _any_rate(exact, lambda r: ~F.schema_of_variant(r).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"))
     reason = (
         F.when(~F.col("_one_object"), F.lit(NOT_ONE_OBJECT))
-        .when(failed & F.col("_as_object").isNull(), F.lit(RATES_NOT_OBJECT))
-        .when(has & typed.isNotNull() & _has_null_day(F.col("_deduped")), F.lit(DAY_NOT_OBJECT))
-        .when(failed & (days_as_objects.isNull() | _has_null_day(J.dedupe_map(days_as_objects))), F.lit(DAY_NOT_OBJECT))
-        .when(failed, F.lit(RATE_NOT_NUMBER))
-        .when(quoted_special, F.lit(RATE_NOT_NUMBER))
+        .when(F.col("_unsure") & F.col("_as_object").isNull(), F.lit(RATES_NOT_OBJECT))
+        .when(~F.col("_unsure") & F.coalesce(_has_null_day(typed), F.lit(False)), F.lit(DAY_NOT_OBJECT))
+        .when(exact.isNotNull() & _has_null_day(exact), F.lit(DAY_NOT_OBJECT))
+        .when(exact.isNotNull() & F.coalesce(not_a_number, F.lit(False)), F.lit(RATE_NOT_NUMBER))
+        .when(F.col("_unsure") & exact.isNull() & (days_as_objects.isNull() | _has_null_day(days_as_objects)), F.lit(DAY_NOT_OBJECT))
+        .when(F.col("_unsure") & exact.isNull(), F.lit(RATE_NOT_NUMBER))
     )
     stage4 = stage3.select("*", reason.alias("reason"))
     accepted = F.col("reason").isNull()
+    numbers = F.transform_values(
+        exact, lambda _, day: F.transform_values(day, lambda _, rate: F.try_variant_get(rate, "$", "double"))
+    )
     result = stage4.select(
         "*",
         accepted.alias("accepted"),
         F.when(accepted, J.scalar_text(text, F.col("_top"), "base")).alias("base"),
-        F.when(accepted, F.coalesce(F.col("_deduped"), F.create_map().cast(EMPTY_RATES))).alias("_rates"),
+        F.when(accepted, F.coalesce(numbers, typed, F.create_map().cast(EMPTY_RATES))).alias("_rates"),
     )
     parsed = result.drop(
-        "_objects", "_top", "_syntax_ok", "_one_object", "_has_rates", "_typed", "_deduped", "_as_object",
+        "_objects", "_top", "_syntax_ok", "_one_object", "_has_rates", "_typed", "_unsure", "_exact", "_as_object",
         "_days_as_objects",
     )
     # Parse counts as observed metrics. The observation point also keeps Catalyst

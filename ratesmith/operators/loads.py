@@ -2,15 +2,15 @@
 
 Two ways to decide what a load writes:
 
-* :func:`transform_units` (the transform job): the newest delivery per key is
+* :func:`unit_rows` of :func:`parsed_deliveries` (the transform job): the newest delivery per key is
   taken whatever it holds; a rejected newest delivery loads nothing and is
   quarantined.
 * :func:`newest_accepted_units` (successive loads, batch or streaming): every
   delivery is checked, and per key the newest *accepted* delivery replaces the
   unit; a rejected delivery leaves the key's earlier rows.
 
-Both return the rows to write, tombstones included (see
-:mod:`ratesmith.sinks.rate_table`), plus the rejected deliveries.
+Both give the rows to write, tombstones included (see
+:mod:`ratesmith.sinks.rate_table`).
 """
 
 from __future__ import annotations
@@ -34,6 +34,22 @@ def parsed_current_documents(raw: DataFrame) -> DataFrame:
     return D.parse_documents(current_documents(raw))
 
 
+def newest_keys(raw: DataFrame) -> DataFrame:
+    """Which delivery of each ``.json`` key is the newest: source_key, landed_at and delivery_id, without texts."""
+    return current_json_objects(raw, ("delivery_id", "landed_at")).select(
+        F.col("key").alias("source_key"), "landed_at", "delivery_id"
+    )
+
+
+def parsed_deliveries(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries that ``wanted`` names, with the strict parse applied.
+
+    Spark broadcasts ``wanted`` when it is small, so texts stay where they are read.
+    """
+    docs = raw.select(F.col("key").alias("source_key"), *DOC_COLUMNS)
+    return D.parse_documents(docs.join(wanted, ["source_key", "landed_at", "delivery_id"], "left_semi"))
+
+
 def unit_rows(parsed: DataFrame) -> DataFrame:
     """Rows to write for accepted documents: their entries, or one tombstone if none."""
     return D.flatten_with_tombstones(parsed, keep=("source_key", "landed_at", "delivery_id"))
@@ -44,12 +60,6 @@ def rejected_documents(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("accepted")).select("source_key", "delivery_id", "landed_at", "reason", "body")
 
 
-def transform_units(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to write, rejected documents) for the transform of the current raw zone."""
-    parsed = parsed_current_documents(raw)
-    return unit_rows(parsed), rejected_documents(parsed)
-
-
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every ``.json`` delivery with the strict parse applied, keyed by ``source_key``."""
     docs = deliveries.filter(is_json_key(F.col("key"))).select(

@@ -74,17 +74,6 @@ def stage_failure_metrics(stage_runs: DataFrame) -> DataFrame:
     )
 
 
-def as_metric_points(datapoints: DataFrame, dimension_columns: dict[str, str], key_prefix: str = "") -> DataFrame:
-    """Derived datapoints in the metric store's shape (``dimensions`` as name/value structs),
-    keyed by their source event so that each counts once."""
-    dims = [F.struct(F.lit(name).alias("name"), F.col(col).alias("value")) for name, col in dimension_columns.items()]
-    dimensions = F.array(*dims) if dims else F.array().cast("array<struct<name: string, value: string>>")
-    return datapoints.select(
-        F.concat(F.lit(key_prefix), F.col("event_id").cast("string")).alias("point_key"),
-        "ts", "namespace", "metric_name", dimensions.alias("dimensions"), "value",
-    )
-
-
 def workgroup_query_metrics(runs: DataFrame) -> DataFrame:
     """Per workgroup and minute of completion: succeeded, failed, cancelled and bytes scanned."""
     done = runs.filter(F.col("completed_at").isNotNull() & ~F.col("state").isin("RUNNING", "QUEUED"))

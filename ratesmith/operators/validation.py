@@ -146,18 +146,3 @@ def validation_log(validated: DataFrame, namespace: str = DEFAULT_NAMESPACE) ->
         )
     )
     return validated.filter(F.col("accepted")).select("call_id", record.alias("record"))
-
-
-def as_metric_points(datapoints: DataFrame) -> DataFrame:
-    """Empty-result datapoints in the metric store's shape (dimensions as a name/value list)."""
-    return datapoints.select(
-        "ts",
-        "namespace",
-        "metric_name",
-        F.array(
-            F.struct(F.lit("WorkGroup").alias("name"), F.col("dim_workgroup").alias("value")),
-            F.struct(F.lit("Pipeline").alias("name"), F.col("dim_pipeline").alias("value")),
-        ).alias("dimensions"),
-        "value",
-        "unit",
-    )

@@ -1,33 +1,36 @@
 """The orchestrated run: ingest, transform, sample query and validation, in order.
 
-Each stage is a Spark job; the run appends one stage-run row per stage and one
-for the whole execution to the run log, and the first stage error ends the run
-(rejected documents and failed requests are not stage errors).
+A run works on a lake folder that keeps what earlier runs left: landed documents, the
+rate table, and the tables ``stage_runs``, ``query_runs``, ``query_results``,
+``validation_calls`` and ``metric_points`` in the lake's own shapes, so that every
+monitoring and validation job can read them. Documents land with rising times, so a later
+run's rates replace those of earlier ones, and only what has landed since is loaded.
+
+The run appends one stage-run row per stage and one for the whole execution, and the
+first stage error ends it (rejected documents and failed requests are not stage errors).
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.operators import validation as V
 from ratesmith.plans import ingest as IP
 from ratesmith.plans.ingest import LAND_RAW_SQL
-from ratesmith.plans.transform import checked_documents_sql, sample_rates_of, transform_all
-from ratesmith.session import fresh_dir
+from ratesmith.plans.transform import checked_documents_sql, transform_all
+from ratesmith.plans.validation import publish_datapoints
+from ratesmith.session import exists, fresh_dir, table_path
 from ratesmith.sinks import rate_table as T
-from ratesmith.sources.lake import read_table
+from ratesmith.sinks.query_runs import run_on_record
+from ratesmith.sources.lake import SCHEMAS, read_table
 
-STAGES = ("ingest", "transform", "query", "validate")
 RESOURCES = {"ingest": "fx-ingest", "transform": "fx-transform", "query": "fx-wg", "validate": "fx-validate",
              "execution": "fx-etl"}
-STAGE_LOG_SCHEMA = (
-    "execution_id string, pipeline string, stage string, resource string, ts timestamp, "
-    "outcome string, error string"
-)
 
 
 # Reference SQL: the run's verdict. Landed documents count as newer than every delivery;
@@ -50,21 +53,32 @@ FROM flat
 """
 
 
-def sample_result_rows(sample: DataFrame, run_id: str) -> DataFrame:
-    """A sample as stored query-result rows: row 0 the header, then one row per data row.
+def next_landing_time(*histories: DataFrame) -> F.Column:
+    """A time later than every landing in the given delivery histories."""
+    newest = [df.agg(F.max(F.unix_micros("landed_at"))).first()[0] for df in histories]
+    return F.timestamp_micros(F.lit(max([x for x in newest if x is not None], default=-1) + 1))
 
-    The sample is bounded (at most ``n`` rows), so numbering it in one ordered
-    window is cheap.
+
+def validate_run(spark: SparkSession, run_id: str, lake_dir: str) -> DataFrame:
+    """Call the validator for a recorded run and keep the call; returns the verdict on it.
+
+    Run, workgroup and result are looked up by id in the lake's registry.
     """
-    cols = sample.columns
-    cells = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-    numbered = sample.select(cells.alias("cells")).withColumn(
-        "row_index", F.row_number().over(Window.orderBy("cells")).cast("int")
-    )
-    header = sample.sparkSession.range(1).select(F.lit(0).alias("row_index"), F.array(*[F.lit(c) for c in cols]).alias("cells"))
-    return header.unionByName(numbered.select("row_index", "cells")).select(
-        F.lit(run_id).alias("query_execution_id"), "row_index", "cells"
-    )
+    id_hash = uuid.UUID(run_id).int >> 65
+    call = (id_hash, dt.datetime.now(dt.timezone.utc), json.dumps({"QueryExecutionId": run_id}))
+    calls = spark.createDataFrame([call], SCHEMAS["validation_calls"]).coalesce(1)
+    calls.write.mode("append").parquet(table_path(lake_dir, "validation_calls"))
+    runs = read_table(spark, lake_dir, "query_runs").where(F.col("query_execution_id") == run_id)
+    if exists(spark, table_path(lake_dir, "query_results")):
+        results = read_table(spark, lake_dir, "query_results").where(F.col("query_execution_id") == run_id)
+    else:
+        results = spark.createDataFrame([], SCHEMAS["query_results"])
+    return V.validate_calls(calls, runs, results)
+
+
+def sample_query(database: str, table: str, n: int = 100) -> str:
+    """The smoke query: all columns of any ``n`` rows of the registered rate table."""
+    return f"SELECT * FROM `{database}`.`{table}` LIMIT {n}"
 
 
 def run_etl_job(
@@ -72,72 +86,60 @@ def run_etl_job(
     requests: DataFrame,
     replies: DataFrame,
     raw_history: DataFrame,
-    run_dir: str,
+    lake_dir: str,
     pipeline: str = "fx-daily",
     fmt: str = "parquet",
     sample_size: int = 100,
     namespace: str = V.DEFAULT_NAMESPACE,
+    database: str = "fx",
+    table: str = "rates",
 ) -> DataFrame:
     """Run the four stages and return the verdict (rows, is_empty, status)."""
     execution_id = uuid.uuid4().hex
+    landing_dir, table_dir = f"{lake_dir}/raw_landing", f"{lake_dir}/exchange_rates"
     log: list[tuple] = []
 
     def record(stage: str, outcome: str, error: str | None = None) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        log.append((execution_id, pipeline, stage, RESOURCES[stage], now, outcome, error))
+        now = dt.datetime.now(dt.timezone.utc)
+        event_id = uuid.uuid4().int >> 65
+        log.append((event_id, execution_id, pipeline, stage, RESOURCES[stage], now, outcome, error, now))
 
-    landing_dir = f"{run_dir}/raw_landing"
-    table_dir = f"{run_dir}/exchange_rates"
-    results_dir = f"{run_dir}/query_results"
-    verdict = None
     try:
         stage = "ingest"
-        newest = raw_history.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        landed_at = F.timestamp_micros(F.lit(0 if newest is None else newest + 1))
-        IP.daily_ingestion_job(requests, replies, landing_dir, f"{run_dir}/failed_requests", landed_at)
-        record(stage, "SUCCEEDED")
+        earlier = [IP.read_history(spark, landing_dir)] if exists(spark, landing_dir) else []
+        landed_at = next_landing_time(raw_history, *earlier)
+        IP.daily_ingestion_job(requests, replies, landing_dir, f"{lake_dir}/failed_requests", landed_at)
+        record(stage, V.SUCCEEDED)
 
         stage = "transform"
-        raw_zone = raw_history.select(*IP.read_landings(spark, landing_dir).columns).unionByName(
-            IP.read_landings(spark, landing_dir)
-        )
-        transform_all(spark, raw_zone, table_dir, fmt, f"{run_dir}/quarantine")
-        record(stage, "SUCCEEDED")
+        landed = IP.read_history(spark, landing_dir)
+        raw_zone = raw_history.select(*landed.columns).unionByName(landed)
+        transform_all(spark, raw_zone, table_dir, fmt, f"{lake_dir}/quarantine")
+        T.register_rate_table(spark, table_dir, fmt, database, table)
+        record(stage, V.SUCCEEDED)
 
         stage = "query"
-        run_id = str(uuid.uuid4())
-        table = T.read_rate_units(spark, table_dir, fmt)
-        sample_result_rows(sample_rates_of(table, sample_size), run_id).write.mode("overwrite").parquet(
-            f"{results_dir}/query_execution_id={run_id}"
-        )
-        record(stage, "SUCCEEDED")
+        run_id = run_on_record(spark, sample_query(database, table, sample_size), lake_dir)
+        validated = validate_run(spark, run_id, lake_dir).persist()
+        [found] = validated.collect()
+        if not found["accepted"]:
+            raise RuntimeError(f"sample query {run_id} {found['reason']}")
+        record(stage, V.SUCCEEDED)
 
         stage = "validate"
-        stored = spark.read.schema("row_index int, cells array<string>").parquet(
-            f"{results_dir}/query_execution_id={run_id}"
-        ).select(F.lit(run_id).alias("query_execution_id"), "row_index", "cells")
-        counts = V.result_row_counts(stored)
-        rows = counts.first()
-        n_rows = 0 if rows is None else int(rows["rows"])
-        is_empty = n_rows == 0
-        status = V.FAILED if is_empty else V.SUCCEEDED
-        verdict = spark.createDataFrame([(n_rows, is_empty, status)], "rows bigint, is_empty boolean, status string")
-        point = spark.createDataFrame(
-            [(_dt.datetime.now(_dt.timezone.utc), namespace, V.EMPTY_RESULTS_METRIC,
-              [("WorkGroup", "default"), ("Pipeline", pipeline)], 1.0 if is_empty else 0.0, "Count")],
-            "ts timestamp, namespace string, metric_name string, "
-            "dimensions array<struct<name: string, value: string>>, value double, unit string",
-        )
-        point.write.mode("append").parquet(f"{run_dir}/metric_points")
-        record(stage, "SUCCEEDED")
-        record("execution", "SUCCEEDED")
+        publish_datapoints(V.empty_result_metrics(validated, namespace, pipeline), table_path(lake_dir, "metric_points"))
+        validated.unpersist()
+        record(stage, V.SUCCEEDED)
+        record("execution", V.SUCCEEDED)
     except Exception as exc:
-        record(stage, "FAILED", str(exc))
-        record("execution", "FAILED", f"{stage} failed")
+        record(stage, V.FAILED, str(exc))
+        record("execution", V.FAILED, f"{stage} failed")
         raise
     finally:
-        spark.createDataFrame(log, STAGE_LOG_SCHEMA).write.mode("append").parquet(f"{run_dir}/stage_runs")
-    return verdict
+        rows = spark.createDataFrame(log, SCHEMAS["stage_runs"]).coalesce(1)
+        rows.write.mode("append").parquet(table_path(lake_dir, "stage_runs"))
+    verdict = (found["rows"], found["is_empty"], found["status"])
+    return spark.createDataFrame([verdict], "rows bigint, is_empty boolean, status string")
 
 
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,3 +151,21 @@ def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "raw_objects"),
         fresh_dir(spark, "etl"),
     )
+
+
+def record_sample_query(spark: SparkSession, tables_dir: str, database: str = "fx", table: str = "rates") -> DataFrame:
+    """Run the sample query on record and return the run as the validator finds it by its id.
+
+    The rate table is built from the raw zone and queried by name. Returns
+    query_execution_id, state, workgroup, rows, is_empty and status.
+    """
+    lake_dir = fresh_dir(spark, "sample_query")
+    table_dir = f"{lake_dir}/exchange_rates"
+    transform_all(spark, read_table(spark, tables_dir, "raw_objects"), table_dir, "parquet", f"{lake_dir}/quarantine")
+    T.register_rate_table(spark, table_dir, "parquet", database, table)
+    run_id = run_on_record(spark, sample_query(database, table), lake_dir)
+    known = read_table(spark, lake_dir, "query_runs").select("query_execution_id", "state")
+    verdict = validate_run(spark, run_id, lake_dir).select("query_execution_id", "workgroup", "rows", "is_empty", "status")
+    return known.join(verdict, "query_execution_id").select(
+        "query_execution_id", "state", "workgroup", "rows", "is_empty", "status"
+    )

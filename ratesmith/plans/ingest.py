@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.operators import ingest as I
+from ratesmith.operators.raw_zone import current_objects
 from ratesmith.session import fresh_dir
-from ratesmith.sources.lake import read_table
-
-LANDING_SCHEMA = (
-    "delivery_id bigint, key string, body string, start_date string, end_date string, "
-    "base_currency string, source string, landed_at timestamp"
-)
-
+from ratesmith.sources.lake import SCHEMAS, read_table
 
 # Reference SQL: URL and landing key per request (form encoding: space as '+').
 PLAN_REQUESTS_SQL = """
@@ -83,9 +78,15 @@ def write_landings(landed: DataFrame, landing_dir: str, landed_at) -> None:
     I.as_deliveries(landed, landed_at).write.mode("append").parquet(landing_dir)
 
 
+def read_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every delivery in a landing area, replaced ones included."""
+    return spark.read.schema(SCHEMAS["raw_objects"]).parquet(landing_dir)
+
+
 def read_landings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The deliveries in a landing area."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(landing_dir)
+    """The objects in a landing area: the newest delivery of each key."""
+    history = read_history(spark, landing_dir)
+    return current_objects(history, history.columns)
 
 
 def land_raw(spark: SparkSession, tables_dir: str, source: str = I.DEFAULT_SOURCE) -> DataFrame:

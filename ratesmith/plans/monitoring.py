@@ -10,7 +10,8 @@ from ratesmith.functions.time import micros_of, period_index, period_start
 from ratesmith.operators import alarms as A
 from ratesmith.operators import metrics as M
 from ratesmith.operators import retention as R
-from ratesmith.session import fresh_dir
+from ratesmith.session import fresh_dir, table_path
+from ratesmith.sinks.metric_store import COLUMNS, as_points, publish
 from ratesmith.sources.lake import read_table
 
 AS_OF = "2026-03-01T00:00:00Z"
@@ -280,17 +281,10 @@ def health_summary(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 def derived_datapoints(stage_runs: DataFrame, audit: DataFrame) -> DataFrame:
     """Datapoints derived from the run log (dimensions Resource, Pipeline) and the audit log (none)."""
-    stages = M.as_metric_points(
-        M.stage_failure_metrics(stage_runs), {"Resource": "dim_resource", "Pipeline": "dim_pipeline"}, "s:"
+    stages = as_points(
+        M.stage_failure_metrics(stage_runs), F.col("event_id"), {"Resource": "dim_resource", "Pipeline": "dim_pipeline"}
     )
-    denied = M.as_metric_points(M.unauthorized_call_metrics(audit), {}, "a:")
-    return stages.unionByName(denied)
-
-
-def all_datapoints(metric_points: DataFrame, derived: DataFrame) -> DataFrame:
-    """The metric store plus derived datapoints, each keyed for de-duplication."""
-    stored = A.with_point_key(metric_points).select("point_key", "ts", "namespace", "metric_name", "dimensions", "value")
-    return stored.unionByName(derived)
+    return stages.unionByName(as_points(M.unauthorized_call_metrics(audit), F.col("event_id"), {}))
 
 
 def monitoring_job(
@@ -303,17 +297,18 @@ def monitoring_job(
 ) -> DataFrame:
     """Derive counters, evaluate every rule and report per rule.
 
-    Appends the derived datapoints to the metric store, stores period sums and
-    state changes, and writes one notification row per alert, all under
-    ``out_dir``. Returns alarm periods, alerts and the final state per rule.
-    The derived datapoints (few: failures and denied calls) are cached so the
-    logs are scanned once.
+    Appends the derived datapoints to the metric store under ``out_dir``, evaluates all
+    that is there together with ``metric_points``, stores period sums and state changes
+    there too, and writes one notification row per alert. Returns alarm periods, alerts
+    and the final state per rule. A second run derives the same datapoints, with the same
+    ids, so they count once.
     """
-    derived = derived_datapoints(stage_runs, audit).persist()
+    spark, store = rules.sparkSession, table_path(out_dir, "metric_points")
     sums = states = None
     try:
-        derived.write.mode("append").parquet(f"{out_dir}/derived_points")
-        sums = A.period_sums(A.match_rules(all_datapoints(metric_points, derived), rules)).persist()
+        publish(derived_datapoints(stage_runs, audit), store)
+        points = metric_points.select(COLUMNS).unionByName(read_table(spark, out_dir, "metric_points").select(COLUMNS))
+        sums = A.period_sums(A.match_rules(A.with_point_key(points), rules)).persist()
         states = A.evaluate(sums).persist()
         sums.select("rule", period_start(F.col("k"), F.col("period_s")).alias("period_start"), "total", "points") \
             .write.mode("overwrite").parquet(f"{out_dir}/period_sums")
@@ -325,10 +320,10 @@ def monitoring_job(
         )
         A.evaluate_up_to(states, rules, micros_of(as_of)).write.mode("overwrite").parquet(f"{out_dir}/rule_report")
     finally:
-        for cached in (derived, sums, states):
+        for cached in (sums, states):
             if cached is not None:
                 cached.unpersist()
-    return rules.sparkSession.read.parquet(f"{out_dir}/rule_report")
+    return spark.read.parquet(f"{out_dir}/rule_report")
 
 
 def evaluate_all_alarms(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

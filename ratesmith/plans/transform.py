@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratesmith.operators import documents as D
 from ratesmith.operators import loads as L
 from ratesmith.operators.raw_zone import check_format
-from ratesmith.session import fresh_dir
+from ratesmith.session import exists, fresh_dir
 from ratesmith.sinks import rate_table as T
 from ratesmith.sources.lake import read_table
 
@@ -169,19 +169,24 @@ def transform_all(
     fmt: str,
     quarantine_dir: str,
 ) -> DataFrame:
-    """The transform job: check, quarantine, flatten and load every current raw document.
+    """The transform job: check, quarantine, flatten and load every current raw document that is new.
 
-    The format is checked before any work. Accepted documents replace their own
-    unit (an accepted document without entries clears it); rejected ones are
-    quarantined and leave their unit alone. Returns the rate table after the run.
+    The format is checked before any work. Documents that the table has taken in
+    before are not read again. Accepted documents replace their own unit (an accepted
+    document without entries clears it); rejected ones are quarantined and leave their
+    unit alone. Returns the rate table after the run.
     """
     fmt = check_format(fmt)
-    parsed = L.parsed_current_documents(raw).persist()
+    new = T.not_loaded(L.newest_keys(raw), table_dir).persist()
+    parsed = L.parsed_deliveries(raw, new).persist()
     try:
-        T.write_quarantine(L.rejected_documents(parsed), quarantine_dir)
-        T.write_rate_units(L.unit_rows(parsed), table_dir, fmt)
+        if not new.isEmpty() or not exists(spark, T.current_files(spark, table_dir)):
+            T.write_quarantine(L.rejected_documents(parsed), quarantine_dir)
+            T.write_rate_units(L.unit_rows(parsed), table_dir, fmt)
+            T.record_loaded(new, table_dir)
     finally:
         parsed.unpersist()
+        new.unpersist()
     return T.read_rate_units(spark, table_dir, fmt)
 
 

@@ -9,6 +9,7 @@ from ratesmith.operators import validation as V
 from ratesmith.operators.metrics import workgroup_query_metrics as _workgroup_query_metrics
 from ratesmith.session import fresh_dir
 from ratesmith.sinks import results as S
+from ratesmith.sinks.metric_store import as_points, publish
 from ratesmith.sources.lake import read_table
 
 # Reference SQL: data rows per run (distinct row indexes minus the header).
@@ -148,12 +149,17 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.validate_calls(calls, runs, results)
 
 
+def empty_result_points(datapoints: DataFrame) -> DataFrame:
+    """EmptyQueryResults datapoints in the metric store's shape, each made from its validator call."""
+    return as_points(datapoints, F.col("call_id"), {"WorkGroup": "dim_workgroup", "Pipeline": "dim_pipeline"})
+
+
 def publish_datapoints(datapoints: DataFrame, metric_store: str) -> None:
     """Append EmptyQueryResults datapoints to the metric store; a failed publish is logged, not raised."""
     import logging
 
     try:
-        V.as_metric_points(datapoints).write.mode("append").parquet(metric_store)
+        publish(empty_result_points(datapoints), metric_store)
     except Exception as exc:  # publishing must not fail the validation
         logging.getLogger("ratesmith.validation").error("failed to publish EmptyQueryResults datapoints: %s", exc)
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders that this process has made. Only these may be removed again.
+_MADE: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,7 +39,41 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/ratesmith/{name}/{uuid.uuid4().hex}"
+    return claim(f"{shared_dir(spark)}/ratesmith/{name}/{uuid.uuid4().hex}")
+
+
+def claim(path: str) -> str:
+    """Note that this process makes the folder ``path``, which did not exist before."""
+    _MADE.add(path)
+    return path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    files, found = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, ascending; none if it does not exist."""
+    files, found = _hadoop_path(spark, path)
+    return sorted(x.getPath().getName() for x in files.listStatus(found)) if files.exists(found) else []
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process made, or one inside it; leave any other where it is.
+
+    Returns whether it was removed. What stays is left to the storage's own lifecycle rules.
+    """
+    if not any(path == made or path.startswith(f"{made}/") for made in _MADE):
+        return False
+    files, found = _hadoop_path(spark, path)
+    return files.delete(found, True)
 
 
 def table_path(tables_dir: str, name: str) -> str:

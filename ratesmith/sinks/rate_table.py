@@ -5,8 +5,12 @@ not the number of documents. Every row names its source document, when that
 delivery landed and which load wrote it. Readers take, for each source, the rows
 of its newest delivery, so an older one that arrives late changes nothing, and a
 delivery loaded again counts once. A source whose newest delivery has no rates is
-one row without a date, which readers leave out. ``compact_rate_table`` writes
-what counts to a new folder.
+one row without a date, which readers leave out.
+
+The files lie in a numbered folder of the table. :func:`compact_rate_table` writes
+what counts to the next one, which readers follow from the moment Spark has marked
+it complete. Next to it the table lists the deliveries it has taken in, so that a
+later run can tell what is new.
 """
 
 from __future__ import annotations
@@ -18,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesmith.operators.raw_zone import check_format
+from ratesmith.session import claim, discard, exists, names_in
 
 UNIT_COLUMN = "source_key"
 DATA_SCHEMA = "base_currency string, target_currency string, rate double, date string"
 STORED_SCHEMA = f"{DATA_SCHEMA}, {UNIT_COLUMN} string, landed_us bigint, delivery_id bigint, load_id string"
 _VERSION = "struct(landed_us, delivery_id, load_id)"
+_FOLDER = "rates-"
+DELIVERY = [UNIT_COLUMN, "landed_at", "delivery_id"]
+DELIVERY_SCHEMA = f"{UNIT_COLUMN} string, landed_at timestamp, delivery_id bigint"
 
 # CSV dialect: header, commas, '"' quoting with '"' doubled inside, spaces kept,
 # null as an empty field and the empty string as "".
@@ -52,13 +60,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append ``units``: the four rate columns with source_key, landed_at and delivery_id.
+def current_files(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's files: the last one that was written completely."""
+    folders = [name for name in names_in(spark, path) if name.startswith(_FOLDER)]
+    complete = [name for name in folders if exists(spark, f"{path}/{name}/_SUCCESS")]
+    return f"{path}/{max(complete, default=_FOLDER + '00001')}"
 
-    Without the last two, the latest load of a source counts.
-    Parquet is Snappy-compressed. CSV follows :data:`CSV_WRITE_OPTIONS`.
-    """
-    fmt = check_format(fmt)
+
+def _write(units: DataFrame, folder: str, fmt: str) -> None:
     load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     for name, kind in (("landed_at", "timestamp"), ("delivery_id", "bigint")):
         if name not in units.columns:
@@ -67,46 +76,41 @@ def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> None:
     rows = units.select(
         "base_currency", "target_currency", "rate", "date", UNIT_COLUMN, landed, "delivery_id", F.lit(load_id).alias("load_id")
     )
+    if not exists(units.sparkSession, folder):
+        claim(folder)
     writer = rows.write.mode("append")
     if fmt == "parquet":
-        writer.option("compression", "snappy").parquet(path)
+        writer.option("compression", "snappy").parquet(folder)
     else:
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    refresh_rate_table(units.sparkSession)
+        writer.options(**CSV_WRITE_OPTIONS).csv(folder)
+
+
+def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append ``units``: the four rate columns with source_key, landed_at and delivery_id.
+
+    Without the last two, the latest load of a source counts.
+    Parquet is Snappy-compressed. CSV follows :data:`CSV_WRITE_OPTIONS`.
+    """
+    fmt = check_format(fmt)
+    _write(units, current_files(units.sparkSession, path), fmt)
 
 
-def _current(source: str) -> str:
-    """SQL for the rows of each source's newest delivery in a table of loads."""
+def _current(folder: str, fmt: str) -> str:
+    """SQL for the rows of each source's newest delivery among the loads in a folder."""
+    options = ", ".join(f"'{name}' = '{value}'" for name, value in CSV_READ_OPTIONS.items())
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in (x.split() for x in STORED_SCHEMA.split(", ")))
+    source = f"parquet.`{folder}`" if fmt == "parquet" else f"(SELECT {columns} FROM csv.`{folder}` WITH ({options}))"
     return (
         f"SELECT r.* FROM {source} r JOIN (SELECT {UNIT_COLUMN}, max({_VERSION}) AS newest FROM {source} "
         f"GROUP BY {UNIT_COLUMN}) n ON r.{UNIT_COLUMN} = n.{UNIT_COLUMN} "
-        "AND struct(r.landed_us, r.delivery_id, r.load_id) <=> n.newest WHERE r.date IS NOT NULL"
+        "AND struct(r.landed_us, r.delivery_id, r.load_id) <=> n.newest"
     )
 
 
-def _csv_options() -> str:
-    return ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items())
-
-
 def read_rate_units(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The rate table with ``source_key``: the rows of each source's newest delivery."""
-    view = f"rate_loads_{uuid.uuid4().hex}"
-    if check_format(fmt) == "parquet":
-        spark.read.schema(STORED_SCHEMA).parquet(path).createTempView(view)
-    else:
-        location = path.replace("'", "\\'")
-        spark.sql(f"CREATE TEMPORARY VIEW {view} ({STORED_SCHEMA}) USING csv OPTIONS ({_csv_options()}, 'path' '{location}')")
-    current = spark.sql(_current(view)).select(UNIT_COLUMN, "base_currency", "target_currency", "rate", "date")
-    spark.catalog.dropTempView(view)
-    return current
-
-
-def compact_rate_table(spark: SparkSession, path: str, new_path: str) -> None:
-    """Write the rows of a Parquet table that count to ``new_path``, a new folder, as one load."""
-    rows = read_rate_units(spark, path)
-    newest = spark.read.schema(STORED_SCHEMA).parquet(path).groupBy(UNIT_COLUMN).agg(F.max(F.struct("landed_us", "delivery_id")).alias("v"))
-    newest = newest.select(UNIT_COLUMN, F.timestamp_micros("v.landed_us").alias("landed_at"), "v.delivery_id")
-    write_rate_units(newest.join(rows, UNIT_COLUMN, "left"), new_path)
+    rows = spark.sql(_current(current_files(spark, path), check_format(fmt))).where("date IS NOT NULL")
+    return rows.select(UNIT_COLUMN, "base_currency", "target_currency", "rate", "date")
 
 
 def register_rate_table(
@@ -114,35 +118,50 @@ def register_rate_table(
 ) -> DataFrame:
     """Expose every unit under ``path`` as the four-column table ``database.table``.
 
-    Creates the database if absent. For Parquet the table is a view over the
-    folder itself, so units written later show without registering again. For
-    CSV the view reads a catalog table carrying the CSV options. Writers refresh
-    it under its default name; for other names call :func:`refresh_rate_table`.
+    Creates the database if absent. The table is a view over the folder of files
+    itself, so units written later show without registering again.
     """
-    fmt = check_format(fmt)
+    files = current_files(spark, path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    location = path.replace("'", "\\'")
-    if fmt == "parquet":
-        source = f"parquet.`{path}`"
-    else:
-        units = f"`{database}`.`{table}_units`"
-        spark.sql(f"DROP TABLE IF EXISTS {units}")
-        spark.sql(
-            f"CREATE TABLE {units} ({STORED_SCHEMA}) USING csv OPTIONS ({_csv_options()}) LOCATION '{location}'"
-        )
-        source = units
     spark.sql(
-        f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS "
-        f"SELECT base_currency, target_currency, rate, date FROM ({_current(source)})"
+        f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT base_currency, target_currency, rate, date "
+        f"FROM ({_current(files, check_format(fmt))}) WHERE date IS NOT NULL"
     )
     return spark.table(f"`{database}`.`{table}`")
 
 
-def refresh_rate_table(spark: SparkSession, database: str = "fx", table: str = "rates") -> None:
-    """Make units written since registration visible through a CSV registration."""
-    units = f"`{database}`.`{table}_units`"
-    if spark.catalog.tableExists(f"{database}.{table}_units"):
-        spark.catalog.refreshTable(units)
+def compact_rate_table(
+    spark: SparkSession, path: str, fmt: str = "parquet", database: str | None = None, table: str = "rates"
+) -> None:
+    """Replace the table's files by few that hold only the rows that count.
+
+    Readers of ``path`` move to the new files when these are complete, and readers of
+    ``database.table``, if given, when its view is replaced. Each source stays replaceable,
+    cleared ones too. The replaced files are removed if this process made their folder;
+    others are left to the storage's lifecycle rules. Loads must not run meanwhile.
+    """
+    fmt = check_format(fmt)
+    replaced = current_files(spark, path)
+    # Rebalanced, the number of files follows the size of the data.
+    rows = spark.sql(_current(replaced, fmt)).withColumn("landed_at", F.timestamp_micros("landed_us")).hint("rebalance")
+    number = int(replaced.rsplit(_FOLDER, 1)[1])
+    _write(rows, f"{path}/{_FOLDER}{number + 1:05d}", fmt)
+    if database is not None:
+        register_rate_table(spark, path, fmt, database, table)
+    discard(spark, replaced)
+
+
+def record_loaded(deliveries: DataFrame, path: str) -> None:
+    """List deliveries (source_key, landed_at, delivery_id) as taken in, rejected ones included."""
+    deliveries.select(*DELIVERY).write.mode("append").parquet(f"{path}/loaded")
+
+
+def not_loaded(deliveries: DataFrame, path: str) -> DataFrame:
+    """The ``deliveries`` that the table at ``path`` has not taken in yet."""
+    spark = deliveries.sparkSession
+    if not exists(spark, f"{path}/loaded/_SUCCESS"):
+        return deliveries
+    return deliveries.join(spark.read.schema(DELIVERY_SCHEMA).parquet(f"{path}/loaded"), DELIVERY, "left_anti")
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratesmith.functions.time import period_index
 from ratesmith.operators import alarms as A
 from ratesmith.plans.monitoring import dense_states_sql, rule_points_sql
+from ratesmith.plans.validation import empty_result_points
 from ratesmith.operators import validation as V
 from ratesmith.operators.loads import check_deliveries, newest_accepted, rejected_documents
 from ratesmith.operators.raw_zone import check_format
@@ -216,7 +217,7 @@ def run_validation(
         validated = V.validate_calls(batch, runs, results).persist()
         try:
             write_epoch(validated, epoch_id, verdicts_dir)
-            write_epoch(V.as_metric_points(V.empty_result_metrics(validated)), epoch_id, points_dir)
+            write_epoch(empty_result_points(V.empty_result_metrics(validated)), epoch_id, points_dir)
         finally:
             validated.unpersist()
 

@@ -61,6 +61,13 @@ CASES = [
     ('{"base": "E", "rates": {"d": {"USD": Infinity, "X": -Infinity}}}', None),
     ('{"base": "E", "note": "NaN", "rates": {"d": {"USD": NaN}}}', None),
     ('{"base": "E", "rates": {"d": {"USD": "NaN", "USD": 1.5}}}', None),
+    ('{"base": "E", "rates": {"d": {"USD": "x", "USD": 1.5, "GBP": {}, "GBP": null}}}', None),
+    ('{"base": "E", "rates": {"d": {"USD": 1.5, "USD": "x"}}}', "rate_not_number"),
+    ('{"base": "E", "rates": {"d": 5, "d": {"USD": 1.5}}}', None),
+    ('{"base": "E", "rates": {"d": {"USD": 1.5}, "d": 5}}', "day_not_object"),
+    ('{"base": "E", "rates": 5, "rates": {"d": {"USD": 1.5}}}', None),
+    ('{"base": "E", "rates": {"d": {"USD": 1.5}}, "rates": 5}', "rates_not_object"),
+    ('{"base": "E", "rates": {"d": {"USD": {"x": 1, "x": 2}}}}', "rate_not_number"),
 ]
 
 

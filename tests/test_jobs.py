@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from ratesmith.operators import raw_zone as R
+from ratesmith.operators import validation as V
+from ratesmith.operators.alarms import default_rules
 from ratesmith.plans import etl as E
+from ratesmith.plans import ingest as IP
+from ratesmith.plans import monitoring as MP
 from ratesmith.plans import transform as TP
+from ratesmith.plans import validation as VP
+from ratesmith.sinks import rate_table as T
+from ratesmith.sinks.query_runs import run_on_record
+from ratesmith.sources.lake import read_table
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -64,26 +72,91 @@ def _lake(spark, bodies, replies_ok=True):
     return requests, replies, raw
 
 
+def _rows(spark, lake, name):
+    return read_table(spark, lake, name).collect()
+
+
 def test_run_etl_samples_validates_and_logs(spark, tmp_dir):
     many = '{"base": "GBP", "rates": {' + ",".join(f'"d{i}": {{"USD": {i}.5}}' for i in range(150)) + "}}"
     requests, replies, raw = _lake(spark, [many, "{broken"])
     verdict = E.run_etl_job(spark, requests, replies, raw, tmp_dir).collect()
     assert [tuple(r) for r in verdict] == [(100, False, "SUCCEEDED")]
-    stages = {r.stage: r.outcome for r in spark.read.parquet(f"{tmp_dir}/stage_runs").collect()}
+    stages = {r.stage: r.outcome for r in _rows(spark, tmp_dir, "stage_runs")}
     assert stages == {"ingest": "SUCCEEDED", "transform": "SUCCEEDED", "query": "SUCCEEDED",
                       "validate": "SUCCEEDED", "execution": "SUCCEEDED"}
-    point = spark.read.parquet(f"{tmp_dir}/metric_points").collect()
-    assert [(p.metric_name, p.value) for p in point] == [("EmptyQueryResults", 0.0)]
-    table = spark.read.parquet(f"{tmp_dir}/exchange_rates").filter(F.col("date").isNotNull())
-    assert table.count() == 151
+    assert [(p.metric_name, p.value) for p in _rows(spark, tmp_dir, "metric_points")] == [("EmptyQueryResults", 0.0)]
+    assert T.read_rate_units(spark, f"{tmp_dir}/exchange_rates").count() == 151
     assert {r.source_key for r in spark.read.parquet(f"{tmp_dir}/quarantine").collect()} == {"k1.json"}
+    # The validator jobs find the run, its result and the call in the lake.
+    [found] = VP.validate_query_runs(spark, tmp_dir).collect()
+    assert (found.accepted, found.workgroup, found.rows) == (True, "default", 100)
+    [run] = _rows(spark, tmp_dir, "query_runs")
+    assert run.query_execution_id == found.query_execution_id and "LIMIT 100" in run.query_text
+    header = read_table(spark, tmp_dir, "query_results").where("row_index = 0").first()
+    assert header.cells == ["base_currency", "target_currency", "rate", "date"]
 
 
 def test_run_etl_empty_table_fails_validation(spark, tmp_dir):
     requests, replies, raw = _lake(spark, ['{"base": "GBP", "rates": {}}'], replies_ok=False)
     verdict = E.run_etl_job(spark, requests, replies, raw, tmp_dir).collect()
     assert [tuple(r) for r in verdict] == [(0, True, "FAILED")]
-    point = spark.read.parquet(f"{tmp_dir}/metric_points").collect()
-    assert [p.value for p in point] == [1.0]
+    assert [p.value for p in _rows(spark, tmp_dir, "metric_points")] == [1.0]
     failed = spark.read.parquet(f"{tmp_dir}/failed_requests").collect()
     assert [(r.request_id, r.reason) for r in failed] == [(1, "http_status")]
+
+
+def test_a_later_run_in_the_same_lake_loads_the_newer_rates(spark, tmp_dir):
+    requests, replies, raw = _lake(spark, ['{"base": "GBP", "rates": {"d": {"USD": 1.2}}}'])
+    newer = replies.withColumn("body", F.replace("body", F.lit("1.1"), F.lit("2.5")))
+    for served, rate in ((replies, 1.1), (newer, 2.5), (replies, 1.1)):
+        E.run_etl_job(spark, requests, served, raw, tmp_dir)
+        table = {(r.base_currency, r.rate) for r in T.read_rate_units(spark, f"{tmp_dir}/exchange_rates").collect()}
+        assert table == {("GBP", 1.2), ("EUR", rate)}
+        assert {r.rate for r in spark.table("fx.rates").collect()} == {1.2, rate}
+    history, landed = IP.read_history(spark, f"{tmp_dir}/raw_landing"), IP.read_landings(spark, f"{tmp_dir}/raw_landing")
+    assert history.select("landed_at").distinct().count() == 3
+    assert [r.landed_at for r in landed.collect()] == [history.agg(F.max("landed_at")).first()[0]]
+    # Each run has its own log rows, query run and datapoint.
+    assert [len({r[0] for r in _rows(spark, tmp_dir, x)}) for x in ("stage_runs", "query_runs", "metric_points")] == [15, 3, 3]
+    # Unchanged documents are loaded once: one row of the raw zone, and one for each landing.
+    assert spark.read.parquet(f"{tmp_dir}/exchange_rates/loaded").count() == 4
+
+
+def test_a_failing_sample_query_is_recorded_and_ends_the_run(spark, tmp_dir):
+    run_id = run_on_record(spark, "SELECT * FROM no_such_table", tmp_dir)
+    assert [(r.query_execution_id, r.state) for r in _rows(spark, tmp_dir, "query_runs")] == [(run_id, "FAILED")]
+    [found] = E.validate_run(spark, run_id, tmp_dir).collect()
+    assert (found.accepted, found.reason, found.rows) == (False, "not_succeeded", None)
+
+    requests, replies, raw = _lake(spark, ["{}"])
+    with pytest.raises(RuntimeError, match="not_succeeded"):
+        E.run_etl_job(spark, requests, replies, raw, tmp_dir, sample_size=-1)
+    outcomes = {r.stage: r.outcome for r in _rows(spark, tmp_dir, "stage_runs")}
+    assert outcomes == {"ingest": "SUCCEEDED", "transform": "SUCCEEDED", "query": "FAILED", "execution": "FAILED"}
+    assert {r.metric_name for r in MP.stage_failure_metrics(spark, tmp_dir).collect()} == {"QueryFailed", "ExecutionsFailed"}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_the_recorded_sample_query_is_found_by_its_id(spark, scale):
+    tables = data_dir(scale)
+    [found] = E.record_sample_query(spark, tables).collect()
+    assert tuple(found)[1:] == ("SUCCEEDED", "default", 100, False, "SUCCEEDED")
+    assert found.query_execution_id not in set(brute.table(tables, "query_runs").query_execution_id)
+
+
+def test_two_published_empty_results_raise_the_alert(spark, tmp_dir):
+    # Validator calls one minute apart, made up for the test; the second is published twice.
+    schema = "call_id bigint, called_at timestamp, workgroup string, accepted boolean, rows bigint"
+    default_rules(spark).write.parquet(f"{tmp_dir}/alarm_rules.parquet")
+    for call, minute in ((1, 5), (2, 6), (2, 6)):
+        validated = spark.createDataFrame([(call, T0 + dt.timedelta(minutes=minute), "default", True, 0)], schema)
+        VP.publish_datapoints(V.empty_result_metrics(validated), f"{tmp_dir}/metric_points.parquet")
+    sums = {r.period_start.minute: r.total for r in MP.period_sums(spark, tmp_dir).collect()}
+    assert sums == {5: 1.0, 6: 1.0}
+    assert [(r.rule, r.period_start.minute) for r in MP.alert_events(spark, tmp_dir).collect()] == [("empty-results", 6)]
+
+
+def test_monitoring_again_counts_derived_datapoints_once(spark, tmp_dir):
+    tables = [read_table(spark, data_dir("odd"), x) for x in ("metric_points", "stage_runs", "audit_events", "alarm_rules")]
+    first, second = (sorted(map(tuple, MP.monitoring_job(*tables, tmp_dir).collect())) for _ in range(2))
+    assert first == second

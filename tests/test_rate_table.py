@@ -12,6 +12,7 @@ import brute
 from conftest import data_dir
 from ratesmith.operators import loads as L
 from ratesmith.plans import transform as TP
+from ratesmith.session import discard, exists, fresh_dir, names_in
 from ratesmith.sinks import rate_table as T
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -102,7 +103,6 @@ def test_catalog_table_shows_later_units(spark, tmp_dir, fmt):
     assert table.columns == ["base_currency", "target_currency", "rate", "date"]
     assert table.count() == 1
     T.write_rate_units(spark.createDataFrame([("b.json", "GBP", "USD", 2.0, "d")], UNITS), path, fmt)
-    T.refresh_rate_table(spark, "fx_test", f"rates_{fmt}")
     assert spark.table(f"fx_test.rates_{fmt}").count() == 2
 
 
@@ -137,8 +137,64 @@ def test_only_a_newer_delivery_replaces_a_source(spark, tmp_dir):
     assert load(new) == load((long_key, at[0], 9, "EUR", "USD", 9.0, "2026-01-01")) == [("b", 3.0), (long_key, 1.5)]
     # A newer delivery without rates clears its source.
     assert load(("b", at[2], 2, None, None, None, None)) == [(long_key, 1.5)]
-    T.compact_rate_table(spark, f"{tmp_dir}/rates", f"{tmp_dir}/compact")
-    assert T.read_rate_units(spark, f"{tmp_dir}/compact").count() == 1
+    T.compact_rate_table(spark, f"{tmp_dir}/rates")
+    # Compacted, a cleared source still turns away older deliveries, and others still give way to newer ones.
+    assert load(("b", at[0], 1, "EUR", "USD", 3.0, "2026-01-01")) == [(long_key, 1.5)]
+    assert load((long_key, at[2], 1, "EUR", "USD", 2.5, "2026-01-01")) == [(long_key, 2.5)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_compaction_replaces_many_files_by_few_for_all_readers(spark, tmp_dir, fmt):
+    path = f"{tmp_dir}/t"
+    for k in range(5):
+        rows = [(f"{k}-{j}.json", "EUR", "USD", float(j), "d") for j in range(20)]
+        T.write_rate_units(spark.createDataFrame(rows, UNITS).repartition(4), path, fmt)
+    T.register_rate_table(spark, path, fmt, "fx_compact", fmt)
+    before, replaced = sorted(map(_key, T.read_rate_units(spark, path, fmt).collect())), T.current_files(spark, path)
+    assert len([x for x in names_in(spark, replaced) if x.startswith("part-")]) >= 20
+
+    T.compact_rate_table(spark, path, fmt, "fx_compact", fmt)
+    files = T.current_files(spark, path)
+    assert files != replaced and not exists(spark, replaced)
+    assert len([x for x in names_in(spark, files) if x.startswith("part-")]) <= 2
+    assert sorted(map(_key, T.read_rate_units(spark, path, fmt).collect())) == before
+    assert spark.table(f"fx_compact.{fmt}").count() == 100
+    T.write_rate_units(spark.createDataFrame([("0-0.json", "EUR", "USD", 99.0, "d")], UNITS), path, fmt)
+    assert spark.table(f"fx_compact.{fmt}").where("rate = 99").count() == 1
+    assert spark.table(f"fx_compact.{fmt}").count() == 100
+
+
+def test_an_unfinished_compaction_is_not_read(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    T.write_rate_units(spark.createDataFrame([("a", "EUR", "USD", 1.0, "d")], UNITS), path)
+    rows = spark.createDataFrame([("a", "EUR", "USD", 2.0, "d")], UNITS)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/rates-00002")
+    assert [r.rate for r in T.read_rate_units(spark, path).collect()] == [1.0]
+
+
+def test_only_folders_of_this_process_are_removed(spark, tmp_dir):
+    spark.range(1).write.parquet(f"{tmp_dir}/theirs")
+    assert not discard(spark, f"{tmp_dir}/theirs") and exists(spark, f"{tmp_dir}/theirs")
+    ours = fresh_dir(spark, "case")
+    spark.range(1).write.parquet(f"{ours}/x")
+    assert discard(spark, f"{ours}/x") and not exists(spark, f"{ours}/x")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_a_transform_of_an_unchanged_raw_zone_writes_nothing(spark, tmp_dir, fmt):
+    raw = spark.read.parquet(f"{data_dir('odd')}/raw_objects.parquet")
+    first = TP.transform_all(spark, raw, f"{tmp_dir}/t", fmt, f"{tmp_dir}/q").collect()
+    files = names_in(spark, T.current_files(spark, f"{tmp_dir}/t"))
+    again = TP.transform_all(spark, raw, f"{tmp_dir}/t", fmt, f"{tmp_dir}/q").collect()
+    assert sorted(map(_key, again)) == sorted(map(_key, first))
+    assert names_in(spark, T.current_files(spark, f"{tmp_dir}/t")) == files
+    # One more delivery of a known key loads that document only.
+    more = _deliveries(spark, [("new.json", '{"base": "EUR", "rates": {"d": {"USD": 4.5}}}')])
+    columns = [c if c in more.columns else F.lit(None).cast("string").alias(c) for c in raw.columns]
+    third = TP.transform_all(spark, raw.unionByName(more.select(*columns)), f"{tmp_dir}/t", fmt, f"{tmp_dir}/q")
+    assert third.count() == len(first) + 1
+    added = set(names_in(spark, T.current_files(spark, f"{tmp_dir}/t"))) - set(files)
+    assert sum(x.startswith("part-") for x in added) == 1
 
 
 def test_table_of_rejected_documents_is_empty_and_readable(spark, tmp_dir):
@@ -148,5 +204,4 @@ def test_table_of_rejected_documents_is_empty_and_readable(spark, tmp_dir):
         T.write_rate_units(spark.createDataFrame([], schema), path, fmt)
         assert T.register_rate_table(spark, path, fmt, "fx", f"none_{fmt}").count() == 0
         T.write_rate_units(spark.createDataFrame([("a", "EUR", "\ue000", 1.0, "d")], schema), path, fmt)
-        T.refresh_rate_table(spark, "fx", f"none_{fmt}")
         assert [r.target_currency for r in spark.table(f"fx.none_{fmt}").collect()] == ["\ue000"]
