@@ -160,3 +160,17 @@ def string_field(text: Column, field: str) -> Column:
         .otherwise(as_array.isNotNull())
     )
     return F.when(top.isNotNull() & syntax_ok(text) & raw.isNotNull() & ~not_string, raw)
+
+
+def nested_string(text: Column, parent: str, field: str) -> Column:
+    """``field`` of the object ``parent`` at the top level of a JSON object, when it is a JSON string.
+
+    A parent that is no object, such as a text holding JSON, has no fields. The last
+    value of a repeated key counts, for both.
+    """
+    kind = F.schema_of_variant(last_value(parse_typed(text, "map<string, variant>"), parent))
+    # Values are not told apart that way where an object inside them repeats a key.
+    as_fields = parse_typed(text, f"struct<`{parent}`: map<string, string>>")[parent]
+    is_object = F.coalesce(kind.startswith("OBJECT"), as_fields.isNotNull())
+    value = last_value(parse_typed(last_value(object_entries_raw(text), parent), "map<string, variant>"), field)
+    return F.when(is_object & (F.schema_of_variant(value) == "STRING"), F.try_variant_get(value, "$", "string"))

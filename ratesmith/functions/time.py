@@ -26,6 +26,11 @@ def period_start(index: Column, period_s) -> Column:
     return F.timestamp_seconds(index * _as_column(period_s).cast("bigint"))
 
 
+def real_date(text: Column) -> Column:
+    """The date that a text names as YYYY-MM-DD, null if it is written otherwise or does not exist."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def micros_of(ts_text: str) -> int:
     """Microseconds since the epoch of an ISO-8601 UTC time such as ``2026-03-01T00:00:00Z``."""
     from datetime import datetime, timezone

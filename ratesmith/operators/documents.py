@@ -70,12 +70,16 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     stage0 = docs.select("*", J.object_entries_array(text).alias("_objects"), J.syntax_ok(text).alias("_syntax_ok"))
     stage1 = stage0.select("*", J.single_element(F.col("_objects")).alias("_top"))
     one_object = F.col("_top").isNotNull() & F.coalesce(F.col("_syntax_ok"), F.lit(False))
-    has_rates = F.coalesce(J.has_key(F.col("_top"), "rates"), F.lit(False))
+    # Of repeated ``rates``, only the last is parsed.
+    times = F.size(F.filter(F.map_keys("_top"), lambda key: key == "rates"))
+    has_rates = F.coalesce(times > 0, F.lit(False))
+    last_rates = F.concat(F.lit('{"rates":'), J.last_value(F.col("_top"), "rates"), F.lit("}"))
+    rates_text = F.when(times > 1, last_rates).otherwise(text)
     stage2 = stage1.select(
         "*",
         one_object.alias("_one_object"),
         (one_object & has_rates).alias("_has_rates"),
-        J.dedupe_map(F.when(one_object & has_rates, J.parse_typed(text, RATES_TYPED)["rates"])).alias("_typed"),
+        J.dedupe_map(F.when(one_object & has_rates, J.parse_typed(rates_text, RATES_TYPED)["rates"])).alias("_typed"),
     )
     # The parse to numbers fails on any value of another type, even one that a repeated key replaces,
     # and takes the strings "NaN" and "Infinity" for numbers. Only such documents are parsed again.
@@ -85,9 +89,9 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     stage3 = stage2.select(
         "*",
         unsure.alias("_unsure"),
-        F.when(unsure, _last_values(text)).alias("_exact"),
-        F.when(unsure, J.parse_typed(text, RATES_AS_OBJECT)["rates"]).alias("_as_object"),
-        F.when(unsure, J.dedupe_map(J.parse_typed(text, RATES_DAYS_AS_OBJECTS)["rates"])).alias("_days_as_objects"),
+        F.when(unsure, _last_values(rates_text)).alias("_exact"),
+        F.when(unsure, J.parse_typed(rates_text, RATES_AS_OBJECT)["rates"]).alias("_as_object"),
+        F.when(unsure, J.dedupe_map(J.parse_typed(rates_text, RATES_DAYS_AS_OBJECTS)["rates"])).alias("_days_as_objects"),
     )
     exact, days_as_objects = F.col("_exact"), F.col("_days_as_objects")
     not_a_number = _any_rate(exact, lambda r: ~F.schema_of_variant(r).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"))

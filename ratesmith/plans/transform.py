@@ -66,7 +66,7 @@ SELECT key AS doc_id, key AS source_key, arg_max(delivery_id, (landed_at, delive
 FROM raw_objects WHERE suffix(key, '.json') GROUP BY key
 """
 
-_ALL_DELIVERIES = """
+ALL_DELIVERIES_SQL = """
 SELECT CAST(delivery_id AS VARCHAR) AS doc_id, key AS source_key, delivery_id, landed_at, body
 FROM raw_objects WHERE suffix(key, '.json')
 """
@@ -108,7 +108,7 @@ FROM flat GROUP BY ALL HAVING count(DISTINCT source_key) >= 2
 
 
 # Reference SQL: per key, the rows of its newest accepted delivery.
-REPLACE_BY_SOURCE_SQL = checked_documents_sql(_ALL_DELIVERIES) + """,
+REPLACE_BY_SOURCE_SQL = checked_documents_sql(ALL_DELIVERIES_SQL) + """,
 winner AS (SELECT source_key, arg_max(doc_id, (landed_at, delivery_id)) AS doc_id
            FROM checked WHERE reason IS NULL GROUP BY source_key)
 SELECT f.source_key, f.base_currency, f.target_currency, f.rate, f.date

@@ -13,6 +13,11 @@ from ratesmith.session import table_path
 
 DIMENSIONS = "array<struct<name: string, value: string>>"
 
+_DELIVERIES = (
+    "delivery_id bigint, key string, body string, start_date string, end_date string, base_currency string, "
+    "source string, landed_at timestamp"
+)
+
 SCHEMAS = {
     "rate_requests": (
         "request_id bigint, base_currency string, start_date string, end_date string, api_root string, "
@@ -21,10 +26,8 @@ SCHEMAS = {
     "api_replies": (
         "reply_id bigint, request_id bigint, fetched_at timestamp, status_code int, elapsed_ms int, body string"
     ),
-    "raw_objects": (
-        "delivery_id bigint, key string, body string, start_date string, end_date string, base_currency string, "
-        "source string, landed_at timestamp"
-    ),
+    "raw_objects": _DELIVERIES,
+    "mirror_objects": _DELIVERIES,
     "query_runs": (
         "query_execution_id string, workgroup string, state string, submitted_at timestamp, "
         "completed_at timestamp, query_text string, output_location string, scanned_bytes bigint, reused boolean"

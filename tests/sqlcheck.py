@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "rate_requests", "api_replies", "raw_objects", "query_runs", "query_results", "validation_calls",
-    "stage_runs", "metric_points", "audit_events", "alarm_rules",
+    "stage_runs", "metric_points", "audit_events", "alarm_rules", "mirror_objects",
 ]
 
 
