@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from ratesmith.functions.time import micros_of, period_index, period_start
 from ratesmith.operators import alarms as A
 from ratesmith.operators import metrics as M
-from ratesmith.operators import retention as R
 from ratesmith.session import fresh_dir, table_path
+from ratesmith.sinks import log_store
 from ratesmith.sinks.metric_store import COLUMNS, as_points, publish
 from ratesmith.sources.lake import read_table
 
 AS_OF = "2026-03-01T00:00:00Z"
 AUDIT_AS_OF = "2026-04-15T00:00:00Z"
+QUERY_RESULT_DAYS = 1
+RUN_LOG_DAYS = 30
+AUDIT_LOG_DAYS = 90
 
 # Reference SQL: unauthorized-call datapoints.
 UNAUTHORIZED_CALL_METRICS_SQL = """
@@ -405,30 +408,31 @@ def unauthorized_call_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fixed_alarm_report(states, "calls", as_count=True)
 
 
+def _retained(rows: DataFrame, name: str, time_column: str, as_of: str, days: int) -> DataFrame:
+    """Keep ``rows`` in a log store of their own, let it expire, and read what the store then holds."""
+    spark = rows.sparkSession
+    path = fresh_dir(spark, f"retention_{name}")
+    table = f"fx_logs.{name}_{path.rpartition('/')[2]}"
+    log_store.append(rows, table, path, time_column)
+    log_store.expire(spark, table, time_column, as_of, days)
+    return spark.table(table)
+
+
 def expire_query_results(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Result rows kept by the one-day retention, written as the store's new version."""
-    kept = R.expire_query_results(_t(spark, tables_dir, "query_results"), _t(spark, tables_dir, "query_runs"), as_of)
-    return _new_version(spark, kept, "query_results")
+    """Drop result rows of runs that completed more than a day ago, never, or are unknown."""
+    results, runs = _t(spark, tables_dir, "query_results"), _t(spark, tables_dir, "query_runs")
+    timed = results.join(runs.select("query_execution_id", "completed_at"), "query_execution_id", "left")
+    kept = _retained(timed, "query_results", "completed_at", as_of, QUERY_RESULT_DAYS)
+    return kept.select(*results.columns)
 
 
 def expire_run_logs(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Run-log rows kept by the thirty-day retention."""
-    kept = R.keep_recent(_t(spark, tables_dir, "stage_runs"), "ts", as_of, R.RUN_LOG_DAYS)
-    return _new_version(spark, kept, "stage_runs")
+    """Drop run-log rows older than thirty days."""
+    rows = _t(spark, tables_dir, "stage_runs")
+    return _retained(rows, "stage_runs", "ts", as_of, RUN_LOG_DAYS).select(*rows.columns)
 
 
 def expire_audit_logs(spark: SparkSession, tables_dir: str, as_of: str = AUDIT_AS_OF) -> DataFrame:
-    """Audit events kept by the ninety-day retention."""
-    kept = R.keep_recent(_t(spark, tables_dir, "audit_events"), "event_time", as_of, R.AUDIT_LOG_DAYS)
-    return _new_version(spark, kept, "audit_events")
-
-
-def _new_version(spark: SparkSession, kept: DataFrame, name: str) -> DataFrame:
-    """Write the retained rows as a new version of a store and read it back.
-
-    Retention never deletes files it did not create: the store's next version
-    holds only the kept rows, and readers move to it.
-    """
-    path = f"{fresh_dir(spark, 'retention')}/{name}"
-    kept.write.mode("overwrite").parquet(path)
-    return spark.read.schema(kept.schema).parquet(path)
+    """Drop audit events older than ninety days."""
+    rows = _t(spark, tables_dir, "audit_events")
+    return _retained(rows, "audit_events", "event_time", as_of, AUDIT_LOG_DAYS).select(*rows.columns)
