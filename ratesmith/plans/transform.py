@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratesmith.functions.time import micros_of
 from ratesmith.operators import documents as D
 from ratesmith.operators import loads as L
 from ratesmith.operators.raw_zone import check_format
@@ -261,6 +262,24 @@ def load_deliveries(spark: SparkSession, deliveries: DataFrame, table_dir: str,
     return T.read_rate_units(spark, table_dir, fmt)
 
 
+def compact_rate_table(
+    spark: SparkSession, tables_dir: str, fmt: str = "parquet", before: str = "2026-02-01T00:00:00Z", database: str = "fx",
+    table: str = "rates",
+) -> DataFrame:
+    """Load what landed before a time, compact the table, load the rest, and read it through the catalog.
+
+    Compacting changes no row, so the time does not matter. Returns the rates with their source_key.
+    """
+    run, raw = fresh_dir(spark, "compaction"), _raw(spark, tables_dir)
+    table_dir = f"{run}/exchange_rates"
+    early = F.unix_micros("landed_at") < micros_of(before)
+    load_deliveries(spark, raw.where(early), table_dir, fmt, f"{run}/quarantine")
+    T.register_rate_table(spark, table_dir, fmt, database, table)
+    T.compact_rate_table(spark, table_dir, fmt, database, table)
+    load_deliveries(spark, raw.where(~early), table_dir, fmt, f"{run}/quarantine")
+    return spark.table(f"`{database}`.`{table}_by_source`")
+
+
 def sample_rates_of(table: DataFrame, n: int = 100, order_by: list[str] | None = None) -> DataFrame:
     """Any ``n`` rows of a rate table, all four columns, in no order.
 

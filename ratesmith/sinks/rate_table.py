@@ -119,14 +119,14 @@ def register_rate_table(
     """Expose every unit under ``path`` as the four-column table ``database.table``.
 
     Creates the database if absent. The table is a view over the folder of files
-    itself, so units written later show without registering again.
+    itself, so units written later show without registering again. A second view,
+    ``<table>_by_source``, also names the source document of each row.
     """
-    files = current_files(spark, path)
+    rows = f"FROM ({_current(current_files(spark, path), check_format(fmt))}) WHERE date IS NOT NULL"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT base_currency, target_currency, rate, date "
-        f"FROM ({_current(files, check_format(fmt))}) WHERE date IS NOT NULL"
-    )
+    for name, columns in ((table, ""), (f"{table}_by_source", f"{UNIT_COLUMN}, ")):
+        select = f"SELECT {columns}base_currency, target_currency, rate, date {rows}"
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {select}")
     return spark.table(f"`{database}`.`{table}`")
 
 

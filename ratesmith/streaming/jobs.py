@@ -8,6 +8,8 @@ returns it; each ``current_*`` reads the job's result as it stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,7 @@ from ratesmith.operators.raw_zone import check_format
 from ratesmith.session import broadcast_if_small
 from ratesmith.sinks import rate_table as T
 from ratesmith.streaming.aggregations import period_sums_stream, stage_failures_stream, unauthorized_calls_stream
-from ratesmith.streaming.sinks import EPOCH, read_latest, start_append, start_upsert, write_epoch
+from ratesmith.streaming.sinks import EPOCH, day_of, read_latest, start_append, start_upsert, write_epoch
 
 # Reference SQL: the final per-rule period sums of the metric stream (10-minute lateness bound).
 STREAMING_PERIOD_SUMS_SQL = rule_points_sql(
@@ -94,41 +96,37 @@ def run_period_sums(
     return start_upsert(updates, sink_dir, checkpoint_dir, state_partitions=state_partitions)
 
 
-def current_period_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Per-rule period sums as they stand."""
-    return read_latest(spark, sink_dir, PERIOD_SUMS_SCHEMA, ["rule", "period_start"])
+def current_period_sums(spark: SparkSession, sink_dir: str, days: Iterable[int] | None = None) -> DataFrame:
+    """Per-rule period sums as they stand, of all periods or of those that start on some days."""
+    return read_latest(spark, sink_dir, PERIOD_SUMS_SCHEMA, ["rule", "period_start"], days)
 
 
 STATES_SCHEMA = "rule string, period_start timestamp, total double, alarm boolean"
 
 
+def affected_days(updated: DataFrame, longest_window_s: int) -> list[int]:
+    """The days that hold any period whose sum can decide the state of an updated period or be decided with it."""
+    margin = F.expr(f"INTERVAL {int(longest_window_s)} SECONDS")
+    shifted = F.explode(F.array(F.col("period_start") - margin, F.col("period_start"), F.col("period_start") + margin))
+    found = {row["day"] for row in updated.select(shifted.alias("at")).select(day_of(F.col("at")).alias("day")).distinct().collect()}
+    # A window longer than a day also spans the days between.
+    between = range(longest_window_s // 86_400 + 1)
+    return sorted({day + k for day in found for k in between if day + k <= max(found)})
+
+
 def affected_states(updated: DataFrame, sums: DataFrame, rules: DataFrame) -> DataFrame:
     """States of the periods whose look-back window holds an updated period sum.
 
     For a rule with ``n`` periods, an update at period ``k`` can change the
-    states of ``k .. k + n - 1``; those are evaluated from the stored sums of
-    ``k - n + 1 .. k + n - 1`` only, so each batch's work follows its updates,
-    not the whole history.
+    states of ``k .. k + n - 1``. ``sums`` must hold all sums that these look back on.
     """
     params = broadcast_if_small(rules.select(*A.RULE_PARAMS))
-    touched = (
-        updated.join(params, "rule")
-        .select("rule", "n", period_index(F.col("period_start"), F.col("period_s")).alias("k"))
-        .groupBy("rule", "n")
-        .agg(F.min("k").alias("_lo"), F.max("k").alias("_hi"))
-    )
-    keyed = sums.join(params, "rule").select(
-        *A.RULE_PARAMS, period_index(F.col("period_start"), F.col("period_s")).alias("k"), "total"
-    )
-    # ``touched`` has at most one row per rule, so it is as small as the checked rule table.
-    near = keyed.join(F.broadcast(touched.drop("n")), "rule").filter(
-        (F.col("k") >= F.col("_lo") - F.col("n") + 1) & (F.col("k") <= F.col("_hi") + F.col("n") - 1)
-    )
-    states = A.evaluate(near.select(*A.RULE_PARAMS, "k", "total"))
-    in_range = states.join(F.broadcast(touched.drop("n")), "rule").filter(
-        (F.col("k") >= F.col("_lo")) & (F.col("k") <= F.col("_hi") + F.col("n") - 1)
-    )
-    return in_range.select("rule", "period_start", "total", (F.col("state") == A.ALARM).alias("alarm"))
+    index = period_index(F.col("period_start"), F.col("period_s")).alias("k")
+    changed = updated.join(params, "rule").select("rule", "n", index)
+    affected = changed.select("rule", F.explode(F.sequence(F.col("k"), F.col("k") + F.col("n") - 1)).alias("k"))
+    states = A.evaluate(sums.join(params, "rule").select(*A.RULE_PARAMS, index, "total"))
+    settled = states.join(affected, ["rule", "k"], "left_semi")
+    return settled.select("rule", "period_start", "total", (F.col("state") == A.ALARM).alias("alarm"))
 
 
 def run_alarms(
@@ -137,14 +135,16 @@ def run_alarms(
 ) -> StreamingQuery:
     """Evaluate alarm rules continuously: after each batch of sums, re-evaluate the affected periods.
 
-    The period states go to an upsert sink keyed by (rule, period); a period's
-    latest state says whether it is in ALARM.
+    A batch reads the stored sums of the days it touches, not the whole history. The period
+    states go to an upsert sink keyed by (rule, period); a period's latest state says whether
+    it is in ALARM.
     """
     static_rules = rules.select(*A.RULE_PARAMS).persist()
+    longest_window_s = int(rules.agg(F.max(F.col("n") * F.col("period_s"))).first()[0] or 0)
 
     def evaluate(batch: DataFrame, epoch_id: int) -> None:
-        states = affected_states(batch, current_period_sums(spark, sums_dir), static_rules)
-        write_epoch(states, epoch_id, alarms_dir)
+        sums = current_period_sums(spark, sums_dir, affected_days(batch, longest_window_s))
+        write_epoch(affected_states(batch, sums, static_rules), epoch_id, alarms_dir)
 
     updates = period_sums_stream(points, rules, lateness_s, _max_period(rules))
     return start_upsert(updates, sums_dir, checkpoint_dir, after_batch=evaluate, state_partitions=state_partitions)
@@ -214,7 +214,9 @@ def run_validation(
     """
 
     def validate(batch: DataFrame, epoch_id: int) -> None:
-        validated = V.validate_calls(batch, runs, results).persist()
+        # Only results of runs that the batch asks for are counted.
+        wanted = batch.select(V.call_query_id(F.col("payload")).alias("query_execution_id"))
+        validated = V.validate_calls(batch, runs, results.join(wanted, "query_execution_id", "left_semi")).persist()
         try:
             write_epoch(validated, epoch_id, verdicts_dir)
             write_epoch(empty_result_points(V.empty_result_metrics(validated)), epoch_id, points_dir)

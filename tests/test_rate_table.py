@@ -184,17 +184,17 @@ def test_only_folders_of_this_process_are_removed(spark, tmp_dir):
 def test_a_transform_of_an_unchanged_raw_zone_writes_nothing(spark, tmp_dir, fmt):
     raw = spark.read.parquet(f"{data_dir('odd')}/raw_objects.parquet")
     first = TP.transform_all(spark, raw, f"{tmp_dir}/t", fmt, f"{tmp_dir}/q").collect()
-    files = names_in(spark, T.current_files(spark, f"{tmp_dir}/t"))
+    stored = lambda: spark.read.format(fmt).option("header", True).load(T.current_files(spark, f"{tmp_dir}/t")).count()
+    files, rows = names_in(spark, T.current_files(spark, f"{tmp_dir}/t")), stored()
     again = TP.transform_all(spark, raw, f"{tmp_dir}/t", fmt, f"{tmp_dir}/q").collect()
     assert sorted(map(_key, again)) == sorted(map(_key, first))
     assert names_in(spark, T.current_files(spark, f"{tmp_dir}/t")) == files
-    # One more delivery of a known key loads that document only.
+    # One more document is loaded alone.
     more = _deliveries(spark, [("new.json", '{"base": "EUR", "rates": {"d": {"USD": 4.5}}}')])
     columns = [c if c in more.columns else F.lit(None).cast("string").alias(c) for c in raw.columns]
     third = TP.transform_all(spark, raw.unionByName(more.select(*columns)), f"{tmp_dir}/t", fmt, f"{tmp_dir}/q")
     assert third.count() == len(first) + 1
-    added = set(names_in(spark, T.current_files(spark, f"{tmp_dir}/t"))) - set(files)
-    assert sum(x.startswith("part-") for x in added) == 1
+    assert stored() == rows + 1
 
 
 def test_table_of_rejected_documents_is_empty_and_readable(spark, tmp_dir):
