@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import struct
 
 import ahocorasick
 import numpy as np
@@ -25,9 +26,9 @@ from ratesmith.llm import text
 SPACE = "▁"
 #: Piece types of the model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_REMEMBERED = 150_000
-#: Longer words hardly recur and would fill the memory.
-_LONGEST_REMEMBERED = 100
+_REMEMBERED, _REMEMBERED_PAIRS = 500_000, 600_000
+#: Longer words hardly recur and would fill the memory. They are cut where that is safe.
+_LONG = 100
 
 
 class PieceCoder:
@@ -53,78 +54,104 @@ class PieceCoder:
         for byte, k in self.byte_ids.items():
             self.surfaces[k] = bytes([byte])
         self._spaced = {k for piece, k in self.ids.items() if piece.startswith(SPACE)}
-        #: For two pieces, whether merging their joint text anew gives these two again.
-        self._apart = _Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
-        self._whole = {piece for piece in self.ids if self.merged(piece) == [piece]}
+        self._pieces = [p.piece for p in model.pieces]
+        #: Pieces that merging leaves whole. Others never occur in a text.
+        self._whole = {piece: k for piece, k in self.ids.items() if self.merged(piece) == [piece]}
+        self._longest = max(map(len, self._whole))
         self._matches = ahocorasick.Automaton()
         for piece in self._whole:
             self._matches.add_word(piece, piece)
-        self._encoded = _Memory(self._encode_char)
-        self._encoded.update({piece: np.array([k], "<u4").tobytes() for piece, k in self.ids.items()})
+        #: For two pieces, whether merging their joint text anew gives these two again.
+        self._apart = _Memory(self._stay_apart, _REMEMBERED_PAIRS)
         #: All neighbouring characters within pieces, with plain spaces.
         self._joined = {piece[k : k + 2].replace(SPACE, " ") for piece in self.ids for k in range(len(piece) - 1)}
         singles = "".join(re.escape(piece) for piece in self.ids if len(piece) == 1)
         #: Matches one character that the model has no piece for.
         self._foreign = re.compile(f"([^{singles}])")
-        self._words = _Memory(self._encode_word)
+        self._words = _Memory(self._encode_word, _REMEMBERED)
+        #: Long runs of spaces become this many at a time, if merging doubles them up to there.
+        self._spaces = 1
+        while SPACE * 2 * self._spaces in self._whole:
+            self._spaces *= 2
 
     def merged(self, word: str) -> list[str]:
         """The word's pieces by plain merging: join the best-scored neighbours, the leftmost of equals."""
-        parts = list(word)
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(joined)
-            if best == -np.inf:
-                break
+        parts, score = list(word), self.scores.get
+        joined = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) != -np.inf:
             k = joined.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joined[k]
+            if k < len(joined):
+                joined[k] = score(parts[k] + parts[k + 1], -np.inf)
+            if k:
+                joined[k - 1] = score(parts[k - 1] + parts[k], -np.inf)
         return parts
 
-    def search(self, word: str) -> list[str] | None:
-        """The word's pieces by backtracking over longest matches; None if there is no way through."""
-        longest, known, apart = self._matches.longest_prefix, self._whole, self._apart
-        found: list[str] = []
-        last, failed, at, size = "", 0, 0, len(word)
-        length = longest(word)
+    def _stay_apart(self, pair: int) -> bool:
+        first, second = self._pieces[pair >> 32], self._pieces[pair & 0xFFFFFFFF]
+        return self.merged(first + second) == [first, second]
+
+    def search(self, word: str) -> list[int] | None:
+        """Ids of the word's pieces by backtracking over longest matches; None if there is no way through."""
+        longest, known, apart, reach = self._matches.longest_prefix, self._whole.get, self._apart, self._longest
+        found: list[int] = []
+        last, failed, at, size = -1, 0, 0, len(word)
+        length = longest(word[:reach])
         while at < size:
             while length:
-                piece = word[at : at + length]
-                if piece in known and not (failed and failed >> (at + length) & 1) and (not last or apart[last, piece]):
+                piece = known(word[at : at + length])
+                if piece is not None and not (failed and failed >> (at + length) & 1) and (last < 0 or apart[last << 32 | piece]):
                     break
                 length -= 1
             if length:
                 found.append(piece)
                 last = piece
                 at += length
-                length = longest(word[at:])
+                length = longest(word[at : at + reach])
             elif found:
                 failed |= 1 << at
-                length = len(found.pop())
+                length = len(self._pieces[found.pop()])
                 at -= length
                 length -= 1
-                last = found[-1] if found else ""
+                last = found[-1] if found else -1
             else:
                 return None
         return found
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word with the spaces before it, as little-endian 32-bit integers."""
-        # Where no piece holds two neighbouring characters together, the parts are encoded by themselves.
-        cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self._joined]
-        if cuts:
-            return b"".join([self._words[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        if word.startswith("  "):
+            return self._encode_spaced(word)
+        if len(word) > _LONG:
+            # Where no piece holds two neighbouring characters together, the parts are encoded by themselves.
+            cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self._joined]
+            if cuts:
+                return b"".join([self._words[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
         word = word.replace(" ", SPACE)
-        # Runs of spaces have equal scores, which only plain merging settles.
-        found = None if word.startswith(SPACE * 2) else self.search(word)
+        found = self.search(word)
         if found is None:
             found = []
             for part in self._foreign.split(word):
-                found += self.merged(part) if part.startswith(SPACE * 2) else self.search(part) or [part]
-        return b"".join([self._encoded[x] for x in found])
-
-    def _encode_char(self, char: str) -> bytes:
+                found += (self.search(part) or self._encode_char(part)) if part else []
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _encode_spaced(self, word: str) -> bytes:
+        """Ids of a word after several spaces. These have equal scores, which only plain merging settles."""
+        count = len(word) - len(word.lstrip(" "))
+        # Merging pairs them up from the left, so what comes first in a long run is alike.
+        whole = max(0, count // self._spaces - 2)
+        found = [self._whole.get(SPACE * self._spaces)] * whole
+        rest = word[whole * self._spaces :]
+        # Only characters that a piece may join to the spaces can change how these merge.
+        end = next((k for k in range(count - whole * self._spaces + 1, len(rest)) if rest[k - 1 : k + 1] not in self._joined), len(rest))
+        for part in self.merged(rest[:end].replace(" ", SPACE)):
+            found += [self.ids[part]] if part in self.ids else self._encode_char(part)
+        return np.array(found, "<u4").tobytes() + (self._words[rest[end:]] if end < len(rest) else b"")
+
+    def _encode_char(self, char: str) -> list[int]:
         """Ids of a character without a piece: one for each of its bytes."""
-        return np.array([self.byte_ids[x] for x in char.encode("utf-8", "replace")], "<u4").tobytes()
+        return [self.byte_ids[x] for x in char.encode("utf-8", "replace")]
 
     def encode(self, content: str) -> np.ndarray:
         """Ids of a text, without begin and end."""
@@ -162,16 +189,16 @@ def _decode_each(data: bytes) -> str:
 
 
 class _Memory(dict):
-    """Results of a function by argument, long ones apart; begins anew when it holds too many."""
+    """Results of a function by argument, but for long texts; begins anew when it holds too many."""
 
-    def __init__(self, function) -> None:
+    def __init__(self, function, limit: int) -> None:
         super().__init__()
-        self.function = function
+        self.function, self.limit = function, limit
 
     def __missing__(self, key):
-        if len(key) > _LONGEST_REMEMBERED:
+        if isinstance(key, str) and len(key) > _LONG:
             return self.function(key)
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)
         return value
