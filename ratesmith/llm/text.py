@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -191,11 +192,15 @@ def with_columns(
 
     ``fields`` names the new columns and their Spark types. A column of ``frame``
     that has the name of a new one is replaced. ``keep`` limits the other columns.
+    If these hold nested rows, they stay in the JVM and only texts go to Python.
     """
     added = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in fields))
     new = {field.name.lower() for field in added}
     kept = [f for f in frame.schema if f.name.lower() not in new and (keep is None or f.name in keep)]
     names = [field.name for field in kept]
+    if any(isinstance(field.dataType, T.StructType) for field in kept):
+        made = _computed(added, compute)(F.col(text_column)).alias("made_")
+        return frame.select(*names, made).select(*names, "made_.*")
     source = frame.select(*names, *([] if text_column in names else [text_column]))
     place, is_text = source.columns.index(text_column), source.schema[text_column].dataType == T.StringType()
     schema = T.StructType([*kept, *added])
@@ -211,6 +216,22 @@ def with_columns(
     return source.mapInArrow(apply, schema)
 
 
+def _computed(fields: T.StructType, compute: Callable[[pa.Array], list]) -> Callable[[Column], Column]:
+    """``compute`` as a function of a text column that gives one struct column."""
+    kind = to_arrow_type(fields)
+
+    @F.arrow_udf(fields)
+    def made(column: pa.Array) -> pa.Array:
+        found = [pa.array([], kind)]
+        for part in slices(iter([pa.RecordBatch.from_arrays([column], names=["text"])])):
+            values = zip(compute(part.column(0)), kind, strict=True)
+            arrays = [x if isinstance(x, pa.Array) else pa.array(x, field.type) for x, field in values]
+            found.append(pa.StructArray.from_arrays(arrays, fields=list(kind)))
+        return pa.concat_arrays(found)
+
+    return made
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to the cluster's shared folder and read it back, which cuts its lineage."""
     path = fresh_dir(frame.sparkSession, name)
