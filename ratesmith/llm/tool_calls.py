@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.functions.json import is_one_json_value
+from ratesmith.functions.json import dedupe_map, is_one_json_value
 from ratesmith.llm.text import stored
+from ratesmith.session import broadcast_if_small
 
 
 def _quoted(value: Column) -> Column:
@@ -21,9 +22,15 @@ def _quoted(value: Column) -> Column:
     return F.when(value.isNull(), "null").otherwise(F.substring(whole, F.lit(2), F.length(whole) - 2))
 
 
+def _canonical(arguments: Column) -> Column:
+    """A map of arguments as a JSON object with its keys in order."""
+    pair = lambda key: F.concat(_quoted(key), F.lit(":"), F.to_json(F.try_element_at(arguments, key)))
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.array_sort(F.map_keys(arguments)), pair), ","), F.lit("}"))
+
+
 def _problems() -> Column:
     """What is wrong with a call: its tool, its arguments, or a missing partner."""
-    arguments = F.from_json("arguments", "map<string,variant>", {"allowSingleQuotes": "false"})
+    arguments = F.col("given")
 
     def fits(parameter: Column) -> Column:
         kind = F.schema_of_variant(F.try_element_at(arguments, parameter["name"]))
@@ -46,8 +53,8 @@ def _problems() -> Column:
     checks = [
         (F.col("name").isNull(), "result without call"),
         (F.col("name").isNotNull() & F.col("parameters").isNull(), "unknown tool"),
-        (F.col("name").isNotNull() & (~F.col("is_json") | arguments.isNull()), "arguments are no JSON object"),
-        (F.size(wrong) > 0, "arguments do not fit"),
+        (F.col("name").isNotNull() & arguments.isNull(), "arguments are no JSON object"),
+        (arguments.isNotNull() & (F.size(wrong) > 0), "arguments do not fit"),
         (F.size(extra) > 0, "unknown argument"),
         (F.col("name").isNotNull() & ~F.col("answered"), "no result"),
     ]
@@ -99,7 +106,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     conv_id, place, turn, call_id, problems and call. Sorted by place, turn and
     call_id, a conversation's calls come after all that they depend on. If an id has
     several calls or results, the earliest turn counts, then the smallest text.
-    Calls that depend on each other in a circle come last and are a problem. Rows
+    Calls that depend on each other in a circle come last and are a problem. Of an
+    argument given twice the last counts. Arguments that are no plain JSON object stay as
+    they are, as a text, and are a problem; so are NaN and objects inside arguments that repeat a key. Rows
     without conv_id or call_id link with nothing and are left out.
     """
     keys = ["conv_id", "call_id"]
@@ -107,11 +116,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = calls.select(*keys, "call.*")
     results = results.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct("turn", "content")).alias("result"))
     tools = tools.dropna(subset=["name"]).groupBy("name").agg(F.min("parameters").alias("parameters"))
-    linked = calls.join(_places(calls), keys, "left").join(results, keys, "full").join(F.broadcast(tools), "name", "left")
+    linked = calls.join(_places(calls), keys, "left").join(results, keys, "full").join(broadcast_if_small(tools), "name", "left")
     linked = linked.withColumn("answered", F.col("result").isNotNull())
-    linked = linked.withColumn("is_json", is_one_json_value(F.col("arguments"))).withColumn("problems", _problems())
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    given = dedupe_map(F.from_json("arguments", "map<string,variant>", strict))
+    linked = linked.withColumn("given", F.when(is_one_json_value(F.col("arguments")), given)).withColumn("problems", _problems())
 
-    canonical = F.when(F.col("is_json"), F.to_json(F.try_parse_json("arguments"))).otherwise(_quoted(F.col("arguments")))
+    canonical = F.coalesce(_canonical(F.col("given")), _quoted(F.col("arguments")))
     parts = {"arguments": canonical, "id": _quoted(F.col("call_id")), "name": _quoted(F.col("name")), "result": _quoted(F.col("result.content"))}
     body = F.concat(F.lit("{"), F.concat_ws(",", *(F.concat(F.lit(f'"{k}":'), F.coalesce(v, F.lit("null"))) for k, v in parts.items())), F.lit("}"))
     turn = F.coalesce("turn", "result.turn")

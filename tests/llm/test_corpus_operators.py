@@ -176,6 +176,24 @@ def test_pieces_of_long_runs_equal_those_of_the_library(tokenizer_dir, letters):
     assert pieces.coder(model_file).encode(content).tolist() == library.encode(content)
 
 
+def test_pieces_of_runs_of_blanks_equal_those_of_the_library(tokenizer_dir):
+    model_file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    model, library = pieces.coder(model_file), sentencepiece.SentencePieceProcessor(model_file=model_file)
+    for count in [*range(70), 100_000]:
+        for word in ("", "the", "1", "水", "\n", "▁"):
+            content = "a" + " " * count + word + " b"
+            assert model.encode(content).tolist() == library.encode(content)
+
+
+def test_pieces_stay_known_after_very_many_different_words(tokenizer_dir):
+    model_file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    model, library = pieces.PieceCoder(model_file), sentencepiece.SentencePieceProcessor(model_file=model_file)
+    model._words.limit = model._apart.limit = 1000
+    model.encode(" ".join(map(chr, range(0x20000, 0x20000 + 60_000))))
+    content = "The quick brown fox jumps over the lazy dog."
+    assert model.encode(content).tolist() == library.encode(content)
+
+
 @pytest.mark.parametrize("ids", [[5], [0] * 9000, [50256, 0] * 3000, list(range(0, 131072, 9))])
 def test_blocks_round_trip(ids):
     count = -(-len(ids) // token_files.BLOCK)
@@ -350,6 +368,34 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert [row.problems for row in rows["e"]] == [["depends on itself"]] * 2
 
 
+@pytest.mark.parametrize(
+    ("arguments", "canonical", "problems"),
+    [
+        ('{"a": "x", "a": "y"}', '{"a":"y"}', []),
+        ('{"a": 1, "a": "y", "b": 2}', '{"a":"y","b":2}', []),
+        ('{"b": null, "a": "\\u00e9 \\"q\\""}', '{"a":"é \\"q\\"","b":null}', ["arguments do not fit"]),
+        ('{"a": NaN}', '"{\\"a\\": NaN}"', ["arguments are no JSON object"]),
+        ('{"a": {"x": 1, "x": 2}}', '"{\\"a\\": {\\"x\\": 1, \\"x\\": 2}}"', ["arguments are no JSON object"]),
+        ("[1]", '"[1]"', ["arguments are no JSON object"]),
+        ("{}", "{}", ["arguments do not fit"]),
+        (None, "null", ["arguments are no JSON object"]),
+    ],
+)
+def test_no_argument_is_lost(spark, arguments, canonical, problems):
+    # Made-up calls.
+    calls = spark.createDataFrame(
+        [("c", 1, "k", "find", arguments, [])], "conv_id string, turn bigint, call_id string, name string, arguments string, after array<string>"
+    )
+    results = spark.createDataFrame([("c", 2, "k", "x")], "conv_id string, turn bigint, call_id string, content string")
+    tools = spark.sql(
+        "SELECT 'find' AS name, array(named_struct('name', 'a', 'type', 'string', 'required', true), "
+        "named_struct('name', 'b', 'type', 'integer', 'required', false)) AS parameters"
+    )
+    [found] = tool_calls.link_tool_calls(calls, results, tools).collect()
+    assert found.call == f'{{"arguments":{canonical},"id":"k","name":"find","result":"x"}}'
+    assert found.problems == problems
+
+
 def test_a_conversation_of_any_length_is_linked(spark):
     # Made-up calls: a long chain, and a circle that waits for a later call.
     chain = spark.range(50_000).selectExpr("'long' AS conv_id", "id AS turn", "string(id) AS call_id", "array(string(id - 1)) AS after")
