@@ -26,7 +26,7 @@ from ratesmith.llm import text
 SPACE = "▁"
 #: Piece types of the model format.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_REMEMBERED, _REMEMBERED_PAIRS = 500_000, 600_000
+_REMEMBERED, _REMEMBERED_PAIRS = 250_000, 250_000
 #: Longer words hardly recur and would fill the memory. They are cut where that is safe.
 _LONG = 100
 
