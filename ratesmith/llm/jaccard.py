@@ -13,7 +13,8 @@ whole list, then only across the groups that this leaves. So thousands of near c
 cost about as many comparisons as there are copies, and no link is lost. Before two
 sets meet, a parity sketch of each (256 bits, one flipped by every shingle) tells
 most pairs apart that differ in too many shingles: the sketches never differ in more
-bits than the sets differ in shingles.
+bits than the sets differ in shingles. List members travel without their sketches,
+which only pairs and the few lists compared across groups need.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from ratesmith.llm.components import components
 
 #: Number of common shingles whose list lengths are known to all tasks; others count as rare.
 _COMMON = 100_000
-_MAP_BITS = 23
+#: A bit map has about 16 bits for each value, but at most 2 ** 26 (8 MB).
+_MOST_MAP_BITS = 26
 _SKETCH_WORDS = 4
 
 
@@ -113,7 +115,7 @@ def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarr
 
     made = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, short array<bigint>")
     schema = T.StructType([documents.schema["id"], *made])
-    return text.stored(documents.mapInArrow(describe, schema), "shingle-sets")
+    return documents.mapInArrow(describe, schema)
 
 
 def _lookup(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,31 +131,36 @@ def _needed(a: str, b: str, percent: int) -> Column:
     return F.ceil((F.col(a) + F.col(b)) * percent / F.lit(100 + percent) - 1e-9)
 
 
-def _possible(percent: int) -> Column:
-    """Whether sets x and y can share T shingles, by their sketches and if those before this list's place are not shared."""
-    needed = _needed("x_size", "y_size", percent)
+def _reachable(percent: int) -> Column:
+    """Whether sets x and y can share T shingles if those before this list's place are not shared."""
     rest = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
+    return rest >= _needed("x_size", "y_size", percent)
+
+
+def _alike(percent: int) -> Column:
+    """Whether sets x and y can share T shingles by their sketches."""
     bits = [F.bit_count(F.col("x_sketch")[k].bitwiseXOR(F.col("y_sketch")[k])) for k in range(_SKETCH_WORDS)]
-    return (rest >= needed) & (sum(bits[1:], bits[0]) <= F.col("x_size") + F.col("y_size") - 2 * needed)
+    return sum(bits[1:], bits[0]) <= F.col("x_size") + F.col("y_size") - 2 * _needed("x_size", "y_size", percent)
 
 
-def _side(lists: DataFrame, name: str) -> DataFrame:
-    return lists.select("shingle", "band", *(F.col(c).alias(f"{name}_{c}") for c in lists.columns if c not in ("shingle", "band")))
+def _side(frame: DataFrame, name: str, keys: tuple[str, ...] = ("shingle", "band")) -> DataFrame:
+    return frame.select(*keys, *(F.col(c).alias(f"{name}_{c}") for c in frame.columns if c not in keys))
 
 
-def _marks(frame: DataFrame, column: str) -> np.ndarray:
-    """A bit map of fixed size in which the values of a bigint column leave their marks."""
-    spot = F.pmod(column, F.lit(1 << _MAP_BITS))
-    bit = F.expr(f"shiftleft(1L, cast(pmod({column}, {1 << _MAP_BITS}) % 64 as int))")
-    marks = np.zeros(1 << (_MAP_BITS - 6), np.int64)
-    for word, value in frame.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(bit)).collect():
-        marks[word] = value
+def _marks(frame: DataFrame, column: str, count: int) -> np.ndarray:
+    """A bit map of bounded size in which the ``count`` values of a bigint column leave their marks."""
+    bits = 1 << min(max((16 * count).bit_length(), 12), _MOST_MAP_BITS)
+    spot = F.pmod(column, F.lit(bits))
+    bit = F.expr(f"shiftleft(1L, cast(pmod({column}, {bits}) % 64 as int))")
+    marks = np.zeros(bits // 64, np.int64)
+    found = frame.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
     return marks
 
 
 def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values may be among those marked; none that is gets lost."""
-    spots = values & ((1 << _MAP_BITS) - 1)
+    spots = values & (64 * len(marks) - 1)
     return marks[spots >> 6] >> (spots & 63) & 1 == 1
 
 
@@ -162,17 +169,17 @@ def _members(once: DataFrame, marks: np.ndarray) -> DataFrame:
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.diff(batch.column(3).offsets.to_numpy())
-            shingle = batch.column(3).flatten().to_numpy()
+            counts = np.diff(batch.column(2).offsets.to_numpy())
+            shingle = batch.column(2).flatten().to_numpy()
             place = np.arange(len(shingle)) - np.repeat(np.cumsum(counts) - counts, counts)
             kept = np.flatnonzero(_marked(marks, shingle))
             rows = np.repeat(np.arange(batch.num_rows), counts)[kept]
-            columns = [x.take(pa.array(rows)) for x in batch.columns[:3]]
+            columns = [x.take(pa.array(rows)) for x in batch.columns[:2]]
             columns += [pa.array(place[kept]), pa.array(shingle[kept])]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    schema = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, place bigint, shingle bigint")
-    return once.select("set", "size", "sketch", "short").mapInArrow(unfold, schema)
+    schema = T.StructType.fromDDL("set bigint, size bigint, place bigint, shingle bigint")
+    return once.select("set", "size", "short").mapInArrow(unfold, schema)
 
 
 def _packed(found: np.ndarray) -> bytes:
@@ -189,11 +196,10 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that share enough shingles, found by probing one set for the other's.
 
-    Only sets that occur in a pair are made again from their texts. A bit map of
-    fixed size turns most others away where the texts are read.
+    Only sets that occur in a pair are made again from their texts. A bit map turns
+    most others away where the texts are read.
     """
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    marks = _marks(nodes, "set")
+    marks = _marks(pairs.select(F.explode(F.array("a", "b")).alias("set")), "set", 2 * pairs.count())
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
@@ -219,7 +225,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
 
     both = pairs.join(sets.withColumnsRenamed({"set": "a", "shingles": "one"}), "a")
     both = both.join(sets.withColumnsRenamed({"set": "b", "shingles": "other"}), "b")
-    return text.stored(both.select("a", "b", "one", "other").mapInArrow(probe, "a bigint, b bigint"), "similar-sets")
+    return both.select("a", "b", "one", "other").mapInArrow(probe, "a bigint, b bigint")
 
 
 def similar_groups(
@@ -233,41 +239,53 @@ def similar_groups(
     smallest id that can be reached by links. Texts that are null or have no words link with nothing.
     """
     source = documents.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
-    sets = _sets(source, width, percent, _common(source.select("text"), width))
+    tables = text.Workspace(documents.sparkSession, "similar-groups")
+    sets = tables.stored(_sets(source, width, percent, _common(source.select("text"), width)), "sets")
 
-    # One row for each different set and short list, kept only where a list has several sets.
+    # One row for each different set and short list, kept only where sets of about one size can meet in a list.
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 * 0.999))
     once = sets.where("size > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("size", "sketch", "short")))
-    counted = once.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
-    shared = text.stored(counted.where("n > 1").select("shingle"), "lists")
-    lists = _members(once, _marks(shared, "shingle")).withColumn("band", band)
-    lists = text.stored(lists.join(shared, "shingle"), "list-members")
+    counted = once.select(F.explode("short").alias("shingle"), band.alias("band")).groupBy("shingle")
+    counted = counted.agg(F.count("*").alias("n"), F.min("band").alias("low"), F.max("band").alias("high"))
+    shared = tables.stored(counted.where("n > 2 OR n = 2 AND high - low <= 1").select("shingle"), "lists")
+    lists = _members(once, _marks(shared, "shingle", shared.count())).withColumn("band", band)
+    lists = tables.stored(lists.join(shared, "shingle"), "list-members")
 
     # First each member of a list with the same few ones of about its size, which are the outermost in two orders.
-    member, mark = F.struct("set", "size", "place", "sketch"), F.xxhash64("set")
-    ends = F.array(F.min(member), F.max(member), F.min_by(member, mark), F.max_by(member, mark))
-    pivots = lists.groupBy("shingle", "band").agg(ends.alias("ends")).select("shingle", "band", F.explode(F.array_distinct("ends")).alias("end"))
-    pivots = _side(pivots.select("shingle", "band", "end.*"), "x")
-    pairs = pivots.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") != F.col("y_set")) & _possible(percent))
-    pairs = text.stored(pairs.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct(), "pairs")
-    links = _similar(pairs, source.select("text"), width, percent)
-    groups = text.stored(components(links), "groups")
-
-    # Then members of different groups, for lists that still have several.
+    member, mark = F.struct("set", "size", "place"), F.xxhash64("set")
+    ends = F.array_distinct(F.array(F.min(member), F.max(member), F.min_by(member, mark), F.max_by(member, mark)))
+    pivots = lists.groupBy("shingle", "band").agg(ends.alias("ends")).where(F.size("ends") > 1)
+    pivots = _side(pivots.select("shingle", "band", F.explode("ends").alias("end")).select("shingle", "band", "end.*"), "x")
+    met = pivots.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") != F.col("y_set")) & _reachable(percent))
+    met = met.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
+    sketches = once.select("set", "size", "sketch")
+    for name, column in (("x", "a"), ("y", "b")):
+        met = met.join(_side(sketches.withColumnRenamed("set", column), name, (column,)), column)
+    pairs = tables.stored(met.where(_alike(percent)).select("a", "b"), "pairs")
+    links = tables.stored(_similar(pairs, source.select("text"), width, percent), "links")
+    groups = tables.stored(components(links), "groups")
+
+    # Then members of different groups, for lists that still have several. Up to three members of one band have all met.
     root = F.coalesce("root", "set")
-    lists = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root)
-    open_lists = lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    lists = text.stored(lists.join(open_lists.select("shingle"), "shingle"), "open-lists")
-    near = lists.withColumn("band", F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))))
+    rooted = lists.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root)
+    spread = [f(c).alias(f"{name}_{c}") for c in ("root", "band") for name, f in (("low", F.min), ("high", F.max))]
+    still_open = rooted.groupBy("shingle").agg(F.count("*").alias("n"), *spread)
+    still_open = still_open.where("low_root < high_root AND (n > 3 OR low_band < high_band)").select("shingle")
+    lists = tables.stored(rooted.join(still_open, "shingle").join(sketches.drop("size"), "set"), "open-lists")
+    tables.drop("lists", "list-members")
+    near = lists.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("step"))
     across = _side(near, "x").join(_side(lists, "y"), ["shingle", "band"])
-    across = across.where((F.col("x_set") < F.col("y_set")) & (F.col("x_root") != F.col("y_root")) & _possible(percent))
-    across = across.select(F.col("x_set").alias("a"), F.col("y_set").alias("b")).distinct()
-    across = text.stored(across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    links = links.union(_similar(across, source.select("text"), width, percent))
-    groups = text.stored(components(links), "groups")
+    once_each = (F.col("x_step") == 1) | (F.col("x_set") < F.col("y_set"))
+    across = across.where(once_each & (F.col("x_root") != F.col("y_root")) & _reachable(percent) & _alike(percent))
+    across = across.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
+    across = tables.stored(across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    tables.drop("open-lists", "pairs")
+    links = links.union(tables.stored(_similar(across, source.select("text"), width, percent), "links-across"))
+    groups = tables.stored(components(links), "all-groups")
 
     members = sets.select("id", "size", "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
-    members = text.stored(members.select("id", "size", root.alias("root")), "members")
+    members = tables.stored(members.select("id", "size", root.alias("root")), "members")
+    tables.drop("sets", "groups", "all-groups", "pairs-across", "links", "links-across")
     lowest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))
     return members.join(lowest, "root", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id")

@@ -15,12 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ratesmith.session import fresh_dir
+from ratesmith.session import discard, fresh_dir
 
 PIECE_BYTES = 1 << 21
 _FILTER_BITS = 22
@@ -237,3 +237,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one run, in a folder of its own, which can be dropped once later ones are written."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.path = spark, fresh_dir(spark, name)
+
+    def stored(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write ``frame`` as table ``name`` and read it back, which cuts its lineage."""
+        frame.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that nothing reads any more."""
+        for name in names:
+            discard(self.spark, f"{self.path}/{name}")
