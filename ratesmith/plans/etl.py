@@ -15,14 +15,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratesmith.functions.time import period_index
+from ratesmith.operators import ingest as I
 from ratesmith.operators import validation as V
 from ratesmith.plans import ingest as IP
-from ratesmith.plans.ingest import LAND_RAW_SQL
-from ratesmith.plans.transform import checked_documents_sql, transform_all
+from ratesmith.plans.ingest import FETCH_RATES_SQL, LAND_RAW_SQL, PLAN_REQUESTS_SQL
+from ratesmith.plans.transform import checked_documents_sql, load_deliveries, transform_all
 from ratesmith.plans.validation import publish_datapoints
 from ratesmith.session import exists, fresh_dir, table_path
 from ratesmith.sinks import rate_table as T
@@ -31,6 +34,7 @@ from ratesmith.sources.lake import SCHEMAS, read_table
 
 RESOURCES = {"ingest": "fx-ingest", "transform": "fx-transform", "query": "fx-wg", "validate": "fx-validate",
              "execution": "fx-etl"}
+DAY_S = 86_400
 
 
 # Reference SQL: the run's verdict. Landed documents count as newer than every delivery;
@@ -53,6 +57,25 @@ FROM flat
 """
 
 
+# Reference SQL: the table's size after each day, by the newest accepted document of every key so far.
+CATCH_UP_RUNS_SQL = checked_documents_sql(f"""
+    SELECT CAST(q.request_id AS VARCHAR) AS doc_id, p.key AS source_key, q.request_id AS delivery_id,
+           q.requested_at AS landed_at, f.body
+    FROM rate_requests q JOIN ({PLAN_REQUESTS_SQL}) p USING (request_id) JOIN ({FETCH_RATES_SQL}) f USING (request_id)
+    WHERE f.outcome = 'ok'
+""") + """,
+runs AS (SELECT CAST(q.requested_at AS DATE) AS run_date, count(*) AS requests, count(c.doc_id) AS landed,
+                count(c.reason) AS rejected
+         FROM rate_requests q LEFT JOIN checked c ON c.delivery_id = q.request_id GROUP BY ALL),
+sizes AS (SELECT c.*, (SELECT count(*) FROM flat f WHERE f.doc_id = c.doc_id) AS n FROM checked c WHERE c.reason IS NULL),
+kept AS (SELECT r.run_date, s.source_key, arg_max(s.n, (s.landed_at, s.delivery_id)) AS n
+         FROM runs r JOIN sizes s ON CAST(s.landed_at AS DATE) <= r.run_date GROUP BY ALL)
+SELECT r.*, CAST(coalesce(sum(k.n), 0) AS BIGINT) AS table_rows,
+       CASE WHEN coalesce(sum(k.n), 0) = 0 THEN 'FAILED' ELSE 'SUCCEEDED' END AS status
+FROM runs r LEFT JOIN kept k USING (run_date) GROUP BY ALL
+"""
+
+
 def next_landing_time(*histories: DataFrame) -> F.Column:
     """A time later than every landing in the given delivery histories."""
     newest = [df.agg(F.max(F.unix_micros("landed_at"))).first()[0] for df in histories]
@@ -81,22 +104,23 @@ def sample_query(database: str, table: str, n: int = 100) -> str:
     return f"SELECT * FROM `{database}`.`{table}` LIMIT {n}"
 
 
-def run_etl_job(
+def _run_stages(
     spark: SparkSession,
-    requests: DataFrame,
-    replies: DataFrame,
-    raw_history: DataFrame,
     lake_dir: str,
-    pipeline: str = "fx-daily",
-    fmt: str = "parquet",
+    ingest: Callable[[], object],
+    transform: Callable[[], object],
+    pipeline: str,
+    fmt: str,
+    database: str,
+    table: str,
     sample_size: int = 100,
     namespace: str = V.DEFAULT_NAMESPACE,
-    database: str = "fx",
-    table: str = "rates",
-) -> DataFrame:
-    """Run the four stages and return the verdict (rows, is_empty, status)."""
+) -> tuple[int, bool, str]:
+    """Run ``ingest`` and ``transform``, sample and validate the rate table, and log each stage.
+
+    Returns the verdict (rows, is_empty, status).
+    """
     execution_id = uuid.uuid4().hex
-    landing_dir, table_dir = f"{lake_dir}/raw_landing", f"{lake_dir}/exchange_rates"
     log: list[tuple] = []
 
     def record(stage: str, outcome: str, error: str | None = None) -> None:
@@ -106,16 +130,12 @@ def run_etl_job(
 
     try:
         stage = "ingest"
-        earlier = [IP.read_history(spark, landing_dir)] if exists(spark, landing_dir) else []
-        landed_at = next_landing_time(raw_history, *earlier)
-        IP.daily_ingestion_job(requests, replies, landing_dir, f"{lake_dir}/failed_requests", landed_at)
+        ingest()
         record(stage, V.SUCCEEDED)
 
         stage = "transform"
-        landed = IP.read_history(spark, landing_dir)
-        raw_zone = raw_history.select(*landed.columns).unionByName(landed)
-        transform_all(spark, raw_zone, table_dir, fmt, f"{lake_dir}/quarantine")
-        T.register_rate_table(spark, table_dir, fmt, database, table)
+        transform()
+        T.register_rate_table(spark, f"{lake_dir}/exchange_rates", fmt, database, table)
         record(stage, V.SUCCEEDED)
 
         stage = "query"
@@ -138,10 +158,87 @@ def run_etl_job(
     finally:
         rows = spark.createDataFrame(log, SCHEMAS["stage_runs"]).coalesce(1)
         rows.write.mode("append").parquet(table_path(lake_dir, "stage_runs"))
-    verdict = (found["rows"], found["is_empty"], found["status"])
+    return found["rows"], found["is_empty"], found["status"]
+
+
+def run_etl_job(
+    spark: SparkSession,
+    requests: DataFrame,
+    replies: DataFrame,
+    raw_history: DataFrame,
+    lake_dir: str,
+    pipeline: str = "fx-daily",
+    fmt: str = "parquet",
+    sample_size: int = 100,
+    namespace: str = V.DEFAULT_NAMESPACE,
+    database: str = "fx",
+    table: str = "rates",
+) -> DataFrame:
+    """Run the four stages and return the verdict (rows, is_empty, status)."""
+    landing_dir = f"{lake_dir}/raw_landing"
+
+    def ingest() -> None:
+        earlier = [IP.read_history(spark, landing_dir)] if exists(spark, landing_dir) else []
+        landed_at = next_landing_time(raw_history, *earlier)
+        IP.daily_ingestion_job(requests, replies, landing_dir, f"{lake_dir}/failed_requests", landed_at)
+
+    def transform() -> None:
+        landed = IP.read_history(spark, landing_dir)
+        raw_zone = raw_history.select(*landed.columns).unionByName(landed)
+        transform_all(spark, raw_zone, f"{lake_dir}/exchange_rates", fmt, f"{lake_dir}/quarantine")
+
+    verdict = _run_stages(spark, lake_dir, ingest, transform, pipeline, fmt, database, table, sample_size, namespace)
     return spark.createDataFrame([verdict], "rows bigint, is_empty boolean, status string")
 
 
+def catch_up_job(
+    spark: SparkSession,
+    requests: DataFrame,
+    replies: DataFrame,
+    lake_dir: str,
+    pipeline: str = "fx-daily",
+    fmt: str = "parquet",
+    database: str = "fx",
+    table: str = "rates",
+) -> DataFrame:
+    """Make up for missed daily runs: one for each UTC date of the requests, oldest first.
+
+    Every fetched document lands with the time of its request, and each run loads only those
+    of its own date; per document the newest accepted one counts, so repeating a run leaves
+    the rate table as it is. Returns per run the requests, landed and rejected documents, the
+    rows of the table after it, and the validator's verdict.
+    """
+    landing_dir, table_dir, quarantine_dir = (f"{lake_dir}/{x}" for x in ("raw_landing", "exchange_rates", "quarantine"))
+    # Replies are matched to requests once for all runs, and each run reads the part of its date.
+    fetched_dir = fresh_dir(spark, "fetched")
+    run_date = F.date_from_unix_date(period_index(F.col("requested_at"), DAY_S).cast("int")).alias("run_date")
+    planned = requests.join(I.plan_requests(requests), "request_id").join(I.fetch_rates(requests, replies), "request_id")
+    planned.select("*", run_date).write.partitionBy("run_date").parquet(fetched_dir)
+    fetched = spark.read.parquet(fetched_dir)
+    ok = F.col("outcome") == I.OK
+    days = fetched.groupBy("run_date").agg(F.count("*").alias("requests"), F.count_if(ok).alias("landed")).orderBy("run_date")
+
+    def run(date: dt.date) -> tuple[int, int, str]:
+        of_date = F.date_from_unix_date(period_index(F.col("landed_at"), DAY_S).cast("int")) == F.lit(date)
+
+        def ingest() -> None:
+            today = fetched.where(F.col("run_date") == F.lit(date))
+            failed = today.where(~ok).select("request_id", "url", "key", "reason", "status_code")
+            failed.write.mode("append").parquet(f"{lake_dir}/failed_requests")
+            IP.write_landings(today.where(ok).withColumn("source", F.lit(I.DEFAULT_SOURCE)), landing_dir, F.col("requested_at"))
+
+        def transform() -> None:
+            load_deliveries(spark, IP.read_history(spark, landing_dir).where(of_date), table_dir, fmt, quarantine_dir)
+
+        _, _, status = _run_stages(spark, lake_dir, ingest, transform, pipeline, fmt, database, table)
+        rejected = T.read_quarantine(spark, quarantine_dir).where(of_date).count()
+        return rejected, T.read_rate_units(spark, table_dir, fmt).count(), status
+
+    report = [(day.run_date, day.requests, day.landed, *run(day.run_date)) for day in days.collect()]
+    schema = "run_date date, requests bigint, landed bigint, rejected bigint, table_rows bigint, status string"
+    return spark.createDataFrame(report, schema)
+
+
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orchestrated run over the lake's requests, replies and raw zone."""
     return run_etl_job(
@@ -153,6 +250,12 @@ def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs over the lake's requests and replies, into a store that starts empty."""
+    requests, replies = (read_table(spark, tables_dir, x) for x in ("rate_requests", "api_replies"))
+    return catch_up_job(spark, requests, replies, fresh_dir(spark, "catch_up"))
+
+
 def record_sample_query(spark: SparkSession, tables_dir: str, database: str = "fx", table: str = "rates") -> DataFrame:
     """Run the sample query on record and return the run as the validator finds it by its id.
 
