@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from ratesmith.functions.time import period_index
 from ratesmith.operators import ingest as I
+from ratesmith.operators import loads as L
 from ratesmith.operators import validation as V
 from ratesmith.plans import ingest as IP
 from ratesmith.plans.ingest import FETCH_RATES_SQL, LAND_RAW_SQL, PLAN_REQUESTS_SQL
-from ratesmith.plans.transform import checked_documents_sql, load_deliveries, transform_all
+from ratesmith.plans.transform import checked_documents_sql, transform_all
 from ratesmith.plans.validation import publish_datapoints
 from ratesmith.session import exists, fresh_dir, table_path
 from ratesmith.sinks import rate_table as T
@@ -208,33 +209,38 @@ def catch_up_job(
     the rate table as it is. Returns per run the requests, landed and rejected documents, the
     rows of the table after it, and the validator's verdict.
     """
-    landing_dir, table_dir, quarantine_dir = (f"{lake_dir}/{x}" for x in ("raw_landing", "exchange_rates", "quarantine"))
-    # Replies are matched to requests once for all runs, and each run reads the part of its date.
-    fetched_dir = fresh_dir(spark, "fetched")
-    run_date = F.date_from_unix_date(period_index(F.col("requested_at"), DAY_S).cast("int")).alias("run_date")
-    planned = requests.join(I.plan_requests(requests), "request_id").join(I.fetch_rates(requests, replies), "request_id")
-    planned.select("*", run_date).write.partitionBy("run_date").parquet(fetched_dir)
-    fetched = spark.read.parquet(fetched_dir)
-    ok = F.col("outcome") == I.OK
-    days = fetched.groupBy("run_date").agg(F.count("*").alias("requests"), F.count_if(ok).alias("landed")).orderBy("run_date")
-
-    def run(date: dt.date) -> tuple[int, int, str]:
-        of_date = F.date_from_unix_date(period_index(F.col("landed_at"), DAY_S).cast("int")) == F.lit(date)
-
-        def ingest() -> None:
-            today = fetched.where(F.col("run_date") == F.lit(date))
-            failed = today.where(~ok).select("request_id", "url", "key", "reason", "status_code")
-            failed.write.mode("append").parquet(f"{lake_dir}/failed_requests")
-            IP.write_landings(today.where(ok).withColumn("source", F.lit(I.DEFAULT_SOURCE)), landing_dir, F.col("requested_at"))
+    table_dir, run = f"{lake_dir}/exchange_rates", fresh_dir(spark, "catch_up_steps")
+    day_of = lambda time: F.date_from_unix_date(period_index(F.col(time), DAY_S).cast("int"))
 
-        def transform() -> None:
-            load_deliveries(spark, IP.read_history(spark, landing_dir).where(of_date), table_dir, fmt, quarantine_dir)
+    def by_date(rows: DataFrame, name: str) -> DataFrame:
+        rows.hint("rebalance", F.col("run_date")).write.partitionBy("run_date").parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
 
-        _, _, status = _run_stages(spark, lake_dir, ingest, transform, pipeline, fmt, database, table)
-        rejected = T.read_quarantine(spark, quarantine_dir).where(of_date).count()
-        return rejected, T.read_rate_units(spark, table_dir, fmt).count(), status
-
-    report = [(day.run_date, day.requests, day.landed, *run(day.run_date)) for day in days.collect()]
+    # Replies are matched and documents checked once for all runs; each run then reads the part of its date.
+    planned = requests.join(I.plan_requests(requests), "request_id").join(I.fetch_rates(requests, replies), "request_id")
+    fetched = by_date(planned.withColumns({"run_date": day_of("requested_at"), "source": F.lit(I.DEFAULT_SOURCE)}), "fetched")
+    ok = F.col("outcome") == I.OK
+    failed = fetched.where(~ok).select("request_id", "url", "key", "reason", "status_code")
+    failed.write.mode("append").parquet(f"{lake_dir}/failed_requests")
+    deliveries = L.check_deliveries(I.as_deliveries(fetched.where(ok), F.col("requested_at")))
+    checked = by_date(deliveries.withColumn("run_date", day_of("landed_at")), "checked")
+    T.write_quarantine(L.rejected_documents(checked), f"{lake_dir}/quarantine")
+
+    rejected = checked.groupBy("run_date").agg(F.count_if(~F.col("accepted")).alias("rejected"))
+    counted = fetched.groupBy("run_date").agg(F.count("*").alias("requests"), F.count_if(ok).alias("landed"))
+    days = counted.join(rejected, "run_date", "left").fillna(0, "rejected").orderBy("run_date").collect()
+    report = []
+    for day in days:
+        of_date = F.col("run_date") == F.lit(day.run_date)
+        landed, loaded = fetched.where(of_date & ok), checked.where(of_date)
+        _, _, status = _run_stages(
+            spark, lake_dir,
+            lambda: IP.write_landings(landed, f"{lake_dir}/raw_landing", F.col("requested_at")),
+            lambda: T.write_rate_units(L.newest_accepted(loaded), table_dir, fmt),
+            pipeline, fmt, database, table,
+        )
+        rows = T.read_rate_units(spark, table_dir, fmt).count()
+        report.append((day.run_date, day.requests, day.landed, day.rejected, rows, status))
     schema = "run_date date, requests bigint, landed bigint, rejected bigint, table_rows bigint, status string"
     return spark.createDataFrame(report, schema)
 

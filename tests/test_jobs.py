@@ -21,7 +21,7 @@ from ratesmith.plans import transform as TP
 from ratesmith.plans import validation as VP
 from ratesmith.sinks import rate_table as T
 from ratesmith.sinks.query_runs import run_on_record
-from ratesmith.sources.lake import read_table
+from ratesmith.sources.lake import SCHEMAS, read_table
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -160,3 +160,26 @@ def test_monitoring_again_counts_derived_datapoints_once(spark, tmp_dir):
     tables = [read_table(spark, data_dir("odd"), x) for x in ("metric_points", "stage_runs", "audit_events", "alarm_rules")]
     first, second = (sorted(map(tuple, MP.monitoring_job(*tables, tmp_dir).collect())) for _ in range(2))
     assert first == second
+
+
+def test_catching_up_keeps_the_newest_accepted_document_and_can_be_repeated(spark, tmp_dir):
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    good = '{"base": "EUR", "rates": {"d": {"USD": 1.5, "GBP": null}}}'
+    # Requests of one document: fetched late on the first day, then one good and one broken reply on the third.
+    bodies = {1: (at(1, 23), "[]"), 2: (at(3, 0), good), 3: (at(3, 9), '{"rates": 1}'), 4: (at(3, 9), None)}
+    requests = spark.createDataFrame([(i, "EUR", "a", "b", "http://x", t) for i, (t, _) in bodies.items()], SCHEMAS["rate_requests"])
+    replies = [(i, i, t, 200, 10, body) for i, (t, body) in bodies.items() if body]
+    replies = spark.createDataFrame(replies, SCHEMAS["api_replies"])
+    table = lambda: {tuple(r) for r in T.read_rate_units(spark, f"{tmp_dir}/exchange_rates").collect()}
+    found = [tuple(r) for r in E.catch_up_job(spark, requests, replies, tmp_dir).collect()]
+    assert found == [(dt.date(2026, 3, 1), 1, 1, 1, 0, "FAILED"), (dt.date(2026, 3, 3), 3, 2, 1, 2, "SUCCEEDED")]
+    key = "exchange_rates_EUR_a_to_b.json"
+    assert table() == {(key, "EUR", "USD", 1.5, "d"), (key, "EUR", "GBP", None, "d")}
+    assert IP.read_history(spark, f"{tmp_dir}/raw_landing").count() == 3
+    assert [(r.request_id, r.reason) for r in spark.read.parquet(f"{tmp_dir}/failed_requests").collect()] == [(4, "no_reply")]
+    assert {r.delivery_id for r in T.read_quarantine(spark, f"{tmp_dir}/quarantine").collect()} == {1, 3}
+    assert sorted(p.value for p in _rows(spark, tmp_dir, "metric_points")) == [0.0, 1.0]
+    assert len(_rows(spark, tmp_dir, "stage_runs")) == 10
+    before = table()
+    E.catch_up_job(spark, requests.where("request_id > 1"), replies, tmp_dir)
+    assert table() == before
