@@ -27,8 +27,12 @@ UNKNOWN = "und"
 #: Letters up to this code point have vectors of their own; later ones share them by remainder.
 _LETTERS = 4093
 _BATCH_BYTES = 1 << 18
+#: Most groups of three letters, and most counts of them in texts, that are bundled at a time.
+_GROUPS, _COUNTS = 1 << 12, 1 << 21
 #: Lengths in characters at which texts are compared with random letters.
 _LENGTHS = [12 << k for k in range(8)]
+#: Up to this many texts, each is compared at all of these lengths, and at one of them otherwise.
+_FEW_TEXTS = 20_000
 
 
 class Profiles(NamedTuple):
@@ -77,42 +81,42 @@ def text_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows = np.searchsorted(ends, at, side="right") - 1
         sizes[piece.rows] += np.bincount(rows, minlength=len(piece.rows))
         known, which = np.unique(grams, return_inverse=True)
-        counts = np.bincount(rows * len(known) + which, minlength=len(piece.rows) * len(known))
-        a, b, c = known // size**2, known // size % size, known % size
-        bound = (first[a] * second[b] * third[c]).astype(np.float32)
-        bundles[piece.rows] += counts.reshape(len(piece.rows), -1).astype(np.float32) @ bound
+        order, n = np.argsort(which, kind="stable"), len(piece.rows)
+        rows, which = rows[order], which[order]
+        # Some of the distinct letter groups at a time, so that memory stays bounded however many there are.
+        width = min(_GROUPS, max(64, _COUNTS // n))
+        for low in range(0, len(known), width):
+            part = known[low : low + width]
+            begin, end = np.searchsorted(which, [low, low + len(part)])
+            counts = np.bincount(rows[begin:end] * len(part) + which[begin:end] - low, minlength=n * len(part))
+            a, b, c = part // size**2, part // size % size, part % size
+            bound = (first[a] * second[b] * third[c]).astype(np.float32)
+            bundles[piece.rows] += counts.reshape(n, -1).astype(np.float32) @ bound
     return bundles, sizes
 
 
-def fit_profiles(
-    documents: DataFrame, text_column: str = "text", language_column: str = "lang", max_documents: int = 5000
-) -> Profiles:
-    """Bundle the texts of each language into its profile.
+def fit_profiles(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> Profiles:
+    """Bundle all texts of each language into its profile.
 
-    About ``max_documents`` texts of each language are used, chosen by the hash of
-    the text. Rows without text or language teach nothing; without any labelled
-    row there are no profiles.
+    Rows without text or language teach nothing; without any labelled row there are no profiles.
     """
     known = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    counts = {lang: n for lang, n in known.groupBy("lang").count().collect()}
-    if not counts:
-        return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
-    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, max_documents / n))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
         for batch in text.slices(batches):
             vectors = text_vectors(batch.column(0))[0]
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             langs, which = np.unique(batch.column(1).to_pylist(), return_inverse=True)
-            for k, lang in enumerate(langs):
-                total = vectors[which == k].sum(axis=0, dtype=np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * DIMENSIONS, pa.string()), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
-                    names=["lang", "place", "value"],
-                )
-
-    sums = known.where(drawn).mapInArrow(bundled, "lang string, place int, value double")
+            for k, lang in enumerate(langs.tolist()):
+                totals[lang] = totals.get(lang, 0) + vectors[which == k].sum(axis=0, dtype=np.float64)
+        for lang, total in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * DIMENSIONS, pa.string()), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
+                names=["lang", "place", "value"],
+            )
+
+    sums = known.mapInArrow(bundled, "lang string, place int, value double")
     rows = sums.groupBy("lang", "place").agg(F.sum("value").alias("value")).collect()
     languages = sorted({row.lang for row in rows})
     index = {lang: k for k, lang in enumerate(languages)}
@@ -134,44 +138,54 @@ def _length_class(sizes: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(sizes, 1)).astype(np.int64)
 
 
-def _random_letters(content: str) -> str:
-    """The text with every letter replaced by a random one of its letters."""
-    letters = sorted({c for c in content.lower() if c.isalpha()}) or [""]
-    drawn = random.Random(zlib.crc32(content.encode("utf-8", "replace"))).choices(letters, k=len(content))
-    return "".join([new if old.isalpha() else old for old, new in zip(content, drawn, strict=True)])
+def _with_random_letters(content: str, all_lengths: bool) -> list[tuple[str, str]]:
+    """Beginnings of a text, each with its letters replaced by random ones of the text.
 
-
-def fit_limits(
-    documents: DataFrame, profiles: Profiles, text_column: str = "text", language_column: str = "lang", max_documents: int = 800
-) -> np.ndarray:
+    There is one for each of the lengths that the text has, or for one of these by the text's hash.
+    """
+    content, lengths = content[: _LENGTHS[-1]], [n for n in _LENGTHS if n <= len(content)]
+    if not lengths:
+        return []
+    seed = zlib.crc32(content.encode("utf-8", "replace"))
+    lengths = lengths if all_lengths else [lengths[seed % len(lengths)]]
+    letters = sorted(c for c in set(content.lower()) if c.isalpha()) or [""]
+    drawn = random.Random(seed).choices(letters, k=lengths[-1])
+    replaced = [new if old.isalpha() else old for old, new in zip(content, drawn)]
+    return [(content[:n], "".join(replaced[:n])) for n in lengths]
+
+
+def fit_limits(documents: DataFrame, profiles: Profiles, text_column: str = "text", language_column: str = "lang") -> np.ndarray:
     """Learn the least cosine of a text in a known language, by the power of two of its number of letters.
 
-    About ``max_documents`` texts with a language, chosen by the hash of the text,
-    are compared at several lengths with random letters. The limit is what 99% of
-    the random texts stay below. Short texts overlap with chance, so a limit is at
-    most a fifth of the median cosine of real texts. Below 8 letters there is none.
+    Every text with a language is compared with random letters, in a small corpus at
+    several lengths. The limit is what 99% of the random texts stay below. Short texts
+    overlap with chance, so a limit is at most a fifth of the median cosine of real
+    texts. Below 8 letters there is none. Cosines are counted in steps of 0.0001, so
+    that what is kept of them does not grow with the number of texts.
     """
-    known = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    total = known.count()
-    if not total or not profiles.languages:
+    known = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna().select("text")
+    if not profiles.languages:
         return np.full(1, -1.0)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1.0, max_documents / total) * (1 << 30)
+    all_lengths = known.count() <= _FEW_TEXTS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            real = [x[: _LENGTHS[-1]] for x in batch.column(0).to_pylist()]
-            pairs = [(x, _random_letters(x)) for x in real]
-            for length in _LENGTHS:
-                pairs = [pair for pair in pairs if len(pair[0]) >= length]
-                if not pairs:
-                    break
-                (_, cosines, sizes), (_, chance, _) = (_likeness(pa.array([x[:length] for x in side]), profiles) for side in zip(*pairs, strict=True))
-                columns = [pa.array(_length_class(sizes)), pa.array(cosines.astype(float)), pa.array(chance.astype(float))]
-                yield pa.RecordBatch.from_arrays(columns, names=["length", "cosine", "chance"])
-
-    compared = known.where(drawn).select("text").mapInArrow(compare, "length bigint, cosine double, chance double")
-    found = compared.where("length >= 3").groupBy("length").agg(F.expr("least(percentile(chance, 0.99), median(cosine) / 5)").alias("least"))
-    limits = {row.length: row.least for row in found.collect()}
+            pairs = [pair for x in batch.column(0).to_pylist() for pair in _with_random_letters(x, all_lengths)]
+            if not pairs:
+                continue
+            (_, cosines, sizes), (_, chance, _) = (_likeness(pa.array(side), profiles) for side in zip(*pairs, strict=True))
+            classes = pa.array(_length_class(sizes))
+            for drawn, found in ((False, cosines), (True, chance)):
+                columns = [classes, pa.array([drawn] * len(found)), pa.array(np.round(found * 10_000).astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["length", "drawn", "cosine"])
+
+    compared = known.mapInArrow(compare, "length bigint, drawn boolean, cosine bigint").where("length >= 3")
+    counted = compared.groupBy("length", "drawn", "cosine").count()
+    found = counted.groupBy("length").agg(
+        F.expr("percentile(cosine, 0.99, count) FILTER (WHERE drawn)").alias("chance"),
+        F.expr("percentile(cosine, 0.5, count) FILTER (WHERE NOT drawn)").alias("median"),
+    )
+    limits = {row.length: min(row.chance, row.median / 5) / 10_000 for row in found.collect()}
     out = np.full(max(limits, default=0) + 1, -1.0)
     for length in range(3, len(out)):
         out[length] = limits.get(length, out[length - 1])

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -87,6 +88,19 @@ def test_texts_in_no_known_language_are_dropped(spark):
     assert kept >= set(range(300)) and len(kept) <= 302
 
 
+def test_every_text_takes_part_in_learning_languages(spark):
+    # One long text among thousands of short ones: only it tells how long texts compare with chance.
+    rng = random.Random(5)
+    rows = [(_text(rng, "en", 4), "en") for _ in range(4000)] + [(_text(rng, "en", 900), "en")]
+    documents = spark.createDataFrame(rows, "text string, lang string")
+    profiles = language.fit_profiles(documents)
+    vectors = language.text_vectors(pa.array([content for content, _ in rows]))[0].astype(float)
+    total = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).sum(axis=0)
+    assert np.allclose(profiles.vectors[0], total / np.linalg.norm(total), atol=1e-5)
+    limits = language.fit_limits(documents, profiles)
+    assert len(limits) > 10 and limits[10] > 0
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     rng = np.random.default_rng(3)
     emissions, transitions = rng.normal(size=7), rng.normal(size=(2, 2))
