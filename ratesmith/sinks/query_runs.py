@@ -46,7 +46,7 @@ def run_on_record(spark: SparkSession, query: str, lake_dir: str, workgroup: str
         logging.getLogger(__name__).exception("query run %s failed", run_id)
         state = FAILED
     completed = dt.datetime.now(dt.timezone.utc)
-    location = f"{results}/run_date={submitted.date()}/query_execution_id={run_id}"
+    location = f"{results}/run_date={submitted.date()}"
     row = (run_id, workgroup, state, submitted, completed, query, location, 0, False)
     spark.createDataFrame([row], SCHEMAS["query_runs"]).coalesce(1).write.mode("append").parquet(table_path(lake_dir, "query_runs"))
     return run_id

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
@@ -111,6 +113,26 @@ def test_save_query_result_round_trip(spark):
         assert row.run_date == dates[row.query_execution_id]
 
 
+def test_many_runs_share_result_files(spark, tmp_dir):
+    day, results = dt.date(2026, 1, 1), f"{tmp_dir}/results"
+    rows = spark.range(3000).selectExpr(
+        "concat('run-', id div 3) AS query_execution_id", "date_add(DATE '2026-01-01', int(id div 1500)) AS run_date",
+        "int(id % 3) AS row_index", "array(string(id)) AS cells",
+    )
+    saved = lambda: sorted(map(tuple, S.read_query_results(spark, results).collect()))
+    locations = S.save_query_results(rows, results).collect()
+    assert len(locations) == 1000 and len(glob.glob(f"{results}/**/*.parquet", recursive=True)) < 20
+    assert saved() == sorted(map(tuple, rows.select("query_execution_id", "run_date", "row_index", "cells").collect()))
+    [place] = [x.location for x in locations if x.query_execution_id == "run-7"]
+    assert place.endswith(f"run_date={day}")
+    found = spark.read.parquet(place).where("query_execution_id = 'run-7'").orderBy("row_index").collect()
+    assert [x.cells for x in found] == [["21"], ["22"], ["23"]]
+    # Saving again, with one more run, adds only that.
+    more = rows.union(rows.where("query_execution_id = 'run-7'").withColumn("query_execution_id", F.lit("late")))
+    S.save_query_results(more, results)
+    assert len(saved()) == 3003
+
+
 def test_run_date_does_not_depend_on_session_time_zone(spark):
     tables = data_dir("odd")
     previous = spark.conf.get("spark.sql.session.timeZone")
