@@ -68,8 +68,8 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
     return D.parse_documents(docs)
 
 
-def newest_accepted(checked: DataFrame) -> DataFrame:
-    """Rows to write when checked deliveries are loaded in landing order.
+def newest_accepted(checked: DataFrame, *parts: str) -> DataFrame:
+    """Rows to write when checked deliveries are loaded in landing order, or each of the ``parts`` as a load of its own.
 
     Per key, ``max_by`` picks the newest accepted delivery and carries its parsed
     rates (not its raw text) through the shuffle, aggregating partially on the
@@ -77,7 +77,7 @@ def newest_accepted(checked: DataFrame) -> DataFrame:
     """
     winners = (
         checked.filter(F.col("accepted"))
-        .groupBy("source_key")
+        .groupBy("source_key", *parts)
         .agg(
             F.max_by(F.struct("landed_at", "delivery_id", "base", "_rates"), F.struct("landed_at", "delivery_id")).alias("w")
         )

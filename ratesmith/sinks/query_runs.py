@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,18 @@ from ratesmith.sinks.results import run_date, save_query_results
 from ratesmith.sources.lake import SCHEMAS
 
 
-def result_rows(result: DataFrame) -> DataFrame:
-    """A query's result as stored rows: row 0 holds the column names, a null is an empty text.
+def result_rows(results: DataFrame, run_ids: list[str]) -> DataFrame:
+    """Query results as stored rows: row 0 holds the column names, a null is an empty text.
 
-    For results small enough to be numbered in one task, such as a limited sample.
+    ``results`` names each row's run in its first column, ``run_``. For results small enough
+    to be numbered in one task each, such as limited samples.
     """
-    cells = F.array(*[F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")) for name in result.columns])
-    numbered = result.select(F.row_number().over(Window.orderBy(F.lit(1))).alias("row_index"), cells.alias("cells"))
-    names = F.array(*map(F.lit, result.columns)).alias("cells")
-    return result.sparkSession.range(1).select(F.lit(0).alias("row_index"), names).unionByName(numbered)
+    columns = results.columns[1:]
+    cells = F.array(*[F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")) for name in columns])
+    place = F.row_number().over(Window.partitionBy("run_").orderBy(F.lit(1)))
+    numbered = results.select(F.col("run_").alias("query_execution_id"), place.alias("row_index"), cells.alias("cells"))
+    runs = results.sparkSession.createDataFrame([(x,) for x in run_ids], "query_execution_id string")
+    return runs.select("*", F.lit(0).alias("row_index"), F.array(*map(F.lit, columns)).alias("cells")).unionByName(numbered)
 
 
 def run_on_record(spark: SparkSession, query: str, lake_dir: str, workgroup: str | None = None) -> str:
@@ -35,18 +39,24 @@ def run_on_record(spark: SparkSession, query: str, lake_dir: str, workgroup: str
 
     A query that fails is registered as FAILED, its error logged, and has no result.
     """
-    run_id, submitted, state = str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc), SUCCEEDED
-    results = table_path(lake_dir, "query_results")
+    run_id = str(uuid.uuid4())
+    record_runs(spark, [run_id], query, lambda: spark.sql(query).select(F.lit(run_id).alias("run_"), "*"), lake_dir, workgroup)
+    return run_id
+
+
+def record_runs(
+    spark: SparkSession, run_ids: list[str], query: str, results: Callable[[], DataFrame], lake_dir: str, workgroup: str | None = None
+) -> None:
+    """Store what ``results`` returns for runs of one query, each row with its ``run_``, and register the runs."""
+    submitted, state = dt.datetime.now(dt.timezone.utc), SUCCEEDED
+    folder = table_path(lake_dir, "query_results")
     try:
-        rows = result_rows(spark.sql(query)).withColumns(
-            {"query_execution_id": F.lit(run_id), "run_date": run_date(F.lit(submitted), F.lit(submitted))}
-        )
-        save_query_results(rows, results)
+        rows = result_rows(results(), run_ids).withColumn("run_date", run_date(F.lit(submitted), F.lit(submitted)))
+        save_query_results(rows, folder)
     except Exception:
-        logging.getLogger(__name__).exception("query run %s failed", run_id)
+        logging.getLogger(__name__).exception("query run %s failed", ", ".join(run_ids))
         state = FAILED
     completed = dt.datetime.now(dt.timezone.utc)
-    location = f"{results}/run_date={submitted.date()}"
-    row = (run_id, workgroup, state, submitted, completed, query, location, 0, False)
-    spark.createDataFrame([row], SCHEMAS["query_runs"]).coalesce(1).write.mode("append").parquet(table_path(lake_dir, "query_runs"))
-    return run_id
+    location = f"{folder}/run_date={submitted.date()}"
+    rows = [(run_id, workgroup, state, submitted, completed, query, location, 0, False) for run_id in run_ids]
+    spark.createDataFrame(rows, SCHEMAS["query_runs"]).coalesce(1).write.mode("append").parquet(table_path(lake_dir, "query_runs"))

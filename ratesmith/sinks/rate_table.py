@@ -18,9 +18,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratesmith.functions.time import period_index
 from ratesmith.operators.raw_zone import check_format
 from ratesmith.session import claim, discard, exists, names_in
 
@@ -67,7 +68,7 @@ def current_files(spark: SparkSession, path: str) -> str:
     return f"{path}/{max(complete, default=_FOLDER + '00001')}"
 
 
-def _write(units: DataFrame, folder: str, fmt: str) -> None:
+def _write(units: DataFrame, folder: str, fmt: str) -> str:
     load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     for name, kind in (("landed_at", "timestamp"), ("delivery_id", "bigint")):
         if name not in units.columns:
@@ -83,23 +84,29 @@ def _write(units: DataFrame, folder: str, fmt: str) -> None:
         writer.option("compression", "snappy").parquet(folder)
     else:
         writer.options(**CSV_WRITE_OPTIONS).csv(folder)
+    return load_id
 
 
-def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append ``units``: the four rate columns with source_key, landed_at and delivery_id.
+def write_rate_units(units: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Append ``units``: the four rate columns with source_key, landed_at and delivery_id. Returns the load's id.
 
     Without the last two, the latest load of a source counts.
     Parquet is Snappy-compressed. CSV follows :data:`CSV_WRITE_OPTIONS`.
     """
     fmt = check_format(fmt)
-    _write(units, current_files(units.sparkSession, path), fmt)
+    return _write(units, current_files(units.sparkSession, path), fmt)
 
 
-def _current(folder: str, fmt: str) -> str:
-    """SQL for the rows of each source's newest delivery among the loads in a folder."""
+def _stored(folder: str, fmt: str) -> str:
+    """SQL for the rows of all loads in a folder."""
     options = ", ".join(f"'{name}' = '{value}'" for name, value in CSV_READ_OPTIONS.items())
     columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in (x.split() for x in STORED_SCHEMA.split(", ")))
-    source = f"parquet.`{folder}`" if fmt == "parquet" else f"(SELECT {columns} FROM csv.`{folder}` WITH ({options}))"
+    return f"parquet.`{folder}`" if fmt == "parquet" else f"(SELECT {columns} FROM csv.`{folder}` WITH ({options}))"
+
+
+def _current(folder: str, fmt: str) -> str:
+    """SQL for the rows of each source's newest delivery among the loads in a folder."""
+    source = _stored(folder, fmt)
     return (
         f"SELECT r.* FROM {source} r JOIN (SELECT {UNIT_COLUMN}, max({_VERSION}) AS newest FROM {source} "
         f"GROUP BY {UNIT_COLUMN}) n ON r.{UNIT_COLUMN} = n.{UNIT_COLUMN} "
@@ -113,6 +120,37 @@ def read_rate_units(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return rows.select(UNIT_COLUMN, "base_currency", "target_currency", "rate", "date")
 
 
+def history_by_day(spark: SparkSession, path: str, load_id: str, fmt: str = "parquet") -> DataFrame:
+    """When each delivery counted, if those of one load had been loaded day by day as they landed.
+
+    Columns source_key, version, size (its rows), change (by which it altered the table's size), since and
+    until: the UTC dates from which it counted and from which another one did. ``since`` is null for what
+    earlier loads left, ``until`` for what still counts.
+    """
+    stored = spark.sql(f"SELECT * FROM {_stored(current_files(spark, path), check_format(fmt))}")
+    landed = F.date_from_unix_date(period_index(F.timestamp_micros("landed_us"), 86_400).cast("int"))
+    sizes = stored.groupBy(UNIT_COLUMN, F.expr(_VERSION).alias("version")).agg(F.count("date").alias("size"), F.first(landed).alias("day"))
+    days = sizes.groupBy(UNIT_COLUMN, F.when(F.col("version.load_id") == load_id, F.col("day")).alias("since"))
+    newest = days.agg(F.max(F.struct("version", "size")).alias("newest"))
+    in_order = Window.partitionBy(UNIT_COLUMN).orderBy("since")
+    counting = newest.withColumns({"newest": F.max("newest").over(in_order), "until": F.lead("since").over(in_order)})
+    change = F.col("newest.size") - F.lag("newest.size", 1, 0).over(in_order)
+    return counting.select(UNIT_COLUMN, "newest.version", "newest.size", change.alias("change"), "since", "until")
+
+
+def first_rows(wanted: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """For each row of ``wanted`` (run_, source_key, version, size), ``size`` rates of that delivery with its ``run_``."""
+    spark = wanted.sparkSession
+    rows = spark.sql(f"SELECT *, {_VERSION} AS version FROM {_stored(current_files(spark, path), check_format(fmt))}")
+    same = [F.col(f"r.{UNIT_COLUMN}") == F.col(f"w.{UNIT_COLUMN}"), F.col("r.version").eqNullSafe(F.col("w.version"))]
+    most = wanted.groupBy(UNIT_COLUMN, "version").agg(F.max("size").alias("most"))
+    kept = rows.where("date IS NOT NULL").alias("r").join(F.broadcast(most).alias("w"), same).select("r.*", "most")
+    place = F.row_number().over(Window.partitionBy(UNIT_COLUMN, "version").orderBy("date", "target_currency"))
+    kept = kept.withColumn("place_", place).where(F.col("place_") <= F.col("most"))
+    found = kept.alias("r").join(F.broadcast(wanted).alias("w"), [*same, F.col("place_") <= F.col("w.size")])
+    return found.select("run_", "base_currency", "target_currency", "rate", "date")
+
+
 def register_rate_table(
     spark: SparkSession, path: str, fmt: str = "parquet", database: str = "fx", table: str = "rates"
 ) -> DataFrame:

@@ -183,3 +183,26 @@ def test_catching_up_keeps_the_newest_accepted_document_and_can_be_repeated(spar
     before = table()
     E.catch_up_job(spark, requests.where("request_id > 1"), replies, tmp_dir)
     assert table() == before
+
+
+def test_missed_runs_take_each_stage_together_and_sample_their_own_day(spark, tmp_dir):
+    # One document that grows by a rate each day and one that comes on the second day and stays, made up for the test.
+    days = [dt.datetime(2026, 3, day, 9, tzinfo=dt.timezone.utc) for day in (1, 2, 4, 5)]
+    grown = ['{"base": "EUR", "rates": {"d": {%s}}}' % ", ".join(f'"C{i}": {k}' for i in range(k + 1)) for k in range(4)]
+    bodies = [("EUR", days[k], body) for k, body in enumerate(grown)] + [("GBP", days[1], '{"base": "GBP", "rates": {"d": {"USD": 9}}}')]
+    requests = [(i, base, "a", "b", "http://x", at) for i, (base, at, _) in enumerate(bodies)]
+    replies = [(i, i, at, 200, 10, body) for i, (_, at, body) in enumerate(bodies)]
+    frames = (spark.createDataFrame(rows, SCHEMAS[x]) for rows, x in ((requests, "rate_requests"), (replies, "api_replies")))
+    report = E.catch_up_job(spark, *frames, tmp_dir).collect()
+    assert [(r.run_date.day, r.table_rows, r.status) for r in report] == [(d, n, "SUCCEEDED") for d, n in ((1, 1), (2, 3), (4, 4), (5, 5))]
+    samples = defaultdict(list)
+    for row in _rows(spark, tmp_dir, "query_results"):
+        if row.row_index:
+            samples[row.query_execution_id].append(tuple(row.cells[:3]))
+    other = [("GBP", "USD", "9.0")]
+    expected = [[("EUR", f"C{i}", f"{k}.0") for i in range(k + 1)] + other * (k > 0) for k in range(4)]
+    assert sorted(map(sorted, samples.values())) == sorted(expected)
+    assert {r.query_execution_id for r in _rows(spark, tmp_dir, "query_runs")} == set(samples)
+    assert len(_rows(spark, tmp_dir, "stage_runs")) == 20
+    # One load serves all runs.
+    assert spark.read.parquet(T.current_files(spark, f"{tmp_dir}/exchange_rates")).select("load_id").distinct().count() == 1
