@@ -14,6 +14,8 @@ ids and numbers of tokens, and the coded blocks of their joined tokens.
 from __future__ import annotations
 
 import functools
+import itertools
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -37,6 +39,16 @@ _WIDEST = 0.85 * _TOTAL
 _SEEN = 16
 _SLOTS = 1 << 11
 _REMEMBERED = 1_500_000
+_SLOT_BITS = 22
+_SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
+#: ASCII marks, but for the apostrophe, which may begin a token of its own with the letters after it.
+_MARKS = "".join(x for x in string.punctuation if x != "'")
+#: Letters below this have been letters in every version of Unicode that tokenizers use.
+_OLD_LETTERS = "\u0250"
+#: Byte-level tokenizers write bytes that are no visible character of Latin-1 as characters from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = {byte: chr(0x100 + k) for k, byte in enumerate(_HIDDEN)}
+_BLANK = _BYTE_NAMES[0x20]
 #: White space that takes more care than single blanks and line ends.
 _UNEVEN = ["  ", " \n", "\n ", "\n\n", *(x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n")]
 _U16, _U32, _U48 = np.uint64(16), np.uint64(32), np.uint64(48)
@@ -230,12 +242,16 @@ class TokenCoder:
 
     A word is looked up by a 64-bit hash of its bytes and of what stands before it:
     nothing, a blank (part of the word's first token) or a line end (a token of its own).
+    The leading bits of the hash tell its slot in a table; words whose slot was taken stand in a sorted list.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         [self.line_end] = self._ids("\n").tolist()
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str("é b.,")
+        #: Whether the tokenizer changes no text and splits it into runs of letters, with the blank before them, and of marks.
+        self._by_runs = self.tokenizer.normalizer is None and [x for x, _ in split] == ["Ã©", "Ġb", ".,"]
         self._forget()
 
     def _ids(self, content: str) -> np.ndarray:
@@ -243,26 +259,68 @@ class TokenCoder:
         return np.array(found.ids, "<u4")
 
     def _forget(self) -> None:
-        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
-        self.starts = self.counts = np.zeros(0, np.int64)
+        # The first entry stands for empty slots.
+        self.keys, self.ids = np.zeros(1, np.uint64), np.zeros(0, "<u4")
+        self.starts = self.counts = np.zeros(1, np.int64)
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.crowded, self.crowded_places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def _run_ids(self, run: str) -> list[int]:
+        """Ids of one run of letters or marks, for which the tokenizer's model needs no further splitting."""
+        if not run.isascii():
+            run = run.encode().decode("latin-1").translate(_BYTE_NAMES)
+        elif run[0] == " ":
+            run = _BLANK + run[1:]
+        return [token.id for token in self.tokenizer.model.tokenize(run)]
+
+    def _encode_words(self, words: list[str], lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row and their number for each; the line end before those in ``lines`` counts."""
+        found: list[list[int] | None] = [None] * len(words)
+        marks: dict[str, list[int]] = {"": []}
+        if self._by_runs:
+            for k, word in enumerate(words):
+                letters = word.rstrip(_MARKS)
+                if letters[letters[:1] == " " :].isalpha() and max(letters) < _OLD_LETTERS:
+                    rest = word[len(letters) :]
+                    if rest not in marks:
+                        marks[rest] = self._run_ids(rest)
+                    found[k] = self._run_ids(letters) + marks[rest]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        if others:
+            ids = self._ids("\n" + "\n".join([words[k] for k in others]))
+            ends = np.flatnonzero(ids == self.line_end)
+            for k, part in zip(others, np.split(ids, ends[1:]), strict=True):
+                found[k] = part[1:].tolist()
+        for k in np.flatnonzero(lines).tolist():
+            found[k] = [self.line_end, *found[k]]
+        return np.fromiter(itertools.chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
 
     def _remember(self, keys: np.ndarray, words: list[str], lines: np.ndarray) -> None:
-        """Encode words all at once, each after a line end, which counts for those marked in ``lines``."""
-        ids = self._ids("\n" + "\n".join(words))
-        ends = np.flatnonzero(ids == self.line_end)
-        starts = ends + ~lines
-        counts = np.append(ends[1:], len(ids)) - starts
-        keys = np.concatenate((self.keys, keys))
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.starts = np.concatenate((self.starts, starts + len(self.ids)))[order]
-        self.counts = np.concatenate((self.counts, counts))[order]
+        """Encode new words, each of which has a key that is not known yet."""
+        ids, counts = self._encode_words(words, lines)
+        places = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
+        self.keys = np.concatenate((self.keys, keys))
+        self.starts = np.concatenate((self.starts, np.cumsum(counts) - counts + len(self.ids)))
+        self.counts = np.concatenate((self.counts, counts))
         self.ids = np.concatenate((self.ids, ids))
-
-    def _missing(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.arange(len(keys))
-        return np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys)
+        slots = keys >> _SLOT_SHIFT
+        free = self.slots[slots] == 0
+        self.slots[slots[free]] = places[free]
+        late = self.slots[slots] != places
+        crowded = np.concatenate((self.crowded, keys[late]))
+        order = np.argsort(crowded, kind="stable")
+        self.crowded = crowded[order]
+        self.crowded_places = np.concatenate((self.crowded_places, places[late]))[order]
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is remembered; 0 if it is not."""
+        places = self.slots[keys >> _SLOT_SHIFT]
+        other = np.flatnonzero(self.keys[places] != keys)
+        places[other] = 0
+        if len(other) and len(self.crowded):
+            at = np.minimum(np.searchsorted(self.crowded, keys[other]), len(self.crowded) - 1)
+            places[other] = np.where(self.crowded[at] == keys[other], self.crowded_places[at], 0)
+        return places
 
     def _apart(self, content: str) -> bool:
         """Whether blanks and line ends come one at a time between words, so that no token reaches over a word's start."""
@@ -276,7 +334,7 @@ class TokenCoder:
         """The ids of each text, as the tokenizer gives them for the whole text."""
         apart = [self._apart(x) for x in texts]
         found = [[] if ok else [self._ids(x)] for x, ok in zip(texts, apart, strict=True)]
-        for piece in text.pieces(pa.array([x if ok else "" for x, ok in zip(texts, apart, strict=True)], pa.string())):
+        for piece in text.pieces(pa.array([x if ok else "" for x, ok in zip(texts, apart, strict=True)], pa.string()), 1 << 20):
             words = text.words(piece, cased=True)
             if not len(words.rows):
                 continue
@@ -284,14 +342,15 @@ class TokenCoder:
             keys = text.mixed(words.hashes + before.astype(np.uint64))
             if len(self.keys) > _REMEMBERED:
                 self._forget()
-            missing = self._missing(keys)
+            place = self._places(keys)
+            missing = np.flatnonzero(place == 0)
             if len(missing):
                 new, first = np.unique(keys[missing], return_index=True)
                 at = missing[first]
                 starts = words.starts[at] - (before[at] == 0x20)
                 contents = [piece.data[x:y].tobytes().decode() for x, y in zip(starts.tolist(), words.ends[at].tolist(), strict=True)]
                 self._remember(new, contents, before[at] == 0x0A)
-            place = np.searchsorted(self.keys, keys)
+                place[missing] = self._places(keys[missing])
             counts = self.counts[place]
             ends = np.cumsum(counts)
             ids = self.ids[np.repeat(self.starts[place] - ends + counts, counts) + np.arange(ends[-1])]

@@ -226,6 +226,26 @@ def test_token_ids_equal_the_library_on_odd_texts(tokenizer_dir):
     assert [x.tolist() for x in coder.encode(odd)] == want
 
 
+def test_plain_words_go_straight_to_the_model(tokenizer_dir, monkeypatch):
+    coder = token_files.TokenCoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    # Made-up words: letters with and without accents, marks behind them, line ends before them.
+    texts = ["Gloomy,\nthe ÉTÉ_ was (été)... über.", "über $x", "a\nüber. ª"]
+    want = [coder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    split = []
+    monkeypatch.setattr(coder, "_ids", lambda content, whole=coder._ids: split.append(content) or whole(content))
+    assert [x.tolist() for x in coder.encode(texts)] == want
+    assert sorted("".join(split).split()) == ["$x", "(été)..."]
+
+
+def test_words_whose_slot_is_taken_are_found(tokenizer_dir):
+    coder = token_files.TokenCoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    keys = np.array([5, 7, 1 << 60, 6], np.uint64)
+    coder._remember(keys[:3], ["one", "two", "three"], np.zeros(3, bool))
+    assert coder._places(keys).tolist() == [1, 2, 3, 0]
+    coder._remember(keys[3:], ["four"], np.zeros(1, bool))
+    assert coder._places(keys[::-1]).tolist() == [4, 3, 2, 1]
+
+
 def test_token_files_hold_every_document(spark, tokenizer_dir, odd_documents, tmp_dir):
     tokenizer_file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(tokenizer_file)
