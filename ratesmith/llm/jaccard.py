@@ -11,10 +11,12 @@ of reach.
 Members of a long list are first compared with a few sets that are the same for the
 whole list, then only across the groups that this leaves. So thousands of near copies
 cost about as many comparisons as there are copies, and no link is lost. Before two
-sets meet, a parity sketch of each (256 bits, one flipped by every shingle) tells
-most pairs apart that differ in too many shingles: the sketches never differ in more
-bits than the sets differ in shingles. List members travel without their sketches,
-which only pairs and the few lists compared across groups need.
+sets meet, a parity sketch of each (one bit flipped by every shingle) tells pairs
+apart that differ in too many shingles: the sketches never differ in more bits than
+the sets differ in shingles. Lists compared across groups carry 256 bits for each
+member, which is enough for short texts. Pairs are told apart by outlines, sketches
+that have at least a bit for each shingle, so that long texts which share a few
+phrases by chance are not compared either.
 """
 
 from __future__ import annotations
@@ -85,18 +87,23 @@ def _digest(found: np.ndarray) -> int:
     return int(text.mixed(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def _sketch(found: np.ndarray) -> np.ndarray:
-    """A set's parity sketch: every shingle flips one of its bits."""
-    flips = np.bincount((found & np.uint64(64 * _SKETCH_WORDS - 1)).view(np.int64), minlength=64 * _SKETCH_WORDS)
+def _sketch(found: np.ndarray, words: int = _SKETCH_WORDS) -> np.ndarray:
+    """A set's parity sketch of so many 64-bit words (a power of two): every shingle flips one of its bits."""
+    flips = np.bincount((found & np.uint64(64 * words - 1)).view(np.int64), minlength=64 * words)
     return np.packbits(flips & 1).view(np.int64)
 
 
+def _outline(found: np.ndarray) -> np.ndarray:
+    """A parity sketch with at least one bit for each shingle."""
+    return _sketch(found, 1 << (max(len(found) - 1, 0) >> 6).bit_length())
+
+
 def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each document's set id, number of shingles, parity sketch, and the shingles whose lists are short for it."""
+    """Each document's set id, number of shingles, parity sketches, and the shingles whose lists are short for it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(batches):
-            ids, sizes, sketches, short = [], [], [], []
+            ids, sizes, sketches, outlines, short = [], [], [], [], []
             for found in shingles(batch.column(0), width):
                 n = len(found)
                 texts = np.zeros(n, np.int64)
@@ -108,12 +115,13 @@ def _sets(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarr
                 ids.append(_digest(found) if n else None)
                 sizes.append(n)
                 sketches.append(_sketch(found))
+                outlines.append(_outline(found))
                 short.append(found[np.argsort(texts, kind="stable")[: n - needed + 1 if n else 0]].view(np.int64))
             columns = [batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())]
-            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, short)]
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, outlines, short)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    made = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, short array<bigint>")
+    made = T.StructType.fromDDL("set bigint, size bigint, sketch array<bigint>, outline array<bigint>, short array<bigint>")
     schema = T.StructType([documents.schema["id"], *made])
     return documents.mapInArrow(describe, schema)
 
@@ -143,6 +151,28 @@ def _alike(percent: int) -> Column:
     return sum(bits[1:], bits[0]) <= F.col("x_size") + F.col("y_size") - 2 * _needed("x_size", "y_size", percent)
 
 
+def _outlines_alike(percent: int) -> Column:
+    """Whether sets x and y can share T shingles by their outlines, the longer of which is folded to the other's length."""
+    x, y = F.col("x_outline"), F.col("y_outline")
+    words = F.least(F.size(x), F.size(y))
+
+    def folded(outline: Column) -> Column:
+        halves = F.slice(outline, F.lit(1), words), F.slice(outline, words + 1, words)
+        return F.when(F.size(outline) > words, F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q))).otherwise(outline)
+
+    bits = F.zip_with(folded(x), folded(y), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    near = F.aggregate(bits, F.lit(0), lambda total, n: total + n) <= F.col("x_size") + F.col("y_size") - 2 * _needed("x_size", "y_size", percent)
+    return near | (F.greatest(F.size(x), F.size(y)) > 2 * words)
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that can share enough shingles by their outlines."""
+    outlines = sets.select("set", "size", "outline")
+    for name, column in (("x", "a"), ("y", "b")):
+        pairs = pairs.join(_side(outlines.withColumnRenamed("set", column), name, (column,)), column)
+    return pairs.where(_outlines_alike(percent)).select("a", "b")
+
+
 def _side(frame: DataFrame, name: str, keys: tuple[str, ...] = ("shingle", "band")) -> DataFrame:
     return frame.select(*keys, *(F.col(c).alias(f"{name}_{c}") for c in frame.columns if c not in keys))
 
@@ -240,11 +270,14 @@ def similar_groups(
     """
     source = documents.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
     tables = text.Workspace(documents.sparkSession, "similar-groups")
-    sets = tables.stored(_sets(source, width, percent, _common(source.select("text"), width)), "sets")
+    described = tables.stored(_sets(source, width, percent, _common(source.select("text"), width)), "described")
+    sets = tables.stored(described.select("id", "size", "set"), "sets")
 
     # One row for each different set and short list, kept only where sets of about one size can meet in a list.
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 * 0.999))
-    once = sets.where("size > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("size", "sketch", "short")))
+    once = described.where("size > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("size", "sketch", "outline", "short")))
+    once = tables.stored(once, "different-sets")
+    tables.drop("described")
     counted = once.select(F.explode("short").alias("shingle"), band.alias("band")).groupBy("shingle")
     counted = counted.agg(F.count("*").alias("n"), F.min("band").alias("low"), F.max("band").alias("high"))
     shared = tables.stored(counted.where("n > 2 OR n = 2 AND high - low <= 1").select("shingle"), "lists")
@@ -258,10 +291,7 @@ def similar_groups(
     pivots = _side(pivots.select("shingle", "band", F.explode("ends").alias("end")).select("shingle", "band", "end.*"), "x")
     met = pivots.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") != F.col("y_set")) & _reachable(percent))
     met = met.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
-    sketches = once.select("set", "size", "sketch")
-    for name, column in (("x", "a"), ("y", "b")):
-        met = met.join(_side(sketches.withColumnRenamed("set", column), name, (column,)), column)
-    pairs = tables.stored(met.where(_alike(percent)).select("a", "b"), "pairs")
+    pairs = tables.stored(_near(met, once, percent), "pairs")
     links = tables.stored(_similar(pairs, source.select("text"), width, percent), "links")
     groups = tables.stored(components(links), "groups")
 
@@ -271,19 +301,19 @@ def similar_groups(
     spread = [f(c).alias(f"{name}_{c}") for c in ("root", "band") for name, f in (("low", F.min), ("high", F.max))]
     still_open = rooted.groupBy("shingle").agg(F.count("*").alias("n"), *spread)
     still_open = still_open.where("low_root < high_root AND (n > 3 OR low_band < high_band)").select("shingle")
-    lists = tables.stored(rooted.join(still_open, "shingle").join(sketches.drop("size"), "set"), "open-lists")
+    lists = tables.stored(rooted.join(still_open, "shingle").join(once.select("set", "sketch"), "set"), "open-lists")
     tables.drop("lists", "list-members")
     near = lists.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("step"))
     across = _side(near, "x").join(_side(lists, "y"), ["shingle", "band"])
     once_each = (F.col("x_step") == 1) | (F.col("x_set") < F.col("y_set"))
     across = across.where(once_each & (F.col("x_root") != F.col("y_root")) & _reachable(percent) & _alike(percent))
     across = across.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
-    across = tables.stored(across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    tables.drop("open-lists", "pairs")
+    across = tables.stored(_near(across.join(pairs, ["a", "b"], "left_anti"), once, percent), "pairs-across")
+    tables.drop("open-lists", "pairs", "different-sets")
     links = links.union(tables.stored(_similar(across, source.select("text"), width, percent), "links-across"))
     groups = tables.stored(components(links), "all-groups")
 
-    members = sets.select("id", "size", "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
+    members = sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
     members = tables.stored(members.select("id", "size", root.alias("root")), "members")
     tables.drop("sets", "groups", "all-groups", "pairs-across", "links", "links-across")
     lowest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))

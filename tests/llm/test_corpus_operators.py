@@ -292,6 +292,24 @@ def test_similar_groups_equal_brute_force(spark, width, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _groups(rows, width, percent)
 
 
+def test_long_texts_are_told_apart_without_their_shingles(spark):
+    rng = np.random.default_rng(3)
+    first, other = rng.integers(0, 2**63, (2, 1030), np.uint64)
+    sets = {1: first, 2: first[:1020], 3: other, 4: np.append(first[:60], other[60:])}
+    rows = [(k, len(x), jaccard._outline(x).tolist()) for k, x in sets.items()]
+    frame = spark.createDataFrame(rows, "set bigint, size bigint, outline array<bigint>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 4), (3, 4)], "a bigint, b bigint")
+    assert sorted(map(tuple, jaccard._near(pairs, frame, 80).collect())) == [(1, 2), (3, 4)]
+
+
+def test_similar_groups_of_long_texts_equal_brute_force(spark):
+    words = [f"w{k}" for k in range(1100)]
+    texts = [words, words[:1000], words[:890], ["x"] * 700 + words[:400], words[400:] + ["y"] * 9, words[::-1]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), width=3, percent=90).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _groups(rows, 3, 90)
+
+
 def test_similar_groups_take_odd_tables(odd_documents, no_documents):
     assert jaccard.similar_groups(odd_documents).count() == odd_documents.count()
     assert jaccard.similar_groups(no_documents).count() == 0
