@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ def with_total_before(frame: DataFrame, order: list[Column], amount: Column, nam
     """
     dealt = frame.withColumn("amount_", amount.cast("long")).repartitionByRange(*order)
     dealt = stored(dealt.withColumn("range_", F.spark_partition_id()), "ranges")
-    base, bases = 0, []
-    for part, total in dealt.groupBy("range_").agg(F.sum("amount_")).orderBy("range_").collect():
-        bases.append((part, base))
-        base += total or 0
+    totals = dealt.groupBy("range_").agg(F.sum("amount_").alias("total")).orderBy("range_").toArrow()
+    sums = np.cumsum(totals["total"].fill_null(0).to_numpy())
+    # An Arrow table needs no further Python processes on the executors, as a list of rows would.
+    bases = pa.table({"range_": totals["range_"], "base_": np.concatenate(([0], sums))[: len(totals)].astype(np.int64)})
     before = Window.partitionBy("range_").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = frame.sparkSession.createDataFrame(bases, "range_ int, base_ bigint")
+    starts = frame.sparkSession.createDataFrame(bases)
     summed = dealt.withColumn(name, F.coalesce(F.sum("amount_").over(before), F.lit(0)))
     summed = summed.join(F.broadcast(starts), "range_").withColumn(name, F.col(name) + F.col("base_"))
     return summed.select(*frame.columns, name)

@@ -22,7 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ratesmith.session import discard, fresh_dir
 
-PIECE_BYTES = 1 << 21
+#: Finding words takes about 45 times as much memory as the piece has bytes.
+PIECE_BYTES = 1 << 19
+_SLICE_ROWS = 2048
 _FILTER_BITS = 22
 #: About a megabyte of a text, up to the end of a word.
 _STRETCH = re.compile(rb"(?s).{1,1048576}\S*")
@@ -95,12 +97,13 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int = 0, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a text column has at most ``limit`` bytes in each, or one row."""
+    """Cut Arrow batches so that a text column has at most ``limit`` bytes in each, or one row, and rows are not too many."""
     for batch in batches:
         offsets = buffers(batch.column(column))[1]
         row, n = 0, batch.num_rows
         while row < n:
             last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+            last = min(last, row + _SLICE_ROWS)
             yield batch.slice(row, last - row)
             row = last
         # Freed buffers go back to the system, as Spark keeps its Python processes.

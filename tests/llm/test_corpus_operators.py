@@ -22,6 +22,7 @@ from ratesmith.llm import (
     neighbours,
     pieces,
     quality,
+    text,
     token_files,
     tool_calls,
     toxicity,
@@ -459,3 +460,10 @@ def test_a_conversation_of_any_length_is_linked(spark):
     ordered = found.where("conv_id = 'long'").orderBy("place", "turn", "call_id").select("call_id", "problems").collect()
     assert [(row.call_id, row.problems) for row in ordered] == [(str(k), []) for k in range(50_000)]
     assert {row.call_id for row in found.where("conv_id = 'c'").collect() if row.problems} == {"a", "b"}
+
+
+def test_batches_of_very_many_short_texts_are_cut():
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b"] * 9000)], names=["text"])
+    parts = list(text.slices(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 2048
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
