@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesmith.llm.text import stored
+from ratesmith.llm.text import in_few_parts, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -24,12 +24,14 @@ def components(edges: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct()
             )
         seen = state
+        # No step has more than twice as many links as the one before.
+        rows = 2 * state[0]
         # Larger neighbours of each node move under the smallest node around it.
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         moved = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(moved.where("a <> b").distinct(), "links")
+        links = stored(in_few_parts(moved.where("a <> b").distinct(), rows), "links")
         # Each node and its smaller neighbours move under the smallest of these.
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(moved.union(least).where("a <> b").distinct(), "links")
+        links = stored(in_few_parts(moved.union(least).where("a <> b").distinct(), rows), "links")

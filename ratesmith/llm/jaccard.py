@@ -38,6 +38,8 @@ _COMMON = 100_000
 #: A bit map has about 16 bits for each value, but at most 2 ** 26 (8 MB).
 _MOST_MAP_BITS = 26
 _SKETCH_WORDS = 4
+#: About how many shared short lists a text is in, and how many short rows are as much work as comparing two sets.
+_LISTS, _PROBES = 15, 20
 
 
 def shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -194,6 +196,21 @@ def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
     return marks[spots >> 6] >> (spots & 63) & 1 == 1
 
 
+def without(rows: DataFrame, dropped: DataFrame, column: str) -> DataFrame:
+    """The rows whose bigint ``column``, never null, has none of the values in ``dropped``.
+
+    A bit map tells most rows to be kept at once, so that only the others are shuffled.
+    """
+    mark = F.xxhash64(column)
+    marks = _marks(dropped.select(mark.alias("mark")), "mark", dropped.count())
+
+    @F.arrow_udf(T.BooleanType())
+    def marked(values: pa.Array) -> pa.Array:
+        return pa.array(_marked(marks, values.to_numpy()))
+
+    return rows.where(~marked(mark)).union(rows.where(marked(mark)).join(dropped, column, "left_anti").select(rows.columns))
+
+
 def _members(once: DataFrame, marks: np.ndarray) -> DataFrame:
     """The members of all lists that are marked, with their place among the set's short lists."""
 
@@ -271,7 +288,8 @@ def similar_groups(
     source = documents.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
     tables = text.Workspace(documents.sparkSession, "similar-groups")
     described = tables.stored(_sets(source, width, percent, _common(source.select("text"), width)), "described")
-    sets = tables.stored(described.select("id", "size", "set"), "sets")
+    total = described.count()
+    sets = tables.stored(text.in_few_parts(described.select("id", "size", "set"), total), "sets")
 
     # One row for each different set and short list, kept only where sets of about one size can meet in a list.
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100 * 0.999))
@@ -280,9 +298,11 @@ def similar_groups(
     tables.drop("described")
     counted = once.select(F.explode("short").alias("shingle"), band.alias("band")).groupBy("shingle")
     counted = counted.agg(F.count("*").alias("n"), F.min("band").alias("low"), F.max("band").alias("high"))
-    shared = tables.stored(counted.where("n > 2 OR n = 2 AND high - low <= 1").select("shingle"), "lists")
+    shared = counted.where("n > 2 OR n = 2 AND high - low <= 1").select("shingle")
+    shared = tables.stored(text.in_few_parts(shared, _LISTS * total), "lists")
     lists = _members(once, _marks(shared, "shingle", shared.count())).withColumn("band", band)
-    lists = tables.stored(lists.join(shared, "shingle"), "list-members")
+    lists = tables.stored(text.in_few_parts(lists.join(shared, "shingle"), _LISTS * total), "list-members")
+    size = lists.count()
 
     # First each member of a list with the same few ones of about its size, which are the outermost in two orders.
     member, mark = F.struct("set", "size", "place"), F.xxhash64("set")
@@ -291,9 +311,10 @@ def similar_groups(
     pivots = _side(pivots.select("shingle", "band", F.explode("ends").alias("end")).select("shingle", "band", "end.*"), "x")
     met = pivots.join(_side(lists, "y"), ["shingle", "band"]).where((F.col("x_set") != F.col("y_set")) & _reachable(percent))
     met = met.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
-    pairs = tables.stored(_near(met, once, percent), "pairs")
-    links = tables.stored(_similar(pairs, source.select("text"), width, percent), "links")
-    groups = tables.stored(components(links), "groups")
+    pairs = tables.stored(text.in_few_parts(_near(met, once, percent), size), "pairs")
+    links = _similar(pairs, source.select("text"), width, percent)
+    links = tables.stored(text.in_few_parts(links, _PROBES * pairs.count()), "links")
+    groups = tables.stored(text.in_few_parts(components(links), total), "groups")
 
     # Then members of different groups, for lists that still have several. Up to three members of one band have all met.
     root = F.coalesce("root", "set")
@@ -301,20 +322,25 @@ def similar_groups(
     spread = [f(c).alias(f"{name}_{c}") for c in ("root", "band") for name, f in (("low", F.min), ("high", F.max))]
     still_open = rooted.groupBy("shingle").agg(F.count("*").alias("n"), *spread)
     still_open = still_open.where("low_root < high_root AND (n > 3 OR low_band < high_band)").select("shingle")
-    lists = tables.stored(rooted.join(still_open, "shingle").join(once.select("set", "sketch"), "set"), "open-lists")
+    lists = rooted.join(still_open, "shingle").join(once.select("set", "sketch"), "set")
+    lists = tables.stored(text.in_few_parts(lists, size), "open-lists")
     tables.drop("lists", "list-members")
-    near = lists.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("step"))
+    # The smaller set of a pair is x. It shares more of its shingles than a larger one must, so fewer of its lists count.
+    near = lists.where(F.col("size") - F.col("place") >= _needed("size", "size", percent))
+    near = near.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     across = _side(near, "x").join(_side(lists, "y"), ["shingle", "band"])
-    once_each = (F.col("x_step") == 1) | (F.col("x_set") < F.col("y_set"))
+    once_each = F.struct("x_size", "x_set") < F.struct("y_size", "y_set")
     across = across.where(once_each & (F.col("x_root") != F.col("y_root")) & _reachable(percent) & _alike(percent))
     across = across.select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
-    across = tables.stored(_near(across.join(pairs, ["a", "b"], "left_anti"), once, percent), "pairs-across")
+    across = _near(across.join(pairs, ["a", "b"], "left_anti"), once, percent)
+    across = tables.stored(text.in_few_parts(across, size), "pairs-across")
     tables.drop("open-lists", "pairs", "different-sets")
-    links = links.union(tables.stored(_similar(across, source.select("text"), width, percent), "links-across"))
-    groups = tables.stored(components(links), "all-groups")
+    more = _similar(across, source.select("text"), width, percent)
+    links = links.union(tables.stored(text.in_few_parts(more, _PROBES * across.count()), "links-across"))
+    groups = tables.stored(text.in_few_parts(components(links), total), "all-groups")
 
     members = sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
-    members = tables.stored(members.select("id", "size", root.alias("root")), "members")
+    members = tables.stored(text.in_few_parts(members.select("id", "size", root.alias("root")), total), "members")
     tables.drop("sets", "groups", "all-groups", "pairs-across", "links", "links-across")
     lowest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))
     return members.join(lowest, "root", "left").select(

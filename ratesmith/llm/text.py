@@ -26,6 +26,7 @@ from ratesmith.session import discard, fresh_dir
 PIECE_BYTES = 1 << 19
 _SLICE_ROWS = 2048
 _FILTER_BITS = 22
+_PART_ROWS = 100_000
 #: About a megabyte of a text, up to the end of a word.
 _STRETCH = re.compile(rb"(?s).{1,1048576}\S*")
 
@@ -235,6 +236,14 @@ def _computed(fields: T.StructType, compute: Callable[[pa.Array], list]) -> Call
     return made
 
 
+def in_few_parts(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame``, which has about so many short rows, in no more partitions than these or the cluster's cores need.
+
+    Each partition becomes a file, and on local disks Hadoop starts processes for every file.
+    """
+    return frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, rows // _PART_ROWS))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to the cluster's shared folder and read it back, which cuts its lineage."""
     path = fresh_dir(frame.sparkSession, name)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -311,6 +312,16 @@ def test_similar_groups_of_long_texts_equal_brute_force(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _groups(rows, 3, 90)
 
 
+def test_rows_are_left_out_without_shuffling_the_others(spark):
+    rows = spark.range(0, 3000, 1, 4).select((F.col("id") % 2000).alias("row_"), F.lit("text").alias("text"))
+    dropped = spark.range(0, 2500, 50).withColumnRenamed("id", "row_")
+    kept = jaccard.without(rows, dropped, "row_")
+    assert sorted(r.row_ for r in kept.collect()) == sorted(k % 2000 for k in range(3000) if k % 2000 % 50)
+    # The files of the first part hold the rows that the bit map tells apart: nearly all.
+    places = kept.groupBy(F.spark_partition_id().alias("part")).count().orderBy("part").limit(4).collect()
+    assert sum(r["count"] for r in places) > 2500
+
+
 def test_similar_groups_take_odd_tables(odd_documents, no_documents):
     assert jaccard.similar_groups(odd_documents).count() == odd_documents.count()
     assert jaccard.similar_groups(no_documents).count() == 0
