@@ -3,8 +3,9 @@
 Each id is predicted from what its block has shown so far: how often each id came
 (order 0), and which id last followed the previous one and the previous two (orders
 1 and 2). The three predictions are mixed by how often each has been right, and the
-id's share of the mixed distribution drives a range coder. Blocks start afresh and
-carry a checksum, so each can be read and verified on its own. All blocks of a batch
+id's share of the mixed distribution drives a range coder (of the kind called rANS,
+which reads without dividing by the range). Counts and shares are taken anew whenever
+the block has doubled, so an id takes few steps. Blocks start afresh and carry a checksum, so each can be read and verified on its own. All blocks of a batch
 are coded side by side, one id of each at a time.
 
 A file is a Parquet table. Each row holds some documents in ascending order: their
@@ -33,10 +34,14 @@ BLOCK = 4096
 IDS = 1 << 17
 _ROW_TOKENS = 64 * BLOCK
 _LANES = 1024
-_BITS = np.uint64(24)
-_TOTAL = 1 << 24
-_WIDEST = 0.85 * _TOTAL
-_SEEN = 16
+#: The coder's range, the smallest state between two ids, and the bits by which a state may exceed an id's width.
+_BITS = np.uint64(28)
+_TOTAL = 1 << 28
+_SPOT = np.uint64(_TOTAL - 1)
+_LEAST = np.uint64(1 << 31)
+_ROOM = np.uint64(35)
+_WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
+_FIRST = 32
 _SLOTS = 1 << 11
 _REMEMBERED = 1_500_000
 _SLOT_BITS = 22
@@ -51,192 +56,179 @@ _BYTE_NAMES = {byte: chr(0x100 + k) for k, byte in enumerate(_HIDDEN)}
 _BLANK = _BYTE_NAMES[0x20]
 #: White space that takes more care than single blanks and line ends.
 _UNEVEN = ["  ", " \n", "\n ", "\n\n", *(x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n")]
-_U16, _U32, _U48 = np.uint64(16), np.uint64(32), np.uint64(48)
 
 
 class _Orders:
-    """What orders 1 and 2 expect in many blocks at the same position, and how far to trust them.
-
-    The coder's range is mixed from three parts: one for the id that order 2
-    expects, one for that of order 1, and the rest for order 0. A part is as wide
-    as its order has lately been right, told apart by whether its last guess in this
-    context was right.
-    """
+    """What orders 1 and 2 expect in many blocks at the same position: the id that last came in this context."""
 
     def __init__(self, lanes: int) -> None:
-        self.lanes = np.arange(lanes)
-        self.bases = self.lanes * _SLOTS
+        self.bases = np.arange(lanes) * _SLOTS
         self.tables = [np.zeros(lanes * _SLOTS, np.int32) for _ in (1, 2)]
-        self.rates = [np.full(2 * lanes, 0.1) for _ in (1, 2)]
-        self.one = self.two = np.zeros(lanes, np.int64)
+        self.one = self.before = np.zeros(lanes, np.int64)
 
-    def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids that orders 2 and 1 expect, and the ends of their parts, of 2 ** 24."""
+    def guess(self) -> list[np.ndarray]:
+        """The ids that orders 2 and 1 expect."""
         mixed = self.one * 40503
-        self.slots = [self.bases + (x >> 4) % _SLOTS for x in (mixed + self.two * 30011, mixed)]
-        entries = [table[slot] for table, slot in zip(self.tables, self.slots, strict=True)]
-        self.guesses = [entry >> 1 for entry in entries]
-        self.trust = [(entry & 1) * len(self.lanes) + self.lanes for entry in entries]
-        second, first = (rate[at] for rate, at in zip(self.rates, self.trust, strict=True))
-        end = (second * _WIDEST).astype(np.int64) + 256
-        return *self.guesses, end, end + (first * (0.85 * (_TOTAL - end))).astype(np.int64) + 256
+        self.slots = [self.bases + (x >> 4 & _SLOTS - 1) for x in (mixed + self.before, mixed)]
+        return [table.take(slot, mode="clip") for table, slot in zip(self.tables, self.slots, strict=True)]
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that came."""
-        for k in (0, 1):
-            hit = self.guesses[k] == ids
-            rate = self.rates[k][self.trust[k]]
-            self.rates[k][self.trust[k]] = rate + (hit - rate) * 0.06
-            self.tables[k][self.slots[k]] = ids << 1 | hit
-        self.two, self.one = self.one, ids
+        for table, slot in zip(self.tables, self.slots, strict=True):
+            table[slot] = ids
+        self.before, self.one = self.one * 30011, ids
+
+
+class _Parts:
+    """How the coder's range is mixed: a part each for order 2, order 1, ids seen before, and all ids.
 
+    A part is as wide as its model was right in the last stretch of the block.
+    ``right`` has for each block how often order 2 was, it or order 1, and these or order 0.
+    """
+
+    def __init__(self, right: np.ndarray, length: int, seen: int) -> None:
+        unit = _TOTAL // (length + 4)
+        second, first, common = right
+        #: Width of each id seen, for each time, and of each id in the last part.
+        self.seen = unit * (common - first + 1) // seen
+        self.any = unit * (length - common + 1) // IDS
+        self.last = _TOTAL - self.any * IDS
+        self.common = self.last - self.seen * seen
+        self.first = self.common - unit * (first - second + 1)
 
-def _recount(at: int) -> bool:
-    """Whether order 0 counts the block's ids anew before this position: whenever it has doubled."""
-    return at >= 32 and at & (at - 1) == 0
 
+def _stretches(longest: int) -> Iterator[tuple[int, int]]:
+    """Parts of a block in which the mixture stays as it is: each is as long as all before it."""
+    start, end = 0, _FIRST
+    while start < longest:
+        yield start, min(end, longest)
+        start, end = end, 2 * end
 
-def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which coders must move 16 bits on, and the widths before the move."""
-    move = (low ^ (low + width)) >> _U48 == 0
-    narrow = width >> _U32 == 0
-    if narrow.any():
-        narrow &= ~move
-        width = np.where(narrow, (np.uint64(0) - low) & np.uint64(0xFFFFFFFF), width)
-        move |= narrow
-    return np.flatnonzero(move), width
+
+def _at_first(lanes: int) -> _Parts:
+    return _Parts(np.zeros((3, lanes), np.int64), 12, 1)
 
 
 def encode_blocks(blocks: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     """Code each row of ``blocks``, whose first ``sizes`` ids count."""
-    return [
-        payload
-        for k in range(0, len(blocks), _LANES)
-        for payload in _encode(blocks[k : k + _LANES], int(sizes[k : k + _LANES].max()))
-    ]
-
-
-def _encode(blocks: np.ndarray, longest: int) -> list[bytes]:
-    lanes = len(blocks)
-    orders, low, width = _Orders(lanes), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    out, sizes = np.zeros((lanes, 2 * BLOCK + 8), "<u2"), np.zeros(lanes, np.int64)
-    by_step = np.ascontiguousarray(blocks.T)
-    starts, ends, whole = by_step, by_step + 1, IDS
-    for step in range(longest):
-        if _recount(step):
-            known, coming = np.sort(blocks[:, :step], axis=1), blocks[:, step : 2 * step]
-            smaller = np.stack([np.searchsorted(x, y) for x, y in zip(known, coming, strict=True)], axis=1)
-            upto = np.stack([np.searchsorted(x, y, side="right") for x, y in zip(known, coming, strict=True)], axis=1)
-            starts, ends = by_step.copy(), by_step + 1
-            starts[step : 2 * step] += _SEEN * smaller
-            ends[step : 2 * step] += _SEEN * upto
-            whole = IDS + _SEEN * step
-        ids = by_step[step]
-        second, first, middle, common = orders.guess()
-        rest = _TOTAL - common
-        start, end = common + starts[step] * rest // whole, common + ends[step] * rest // whole
-        by_first, by_second = ids == first, ids == second
-        start = np.where(by_second, 0, np.where(by_first, middle, start))
-        end = np.where(by_second, middle, np.where(by_first, common, end))
-        width >>= _BITS
-        low += width * start.astype(np.uint64)
-        width *= (end - start).astype(np.uint64)
-        while True:
-            at, width = _settle(low, width)
-            if not len(at):
-                break
-            out[at, sizes[at]] = low[at] >> _U48
-            sizes[at] += 1
-            low[at] <<= _U16
-            width[at] <<= _U16
+    lanes = _LANES // 2
+    return [payload for k in range(0, len(blocks), lanes) for payload in _encode(blocks[k : k + lanes], sizes[k : k + lanes])]
+
+
+def _encode(blocks: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    lanes, longest = len(blocks), int(sizes.max())
+    by_step = np.ascontiguousarray(blocks.T[:longest], np.int64)
+    by_second, by_first = np.zeros((2, longest, lanes), bool)
+    orders = _Orders(lanes)
+    for step, ids in enumerate(by_step):
+        second, first = orders.guess()
+        by_second[step], by_first[step] = second == ids, first == ids
         orders.learn(ids)
-    for k in range(4):
-        out[orders.lanes, sizes + k] = low >> np.uint64(48 - 16 * k) & np.uint64(0xFFFF)
-    return [row[:size].tobytes() for row, size in zip(out, (sizes + 4).tolist(), strict=True)]
+
+    starts, widths = np.zeros((2, longest, lanes), np.int64)
+    parts, known = _at_first(lanes), np.zeros((lanes, 1), np.int64)
+    for start, end in _stretches(longest):
+        if start:
+            parts, known = _Parts(right, start - last, start), np.sort(blocks[:, :start], axis=1)
+        coming, here = blocks[:, start:end], slice(start, end)
+        smaller = np.stack([np.searchsorted(x, y) for x, y in zip(known, coming, strict=True)], axis=1)
+        at = np.arange(lanes) * known.shape[1] + np.minimum(smaller, known.shape[1] - 1)
+        times = np.where(known.take(at) == by_step[here], _runs(known)[1].take(at), 0)
+        second, first, common = by_second[here], by_second[here] | by_first[here], times > 0
+        starts[here] = np.where(common, parts.common + parts.seen * smaller, parts.last + parts.any * by_step[here])
+        widths[here] = np.where(common, parts.seen * times, parts.any)
+        starts[here] = np.where(second, 0, np.where(first, parts.first, starts[here]))
+        widths[here] = np.where(second, parts.first, np.where(first, parts.common - parts.first, widths[here]))
+        right, last = np.stack([x.sum(axis=0) for x in (second, first, first | common)]), start
+    ended = np.arange(longest)[:, None] >= sizes
+    starts[ended], widths[ended] = 0, _TOTAL
+
+    # The coder goes backwards, so that ids are read forwards.
+    out, places = np.zeros((lanes, BLOCK + 2), "<u4"), np.full(lanes, BLOCK + 2)
+    state, starts, widths = np.full(lanes, _LEAST), starts.view(np.uint64), widths.view(np.uint64)
+    for start, width in zip(starts[::-1], widths[::-1], strict=True):
+        full = np.flatnonzero(state >= width << _ROOM)
+        places[full] -= 1
+        out[full, places[full]] = state[full] & _LOW
+        state[full] >>= _WORD
+        times = state // width
+        state += times * (np.uint64(_TOTAL) - width) + start
+    for word in (state & _LOW, state >> _WORD):
+        places -= 1
+        out[np.arange(lanes), places] = word
+    return [row[place:].tobytes() for row, place in zip(out, places.tolist(), strict=True)]
 
 
 def decode_blocks(payloads: list[bytes], sizes: np.ndarray) -> np.ndarray:
     """The ids of all blocks in a row; ``sizes`` tells how many each holds."""
     found = np.zeros((len(payloads), BLOCK), np.int64)
     for k in range(0, len(payloads), _LANES):
-        found[k : k + _LANES] = _decode(payloads[k : k + _LANES], int(sizes[k : k + _LANES].max()))
+        longest = int(sizes[k : k + _LANES].max())
+        found[k : k + _LANES, :longest] = _decode(payloads[k : k + _LANES], longest)
     return found[np.arange(BLOCK) < sizes[:, None]]
 
 
-class _Common:
-    """Order 0: a scale on which each id has one step, and ``_SEEN`` more for each time it was seen."""
-
-    def __init__(self, seen: np.ndarray) -> None:
-        lanes, size = seen.shape
-        seen = np.sort(seen, axis=1)
-        new = np.ones((lanes, size), bool)
-        new[:, 1:] = seen[:, 1:] != seen[:, :-1]
-        rows, columns = np.nonzero(new)
-        places = (np.cumsum(new, axis=1) - 1)[rows, columns]
-        self.width = size + 1
-        self.ids = np.full((lanes, size + 1), 1 << 30, np.int32)
-        self.ids[rows, places] = seen[rows, columns]
-        self.smaller = np.full((lanes, size + 2), size, np.int32)
-        self.smaller[rows, places] = columns
-        ends = self.ids[:, :size] + 1 + _SEEN * self.smaller[:, 1:-1]
-        self.ids, self.smaller, self.ends, self.size = self.ids.ravel(), self.smaller.ravel(), ends.ravel(), size
-
-    def find(self, rows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id at a place of each row's scale, and where its part begins and ends."""
-        at, step = rows * self.size - 1, self.size >> 1
-        while step:
-            at = np.where(self.ends[at + step] <= place, at + step, at)
-            step >>= 1
-        at += self.ends[at + 1] <= place
-        count = at + 1 - rows * self.size
-        at = rows * (self.size + 2) + count
-        smaller, upto = self.smaller[at], self.smaller[at + 1]
-        seen = self.ids[rows * self.width + count]
-        ids = np.minimum(place - _SEEN * smaller, seen)
-        start = ids + _SEEN * smaller
-        return ids, start, start + 1 + np.where(ids == seen, _SEEN * (upto - smaller), 0)
-
-
 def _decode(payloads: list[bytes], longest: int) -> np.ndarray:
     lanes = len(payloads)
-    data = np.zeros((lanes, 2 * BLOCK + 16), "<u2")
+    data = np.zeros((lanes, BLOCK + 3), "<u4")
     for row, payload in zip(data, payloads, strict=True):
-        row[: len(payload) // 2] = np.frombuffer(payload, "<u2")
-    orders, low, width = _Orders(lanes), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    found, known, whole = np.zeros((BLOCK, lanes), np.int64), None, IDS
-    code, sizes = np.zeros(lanes, np.uint64), np.full(lanes, 4)
-    for k in range(4):
-        code = code << _U16 | data[:, k]
-    for step in range(longest):
-        if _recount(step):
-            known, whole = _Common(found[:step].T), IDS + _SEEN * step
-        second, first, middle, common = orders.guess()
-        width >>= _BITS
-        # Blocks that have ended go on with meaningless but valid ids.
-        target = np.minimum((code - low) // width, np.uint64(_TOTAL - 1)).astype(np.int64)
-        ids = np.where(target < middle, second, first)
-        start, end = np.where(target < middle, 0, middle), np.where(target < middle, middle, common)
-        at = np.flatnonzero(target >= common)
-        rest = _TOTAL - common[at]
-        place = ((target[at] - common[at] + 1) * whole - 1) // rest
-        here, before, upto = known.find(at, place) if known is not None else (place, place, place + 1)
-        ids[at] = here
-        start[at], end[at] = common[at] + before * rest // whole, common[at] + upto * rest // whole
-        low += width * start.astype(np.uint64)
-        width *= (end - start).astype(np.uint64)
-        while True:
-            at, width = _settle(low, width)
-            if not len(at):
-                break
-            code[at] = code[at] << _U16 | data[at, np.minimum(sizes[at], data.shape[1] - 1)]
-            sizes[at] += 1
-            low[at] <<= _U16
-            width[at] <<= _U16
-        found[step] = ids
-        orders.learn(ids)
+        row[: len(payload) // 4] = np.frombuffer(payload, "<u4")
+    state = data[:, 0].astype(np.uint64) << _WORD | data[:, 1]
+    data, places = data.ravel(), np.arange(lanes) * (BLOCK + 3) + 2
+    ends = places + BLOCK
+    found, orders = np.zeros((longest, lanes), np.int64), _Orders(lanes)
+    parts, known = _at_first(lanes), np.zeros((lanes, 1), np.int64)
+    for start, end in _stretches(longest):
+        if start:
+            parts, known = _Parts(right, start - last, start), np.sort(found[:start].T, axis=1)
+        smaller, times = _runs(known)
+        # Half a unit more than the spot keeps the quotient's whole part exact.
+        rows, share = np.arange(lanes) * known.shape[1], 1 / parts.seen
+        shift = rows + (0.5 - parts.common) * share
+        # One number for all that is looked up together: the id, how many are smaller and how many equal it.
+        known = known.ravel() << 32 | smaller << 16 | times
+        right, last = np.zeros((3, lanes), np.int64), start
+        for step in range(start, end):
+            second, first = orders.guess()
+            spot = (state & _SPOT).view(np.int64)
+            by_second, by_first, common = spot < parts.first, spot < parts.common, spot < parts.last
+            right += (by_second, by_first, common)
+            # First as if all ids had been seen and none was guessed.
+            at = (spot * share + shift).astype(np.int64)
+            entry = known.take(at, mode="clip")
+            ids, width = entry >> 32, (entry & 0xFFFF) * parts.seen
+            begin = (entry >> 16 & 0xFFFF) * parts.seen + parts.common
+            new = np.flatnonzero(~common)
+            if len(new):
+                unit = parts.any[new]
+                ids[new] = place = (spot[new] - parts.last[new]) // unit
+                begin[new], width[new] = parts.last[new] + unit * place, unit
+            guessed = np.flatnonzero(by_first)
+            if len(guessed):
+                two, middle = by_second[guessed], parts.first[guessed]
+                ids[guessed] = np.where(two, second[guessed], first[guessed])
+                begin[guessed] = np.where(two, 0, middle)
+                width[guessed] = np.where(two, middle, parts.common[guessed] - middle)
+            state = width.view(np.uint64) * (state >> _BITS) + (spot - begin).view(np.uint64)
+            low = np.flatnonzero(state < _LEAST)
+            # Blocks that have ended go on with meaningless but valid ids.
+            state[low] = state[low] << _WORD | data[np.minimum(places[low], ends[low])]
+            places[low] += 1
+            found[step] = ids
+            orders.learn(ids)
     return found.T
 
 
+def _runs(known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in rows of ascending ids, how many are smaller than its id and how many equal it."""
+    lanes, size = known.shape
+    new = np.ones((lanes, size), bool)
+    new[:, 1:] = known[:, 1:] != known[:, :-1]
+    starts = np.flatnonzero(new)
+    counts = np.diff(starts, append=lanes * size)
+    return np.repeat(starts % size, counts), np.repeat(counts, counts)
+
+
 class TokenCoder:
     """Ids of texts from a byte-level tokenizer file; each distinct word is encoded once and remembered.
 
@@ -380,27 +372,37 @@ def write_token_files(
         schema.add(field)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = token_coder(tokenizer_file)
+        coder, documents, encoded = token_coder(tokenizer_file), [], []
         for batch in text.slices(batches, 1, 1 << 24):
-            texts, encoded = [x or "" for x in batch.column(1).to_pylist()], []
+            texts = [x or "" for x in batch.column(1).to_pylist()]
             for k in range(0, len(texts), 1024):
                 encoded += [np.append(x, np.uint32(end_id)) for x in coder.encode(texts[k : k + 1024])]
-            sizes = np.array([len(x) for x in encoded])
-            rows = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(sizes) // _ROW_TOKENS)) + 1)
-            parts = [np.concatenate([encoded[k] for k in row]) for row in rows]
-            for row, payloads in zip(rows, _coded_together(parts), strict=True):
-                ids = batch.column(0).slice(int(row[0]), len(row))
-                columns = [
-                    pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), ids),
-                    pa.array([sizes[row]], pa.list_(pa.int64())),
-                    pa.array([payloads], pa.list_(pa.binary())),
-                    pa.array([[zlib.crc32(x) for x in payloads]], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            documents.append(batch.column(0))
+            # Many blocks side by side take less time each.
+            if sum(map(len, encoded)) >= _LANES * BLOCK:
+                yield from _file_rows(pa.concat_arrays(documents), encoded, schema.names)
+                documents, encoded = [], []
+        if encoded:
+            yield from _file_rows(pa.concat_arrays(documents), encoded, schema.names)
 
     ordered.mapInArrow(encode, schema).write.parquet(path)
 
 
+def _file_rows(documents: pa.Array, encoded: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a token file for some documents and their ids."""
+    sizes = np.array([len(x) for x in encoded])
+    rows = np.split(np.arange(len(encoded)), np.flatnonzero(np.diff(np.cumsum(sizes) // _ROW_TOKENS)) + 1)
+    parts = [np.concatenate([encoded[k] for k in row]) for row in rows]
+    for row, payloads in zip(rows, _coded_together(parts), strict=True):
+        columns = [
+            pa.ListArray.from_arrays(pa.array([0, len(row)], pa.int32()), documents.slice(int(row[0]), len(row))),
+            pa.array([sizes[row]], pa.list_(pa.int64())),
+            pa.array([payloads], pa.list_(pa.binary())),
+            pa.array([[zlib.crc32(x) for x in payloads]], pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
 def _coded_together(parts: list[np.ndarray]) -> list[list[bytes]]:
     """The coded blocks of each part, made side by side; a part's last block may be short."""
     counts = [-(-len(x) // BLOCK) for x in parts]

@@ -219,6 +219,13 @@ def test_blocks_round_trip(ids):
     assert token_files.decode_blocks(token_files.encode_blocks(blocks, sizes), sizes).tolist() == ids
 
 
+def test_coded_blocks_are_close_to_the_entropy_of_their_ids():
+    # Made-up ids: 256 equally common ones, which take a byte each at best.
+    blocks = np.random.default_rng(3).integers(0, 256, (8, token_files.BLOCK))
+    coded = token_files.encode_blocks(blocks, np.full(8, token_files.BLOCK))
+    assert sum(map(len, coded)) < 1.2 * blocks.size
+
+
 def test_token_ids_equal_the_library_on_odd_texts(tokenizer_dir):
     coder = token_files.TokenCoder(f"{tokenizer_dir}/byte_bpe_50k.json")
     # Texts made up for the test: white space of all kinds, special tokens, zero bytes.
